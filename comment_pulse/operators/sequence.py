@@ -65,3 +65,10 @@ def limit_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Col
     rn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return (df.withColumn("_rn", rn).where(F.col("_rn") <= limit)
               .withColumn(name, (F.col("_rn") - 1).cast("int")).drop("_rn"))
+
+
+def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Rank every row 1, 2, ... in ``order`` (a total order) without moving all
+    rows to one task: a range-partitioned sort numbered piecewise."""
+    numbered = number_within_groups(df, [], order, name="_pos")
+    return numbered.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_pos")
