@@ -134,3 +134,19 @@ def run_account_reception_with_followers(spark: SparkSession, data_dir: str) ->
 
 def run_daily_sentiment_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_sentiment_by_account(scored_with_time(spark, data_dir))
+
+
+def run_approx_median_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from comment_pulse.operators.sketches import approx_median
+    return approx_median(scored_index(spark, data_dir), "post_id", "likes").select(
+        "post_id", F.col("median_likes").cast("int").alias("median_likes"))
+
+
+def run_top_accounts_by_model(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The project's question answered with the trained model: accounts whose
+    posts draw the most positive comments, scored from the log."""
+    from comment_pulse.plans.training import trained_model
+    from comment_pulse.schemas import SCORED_COLUMNS
+    docs = distinct_documents(accepted_messages(classify_records(read_table(spark, data_dir, "feed_records"))))
+    scored = trained_model(spark, data_dir).transform(docs).select(*SCORED_COLUMNS)
+    return top_accounts_by_sentiment(scored, n)

@@ -171,3 +171,16 @@ SELECT post_key, count(DISTINCT crawled_at) AS snapshots,
        CAST(arg_max(likes, crawled_at) AS BIGINT) - arg_min(likes, crawled_at) AS growth
 FROM posts GROUP BY post_key HAVING count(DISTINCT crawled_at) >= 2
 """
+
+
+def run_approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from comment_pulse.operators.sketches import approx_distinct
+    c = latest_comments(spark, data_dir, "post_key", "commenter").where(F.col("commenter").isNotNull())
+    joined = c.join(latest_posts(spark, data_dir, "owner_username"), "post_key", "inner")
+    return approx_distinct(joined, "owner_username", "commenter").select(
+        "owner_username", F.col("distinct_commenters").cast("long").alias("distinct_commenters"))
+
+
+def run_approx_top_posts_by_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from comment_pulse.operators.sketches import heavy_hitters
+    return heavy_hitters(read_table(spark, data_dir, "comments", "post_key"), "post_key")
