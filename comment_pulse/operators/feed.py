@@ -18,9 +18,15 @@ from comment_pulse.operators.watchlist import DEFAULT_COMMENTS_LIMIT, filter_wat
 
 DEFAULT_POSTS_LIMIT = 10
 
-# Newest first, then key, so positions form a total order.
-POST_ORDER: list[Column] = [F.col("taken_at").desc(), F.col("post_key").asc()]
-COMMENT_ORDER: list[Column] = [F.col("created_at").desc(), F.col("comment_key").asc()]
+
+def post_order() -> list[Column]:
+    """Newest post first, then key, so positions form a total order."""
+    return [F.col("taken_at").desc(), F.col("post_key").asc()]
+
+
+def comment_order() -> list[Column]:
+    """Newest comment first, then key."""
+    return [F.col("created_at").desc(), F.col("comment_key").asc()]
 
 
 def make_post_id(owner: Column, position: Column) -> Column:
@@ -35,25 +41,25 @@ def _with_post_id(df: DataFrame) -> DataFrame:
 def position_posts(posts: DataFrame) -> DataFrame:
     """Number every post of each account from 0, newest first, with its post id."""
     base = posts.select("post_key", "owner_username", "taken_at")
-    return _with_post_id(number_within_groups(base, ["owner_username"], POST_ORDER))
+    return _with_post_id(number_within_groups(base, ["owner_username"], post_order()))
 
 
 def position_comments(comments: DataFrame) -> DataFrame:
     """Number every comment of each post from 0, newest first."""
     base = comments.select("comment_key", "post_key", "created_at")
-    return number_within_groups(base, ["post_key"], COMMENT_ORDER)
+    return number_within_groups(base, ["post_key"], comment_order())
 
 
 def limit_posts(posts: DataFrame, n: int = DEFAULT_POSTS_LIMIT) -> DataFrame:
     """The first ``n`` posts of each account; 0 keeps none, negative keeps all."""
     base = posts.select("post_key", "owner_username", "taken_at")
-    return _with_post_id(limit_within_groups(base, ["owner_username"], POST_ORDER, n))
+    return _with_post_id(limit_within_groups(base, ["owner_username"], post_order(), n))
 
 
 def limit_comments(comments: DataFrame, m: int = DEFAULT_COMMENTS_LIMIT) -> DataFrame:
     """The first ``m`` comments of each post; 0 keeps none, negative keeps all."""
     base = comments.select("comment_key", "post_key", "created_at")
-    return limit_within_groups(base, ["post_key"], COMMENT_ORDER, m)
+    return limit_within_groups(base, ["post_key"], comment_order(), m)
 
 
 def join_post_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -92,12 +98,12 @@ def build_messages(config: DataFrame, posts: DataFrame, comments: DataFrame,
         "post_key", "owner_username", "caption", "url", "taken_at", "utc_offset_min", "likes",
         "location", "crawled_at"))
     watched_posts = filter_watchlist(latest_posts, watched)
-    kept_posts = limit_within_groups(watched_posts, ["owner_username"], POST_ORDER, n, "post_position")
+    kept_posts = limit_within_groups(watched_posts, ["owner_username"], post_order(), n, "post_position")
 
     latest_comments = latest_comment_snapshot(comments.select(
         "comment_key", "post_key", "created_at", "text", "crawled_at"))
     on_kept = latest_comments.join(kept_posts.select("post_key"), "post_key", "left_semi")
-    kept_comments = limit_within_groups(on_kept, ["post_key"], COMMENT_ORDER, m, "comment_position")
+    kept_comments = limit_within_groups(on_kept, ["post_key"], comment_order(), m, "comment_position")
 
     joined = kept_comments.join(kept_posts, "post_key", "inner")
     return joined.select(

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comment_pulse.session import checkpoint_root
+
 # Limits up to this size are applied with row_number() <= n, which Spark
 # rewrites into a partial per-group limit before the shuffle.
 GROUP_LIMIT_PUSHDOWN_MAX = 1000
@@ -27,12 +29,18 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     partitions; each piece is numbered locally, and the row counts of the
     earlier pieces of the same group are added back.  Only groups cut by a
     partition boundary need such an offset: at most two per partition, so
-    that table is bounded by the partition count and is broadcast.
+    that table is bounded by the partition count and is broadcast.  The
+    partitioned rows are checkpointed, which also cuts the lineage.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Both branches below must see the same pieces, so the range-partitioned
+    # rows are written once to the shared checkpoint folder; re-running the
+    # range exchange could sample different boundaries.
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *_cols(group), *order)
-                .withColumn("_piece", F.spark_partition_id()))
+                .withColumn("_piece", F.spark_partition_id())
+                .checkpoint(eager=True))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group, "_piece").orderBy(*order)) - 1)
     pieces = ranged.groupBy(*group, "_piece").agg(F.count(F.lit(1)).alias("_rows"))

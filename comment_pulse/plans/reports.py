@@ -150,3 +150,91 @@ def run_top_accounts_by_model(spark: SparkSession, data_dir: str, n: int = 5) ->
     docs = distinct_documents(accepted_messages(classify_records(read_table(spark, data_dir, "feed_records"))))
     scored = trained_model(spark, data_dir).transform(docs).select(*SCORED_COLUMNS)
     return top_accounts_by_sentiment(scored, n)
+
+
+# Reference SQL over a ``standin_scored`` table of scored-index rows.
+TERM_BUCKETS_SQL = """
+SELECT "user", count(*) AS comments FROM standin_scored WHERE "user" IS NOT NULL GROUP BY "user"
+"""
+
+MEAN_PREDICTION_SQL = """
+SELECT post_id, count(*) AS rows, avg(prediction) AS mean_prediction
+FROM standin_scored WHERE post_id IS NOT NULL GROUP BY post_id
+"""
+
+MEDIAN_LIKES_SQL = """
+SELECT post_id, median(likes) AS median_likes FROM standin_scored WHERE post_id IS NOT NULL GROUP BY post_id
+"""
+
+SHARE_OF_TOTAL_SQL = """
+WITH m AS (SELECT "user", avg(prediction) AS mean_prediction FROM standin_scored
+           WHERE "user" IS NOT NULL GROUP BY "user")
+SELECT "user", mean_prediction,
+       CASE WHEN (SELECT sum(mean_prediction) FROM m) <> 0
+            THEN mean_prediction / (SELECT sum(mean_prediction) FROM m) END AS share
+FROM m
+"""
+
+OTHER_BUCKET_SQL = """
+WITH r AS (SELECT * FROM standin_scored WHERE "user" IS NOT NULL),
+kept AS (SELECT "user" FROM r GROUP BY "user" ORDER BY count(*) DESC, "user" LIMIT 5)
+SELECT count(*) AS rows, avg(prediction) AS mean_prediction, median(likes) AS median_likes
+FROM r WHERE "user" NOT IN (SELECT "user" FROM kept) HAVING count(*) > 0
+"""
+
+TOP_ACCOUNTS_BY_SENTIMENT_SQL = """
+WITH r AS (SELECT * FROM standin_scored WHERE "user" IS NOT NULL),
+b AS (SELECT "user", avg(prediction) AS mean_prediction FROM r GROUP BY "user"),
+kept AS (SELECT * FROM b ORDER BY mean_prediction DESC, "user" LIMIT 5),
+shown AS (
+  SELECT CAST(row_number() OVER (ORDER BY mean_prediction DESC, "user") AS INTEGER) AS rank, "user",
+         false AS is_other, mean_prediction FROM kept
+  UNION ALL
+  SELECT (SELECT count(*) FROM kept) + 1, NULL, true, avg(prediction)
+  FROM r WHERE "user" NOT IN (SELECT "user" FROM kept) HAVING count(*) > 0)
+SELECT rank, "user", is_other, mean_prediction,
+       CASE WHEN sum(mean_prediction) OVER () <> 0 THEN mean_prediction / sum(mean_prediction) OVER () END AS share
+FROM shown
+"""
+
+LIKES_VS_SENTIMENT_SQL = """
+WITH r AS (SELECT * FROM standin_scored WHERE post_id IS NOT NULL),
+b AS (SELECT post_id, median(likes) AS median_likes, avg(prediction) * 100000 AS scaled_prediction
+      FROM r GROUP BY post_id),
+kept AS (SELECT * FROM b ORDER BY post_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY post_id) AS INTEGER) AS rank, post_id, false AS is_other,
+       median_likes, scaled_prediction FROM kept
+UNION ALL
+SELECT (SELECT count(*) FROM kept) + 1, NULL, true, median(likes), avg(prediction) * 100000
+FROM r WHERE post_id NOT IN (SELECT post_id FROM kept) HAVING count(*) > 0
+"""
+
+TOP_POSTS_BY_SENTIMENT_SQL = """
+WITH r AS (SELECT * FROM standin_scored WHERE post_id IS NOT NULL),
+b AS (SELECT post_id, avg(prediction) AS mean_prediction FROM r GROUP BY post_id),
+kept AS (SELECT * FROM b ORDER BY mean_prediction DESC, post_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY mean_prediction DESC, post_id) AS INTEGER) AS rank, post_id,
+       false AS is_other, mean_prediction FROM kept
+UNION ALL
+SELECT (SELECT count(*) FROM kept) + 1, NULL, true, avg(prediction)
+FROM r WHERE post_id NOT IN (SELECT post_id FROM kept) HAVING count(*) > 0
+"""
+
+TOP_POSTS_BY_LIKES_SQL = """
+WITH r AS (SELECT * FROM standin_scored WHERE post_id IS NOT NULL),
+b AS (SELECT post_id, median(likes) AS median_likes FROM r GROUP BY post_id),
+kept AS (SELECT * FROM b ORDER BY median_likes DESC NULLS LAST, post_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY median_likes DESC NULLS LAST, post_id) AS INTEGER) AS rank, post_id,
+       false AS is_other, median_likes FROM kept
+UNION ALL
+SELECT (SELECT count(*) FROM kept) + 1, NULL, true, median(likes)
+FROM r WHERE post_id NOT IN (SELECT post_id FROM kept) HAVING count(*) > 0
+"""
+
+ACCOUNT_SENTIMENT_RANKING_SQL = """
+WITH b AS (SELECT "user", count(*) AS comments, count(*) FILTER (WHERE prediction = 1.0) AS positive
+           FROM standin_scored WHERE "user" IS NOT NULL GROUP BY "user")
+SELECT CAST(row_number() OVER (ORDER BY positive / comments DESC, comments DESC, "user") AS INTEGER) AS rank,
+       "user", comments, positive, positive / comments AS mean_prediction
+FROM b
+"""
