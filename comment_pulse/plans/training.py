@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,11 +118,24 @@ def run_train_sentiment_model(spark: SparkSession, data_dir: str, model_path: st
     return train_sentiment_model(training_records(spark, data_dir), model_path or fresh_path(spark, "model"))
 
 
+# Models trained in this process, by (application, corpus folder): one fit per
+# session and corpus is enough for every scoring job that follows.
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
 def trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
-    """Load the model at ``model_path``, or train one from the corpus into a new folder."""
+    """Load the model saved at ``model_path``.
+
+    Without a path, the model this session already trained on the same corpus
+    is loaded, or one is trained and saved into a new folder first.
+    """
     if model_path is None:
-        model_path = fresh_path(spark, "model")
-        train_sentiment_model(training_records(spark, data_dir), model_path)
+        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        model_path = _TRAINED.get(key)
+        if model_path is None:
+            model_path = fresh_path(spark, "model")
+            train_sentiment_model(training_records(spark, data_dir), model_path)
+            _TRAINED[key] = model_path
     return PipelineModel.load(model_path)
 
 
