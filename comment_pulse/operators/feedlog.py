@@ -60,17 +60,17 @@ def accepted_messages(classified: DataFrame) -> DataFrame:
                       .withColumn("doc_id", document_id()))
 
 
-def distinct_documents(accepted: DataFrame, *extra: str) -> DataFrame:
-    """One row per doc_id, taken from its first offset, with ``first_offset``.
+def distinct_documents(classified: DataFrame) -> DataFrame:
+    """One row per distinct accepted message, with its doc_id and ``first_offset``.
 
-    Rows sharing a doc_id have equal message fields, so the pick only fixes
-    ``first_offset``.  The partial aggregation collapses replays map-side.
+    Grouping on the ten fields themselves keeps a fixed-width buffer (the
+    smallest offset), so Spark runs a hash aggregation with a map-side
+    combine that collapses replays before the shuffle; the id is hashed
+    once per document, not once per record.
     """
-    cols = ["doc_id", *MESSAGE_FIELDS, *extra]
-    picked = (accepted.groupBy("doc_id")
-                      .agg(F.min_by(F.struct(*[c for c in cols if c != "doc_id"]), F.col("offset_id")).alias("_d"),
-                           F.min("offset_id").alias("first_offset")))
-    return picked.select("doc_id", *[F.col(f"_d.{c}").alias(c) for c in cols if c != "doc_id"], "first_offset")
+    accepted = classified.where(F.col("accepted")).select("offset_id", *MESSAGE_FIELDS)
+    docs = accepted.groupBy(*MESSAGE_FIELDS).agg(F.min("offset_id").alias("first_offset"))
+    return docs.select(document_id().alias("doc_id"), *MESSAGE_FIELDS, "first_offset")
 
 
 def with_standin_prediction(docs: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def with_standin_prediction(docs: DataFrame) -> DataFrame:
 
 def standin_scored(log: DataFrame) -> DataFrame:
     """The scored index with the stand-in prediction: accepted records, one per doc_id."""
-    docs = distinct_documents(accepted_messages(classify_records(log)))
+    docs = distinct_documents(classify_records(log))
     return with_standin_prediction(docs).select(*SCORED_COLUMNS)
 
 

@@ -78,8 +78,16 @@ def dashboard(scored: DataFrame) -> DataFrame:
 
 
 def refresh_dashboard(scored: DataFrame, target: str) -> DataFrame:
-    """Recompute all panels over the whole index and replace the report table."""
-    return index_store.replace_table(dashboard(scored), target)
+    """Recompute all panels over the whole index and replace the report table.
+
+    The four panels read the index eight times, so it is persisted for the
+    write; lost blocks are recomputed from the index's lineage.
+    """
+    cached = scored.persist()
+    try:
+        return index_store.replace_table(dashboard(cached), target)
+    finally:
+        cached.unpersist()
 
 
 def produce_feed(config: DataFrame, posts: DataFrame, comments: DataFrame, log_dir: str,

@@ -80,7 +80,7 @@ def scored_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in scored documents that keep their decoded post time."""
-    docs = distinct_documents(accepted_messages(classify_records(read_table(spark, data_dir, "feed_records"))))
+    docs = distinct_documents(classify_records(read_table(spark, data_dir, "feed_records")))
     return with_standin_prediction(docs)
 
 
@@ -147,7 +147,7 @@ def run_top_accounts_by_model(spark: SparkSession, data_dir: str, n: int = 5) ->
     posts draw the most positive comments, scored from the log."""
     from comment_pulse.plans.training import trained_model
     from comment_pulse.schemas import SCORED_COLUMNS
-    docs = distinct_documents(accepted_messages(classify_records(read_table(spark, data_dir, "feed_records"))))
+    docs = distinct_documents(classify_records(read_table(spark, data_dir, "feed_records")))
     scored = trained_model(spark, data_dir).transform(docs).select(*SCORED_COLUMNS)
     return top_accounts_by_sentiment(scored, n)
 

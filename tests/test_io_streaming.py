@@ -162,6 +162,6 @@ def test_scoring_stream_equals_batch_scoring_and_survives_restart(spark, sf_mid,
     for upto in (2, 3, 3):
         stage(parts, live, upto)
         got = jobs.score_stream(read_log_stream(spark, live, max_files_per_trigger=1), model, target, rejects, ckpt)
-    docs = feedlog.distinct_documents(feedlog.accepted_messages(feedlog.classify_records(_log(spark, sf_mid))))
+    docs = feedlog.distinct_documents(feedlog.classify_records(_log(spark, sf_mid)))
     want = model.transform(docs).select(*SCORED_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
