@@ -13,6 +13,9 @@ from comment_pulse.session import checkpoint_root
 # Limits up to this size are applied with row_number() <= n, which Spark
 # rewrites into a partial per-group limit before the shuffle.
 GROUP_LIMIT_PUSHDOWN_MAX = 1000
+# Inputs up to this many rows are numbered with a plain window: even if one
+# group held every row, one task would hold at most this many.
+SMALL_INPUT_ROWS = 1_000_000
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -20,7 +23,8 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                         name: str = "position", partitions: int | None = None) -> DataFrame:
+                         name: str = "position", partitions: int | None = None,
+                         small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each group in ``order`` (a total order).
 
     A plain window sends each group to one task, so a group holding a large
@@ -31,7 +35,13 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     partition boundary need such an offset: at most two per partition, so
     that table is bounded by the partition count and is broadcast.  The
     partitioned rows are checkpointed, which also cuts the lineage.
+
+    Inputs of at most ``small_rows`` rows take a plain window instead, since
+    no task can then receive more than that many rows.
     """
+    if small_rows > 0 and df.count() <= small_rows:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(window) - 1).cast("int"))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Both branches below must see the same pieces, so the range-partitioned
@@ -75,8 +85,9 @@ def limit_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Col
               .withColumn(name, (F.col("_rn") - 1).cast("int")).drop("_rn"))
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank",
+             small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Rank every row 1, 2, ... in ``order`` (a total order) without moving all
     rows to one task: a range-partitioned sort numbered piecewise."""
-    numbered = number_within_groups(df, [], order, name="_pos")
+    numbered = number_within_groups(df, [], order, name="_pos", small_rows=small_rows)
     return numbered.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_pos")

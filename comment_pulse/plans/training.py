@@ -39,6 +39,11 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.word_counts(corpus_words(spark, data_dir))
 
 
+# Models trained in this process, by (application, corpus folder): one fit per
+# session and corpus is enough for every scoring job that follows.
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
 def train_sentiment_model(records: DataFrame, model_path: str, partitions: int = 1) -> DataFrame:
     """Drop unusable rows, fit the pipeline, save it to ``model_path`` and
     return one summary row of the fit."""
@@ -115,12 +120,11 @@ def run_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    return train_sentiment_model(training_records(spark, data_dir), model_path or fresh_path(spark, "model"))
-
-
-# Models trained in this process, by (application, corpus folder): one fit per
-# session and corpus is enough for every scoring job that follows.
-_TRAINED: dict[tuple[str, str], str] = {}
+    path = model_path or fresh_path(spark, "model")
+    summary = train_sentiment_model(training_records(spark, data_dir), path)
+    if model_path is None:
+        _TRAINED[(spark.sparkContext.applicationId, os.path.abspath(data_dir))] = path
+    return summary
 
 
 def trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:

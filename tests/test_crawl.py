@@ -54,7 +54,7 @@ def _groups(spark):
 def test_number_within_groups_equals_a_plain_window(spark):
     df = _groups(spark)
     order = [F.col("t").desc(), F.col("id").asc()]
-    got = {r.id: r.position for r in number_within_groups(df, ["g"], order, partitions=16).collect()}
+    got = {r.id: r.position for r in number_within_groups(df, ["g"], order, partitions=16, small_rows=0).collect()}
     want = {r.id: r.p for r in df.select("id", (F.row_number().over(
         Window.partitionBy("g").orderBy(*order)) - 1).alias("p")).collect()}
     assert got == want
@@ -62,11 +62,19 @@ def test_number_within_groups_equals_a_plain_window(spark):
 
 def test_rank_all_is_dense_and_ordered(spark):
     df = _groups(spark)
-    ranked = rank_all(df, [F.col("t").asc(), F.col("id").asc()]).orderBy("rank").collect()
+    ranked = rank_all(df, [F.col("t").asc(), F.col("id").asc()], small_rows=0).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, df.count() + 1))
     assert [(r.t, r.id) for r in ranked] == sorted((r.t, r.id) for r in df.collect())
 
 
+def test_small_input_path_equals_the_range_path(spark):
+    df = _groups(spark)
+    order = [F.col("t").desc(), F.col("id").asc()]
+    small = {r.id: r.position for r in number_within_groups(df, ["g"], order).collect()}
+    ranged = {r.id: r.position for r in number_within_groups(df, ["g"], order, small_rows=0).collect()}
+    assert small == ranged
+
+
 @pytest.mark.parametrize("limit,expected", [(0, 0), (-1, 3100), (2, 2 + 7 * 2), (1500, 1500 + 100)])
 def test_limit_rules(spark, limit, expected):
     df = _groups(spark)
