@@ -34,6 +34,11 @@ def make_post_id(owner: Column, position: Column) -> Column:
     return F.concat(owner, F.lit("_"), position.cast("string"))
 
 
+def extract_location(location: Column) -> tuple[Column, Column]:
+    """Latitude and longitude of a post location struct; both null without one."""
+    return location.getField("lat").cast("float"), location.getField("lng").cast("float")
+
+
 def _with_post_id(df: DataFrame) -> DataFrame:
     return df.withColumn("post_id", make_post_id(F.col("owner_username"), F.col("position")))
 
@@ -106,6 +111,7 @@ def build_messages(config: DataFrame, posts: DataFrame, comments: DataFrame,
     kept_comments = limit_within_groups(on_kept, ["post_key"], comment_order(), m, "comment_position")
 
     joined = kept_comments.join(kept_posts, "post_key", "inner")
+    lat, lng = extract_location(F.col("location"))
     return joined.select(
         F.col("comment_position").cast("int").alias("message_id"),
         make_post_id(F.col("owner_username"), F.col("post_position")).alias("post_id"),
@@ -115,8 +121,8 @@ def build_messages(config: DataFrame, posts: DataFrame, comments: DataFrame,
         F.col("url").alias("image"),
         format_post_time(F.col("taken_at"), F.col("utc_offset_min")).alias("timestamp"),
         F.col("likes").cast("int").alias("likes"),
-        F.col("location.lat").cast("float").alias("lat"),
-        F.col("location.lng").cast("float").alias("lng"),
+        lat.alias("lat"),
+        lng.alias("lng"),
     )
 
 

@@ -101,16 +101,6 @@ def dedupe_replays(log: DataFrame) -> DataFrame:
     return firsts.unionByName(nulls)
 
 
-def replay_flags(log: DataFrame) -> DataFrame:
-    """``offset_id`` and ``replayed``: true when an earlier record has the same bytes."""
-    present = log.where(F.col("payload").isNotNull())
-    firsts = present.groupBy("payload").agg(F.min("offset_id").alias("_first"))
-    flagged = (present.join(firsts, "payload", "inner")
-                      .select("offset_id", (F.col("offset_id") != F.col("_first")).alias("replayed")))
-    nulls = log.where(F.col("payload").isNull()).select("offset_id", F.lit(False).alias("replayed"))
-    return flagged.unionByName(nulls)
-
-
 def late_records(log: DataFrame, block: int = CLOCK_BLOCK) -> DataFrame:
     """Records appended with a clock behind some earlier record in the log.
 
@@ -133,16 +123,27 @@ def late_records(log: DataFrame, block: int = CLOCK_BLOCK) -> DataFrame:
 
 
 def feed_quality_report(log: DataFrame) -> DataFrame:
-    """Per UTC day of append time: records, rejects by reason, accepted and replays."""
-    classified = classify_records(log).select("offset_id", "appended_at", "reason")
-    flags = replay_flags(log)
-    both = classified.join(flags, "offset_id", "inner")
-    return (both.groupBy(utc_day(F.col("appended_at")).alias("day"))
+    """Per UTC day of append time: records, rejects by reason, accepted and replays.
+
+    A day's replays are its non-null records minus the first occurrences that
+    fall on it, so no record is joined back on its payload bytes: one pass
+    counts verdicts per day, and one aggregation over payloads finds each
+    first occurrence's day.
+    """
+    day = utc_day(F.col("appended_at"))
+    verdicts = (classify_records(log)
+                .groupBy(day.alias("day"))
                 .agg(F.count(F.lit(1)).alias("records"),
                      F.count_if(F.col("reason") == UNPARSABLE).alias("unparsable"),
                      F.count_if(F.col("reason") == NO_COMMENT).alias("no_comment"),
                      F.count_if(F.col("reason").isNull()).alias("accepted"),
-                     F.count_if(F.col("replayed")).alias("replayed")))
+                     F.count_if(F.col("payload").isNotNull()).alias("_present")))
+    firsts = (log.where(F.col("payload").isNotNull())
+                 .groupBy("payload").agg(F.min_by("appended_at", "offset_id").alias("_first_at"))
+                 .groupBy(utc_day(F.col("_first_at")).alias("day")).agg(F.count(F.lit(1)).alias("_firsts")))
+    return (verdicts.join(firsts, "day", "left")
+                    .select("day", "records", "unparsable", "no_comment", "accepted",
+                            (F.col("_present") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("replayed")))
 
 
 # Reference SQL: replays and late records need no decoding.

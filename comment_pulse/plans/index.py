@@ -128,9 +128,10 @@ def run_preview_batch(spark: SparkSession, data_dir: str, n: int = DEFAULT_PREVI
 def run_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = feedlog.accepted_messages(feedlog.classify_records(_log(spark, data_dir)))
     scored = feedlog.with_standin_prediction(accepted)
-    batches = sorted(r[0] for r in scored.select(F.floor(F.col("offset_id") / UPSERT_BATCH_OFFSETS))
-                     .distinct().collect())
-    retry = batches[1] if len(batches) > 1 else None
+    batch = F.floor(F.col("offset_id") / UPSERT_BATCH_OFFSETS)
+    first = scored.agg(F.min(batch)).first()[0]
+    # The second batch in offset order is written twice, as a retry would.
+    retry = None if first is None else scored.where(batch > first).agg(F.min(batch)).first()[0]
     return upsert_in_batches(scored, fresh_path(spark, "scored-index"), retry_batch=retry)
 
 
