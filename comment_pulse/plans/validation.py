@@ -15,10 +15,14 @@ DEFAULT_TOP_POSTS = 100
 
 
 def orphan_comments(comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per missing post: how many latest comments point to it and when."""
+    """Per missing post: how many latest comments point to it and when.
+
+    ``comments`` holds one row per comment (the newest snapshot), so counting
+    rows counts distinct comments.
+    """
     orphans = comments.join(posts.select("post_key").distinct(), "post_key", "left_anti")
     return (orphans.groupBy("post_key")
-                   .agg(F.count_distinct("comment_key").alias("comments"),
+                   .agg(F.count(F.lit(1)).alias("comments"),
                         F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created")))
 
 
@@ -43,23 +47,33 @@ def watchlist_coverage(watch: DataFrame, profiles: DataFrame, posts: DataFrame,
 
 
 def comment_volume_by_post(comments: DataFrame, k: int = DEFAULT_TOP_POSTS) -> DataFrame:
-    """The ``k`` posts with the most comments and their share of all comments."""
-    per_post = comments.groupBy("post_key").agg(F.count_distinct("comment_key").alias("comments"))
-    total = comments.select(F.count_distinct("comment_key")).scalar()
+    """The ``k`` posts with the most comments and their share of all comments.
+
+    ``comments`` holds one row per comment (the newest snapshot), so row
+    counts are distinct-comment counts and aggregate with a map-side combine.
+    """
+    per_post = comments.groupBy("post_key").agg(F.count(F.lit(1)).alias("comments"))
+    total = comments.select(F.count(F.lit(1))).scalar()
     top = per_post.orderBy(F.col("comments").desc(), F.col("post_key").asc()).limit(k)
     ranked = rank_all(top, [F.col("comments").desc(), F.col("post_key").asc()])
     return ranked.select("rank", "post_key", "comments", (F.col("comments") / total).alias("share"))
 
 
 def commenter_activity(comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per commenter: comments written, posts and accounts commented on."""
-    c = comments.where(F.col("commenter").isNotNull()).select("commenter", "comment_key", "post_key")
+    """Per commenter: comments written, posts and accounts commented on.
+
+    Two aggregation levels instead of several distinct counts: first one row
+    per (commenter, post) with its comment count, then per commenter.  A
+    post has one owner, so the first level does not multiply owners.
+    ``comments`` holds one row per comment (the newest snapshot).
+    """
+    c = comments.where(F.col("commenter").isNotNull()).select("commenter", "post_key")
+    per_post = c.groupBy("commenter", "post_key").agg(F.count(F.lit(1)).alias("_comments"))
     owners = posts.select("post_key", "owner_username")
-    return (c.join(owners, "post_key", "left")
-             .groupBy("commenter")
-             .agg(F.count_distinct("comment_key").alias("comments"),
-                  F.count_distinct("post_key").alias("posts"),
-                  F.count_distinct("owner_username").alias("owners")))
+    return (per_post.join(owners, "post_key", "left")
+                    .groupBy("commenter")
+                    .agg(F.sum("_comments").alias("comments"), F.count(F.lit(1)).alias("posts"),
+                         F.count_distinct("owner_username").alias("owners")))
 
 
 def likes_growth_between_crawls(posts: DataFrame) -> DataFrame:
