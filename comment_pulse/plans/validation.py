@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comment_pulse.operators import feedlog
 from comment_pulse.operators.sequence import rank_all
+from comment_pulse.operators.sketches import approx_distinct, heavy_hitters
 from comment_pulse.operators.watchlist import normalize_watchlist
 from comment_pulse.plans.crawl import latest_comments, latest_posts
 from comment_pulse.sources.tables import read_table
@@ -188,7 +189,6 @@ FROM posts GROUP BY post_key HAVING count(DISTINCT crawled_at) >= 2
 
 
 def run_approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from comment_pulse.operators.sketches import approx_distinct
     c = latest_comments(spark, data_dir, "post_key", "commenter").where(F.col("commenter").isNotNull())
     joined = c.join(latest_posts(spark, data_dir, "owner_username"), "post_key", "inner")
     return approx_distinct(joined, "owner_username", "commenter").select(
@@ -196,5 +196,4 @@ def run_approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_approx_top_posts_by_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from comment_pulse.operators.sketches import heavy_hitters
     return heavy_hitters(read_table(spark, data_dir, "comments", "post_key"), "post_key")

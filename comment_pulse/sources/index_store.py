@@ -64,3 +64,13 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` as the whole table at ``target`` and read it back."""
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def write_search_index(df: DataFrame, index: str, nodes: str, id_col: str = "doc_id") -> None:
+    """Bulk-write documents to a search index keyed by ``id_col``, so a
+    repeated id replaces its document (the search connector must be on the
+    classpath)."""
+    if id_col not in df.columns:
+        raise ValueError(f"input lacks the id column {id_col!r}")
+    (df.write.format("org.elasticsearch.spark.sql").option("es.nodes", nodes)
+       .option("es.mapping.id", id_col).mode("append").save(index))
