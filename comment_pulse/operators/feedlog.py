@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comment_pulse.functions.codec import decode_message, document_id, is_json_object, payload_text, standin_prediction
 from comment_pulse.functions.timefmt import utc_day
+from comment_pulse.operators.sequence import rank_all
 from comment_pulse.schemas import MESSAGE_FIELDS, SCORED_COLUMNS
 
 UNPARSABLE = "unparsable"
@@ -60,6 +61,16 @@ def accepted_messages(classified: DataFrame) -> DataFrame:
                       .withColumn("doc_id", document_id()))
 
 
+def positional_document_ids(batch: DataFrame, batch_id: int, order: list | None = None) -> DataFrame:
+    """Opt-in positional ids ``<batch_id>-<row index>`` in ``order`` (default:
+    offset).  They depend on batch boundaries, so replays get new ids; the
+    content-hash ``doc_id`` is the default for that reason.  Rows are numbered
+    with a range-partitioned sort, not in one task."""
+    ranked = rank_all(batch, order or [F.col("offset_id").asc()], name="_row")
+    return ranked.withColumn("doc_id", F.concat_ws("-", F.lit(str(batch_id)), (F.col("_row") - 1).cast("string"))
+                             ).drop("_row")
+
+
 def distinct_documents(classified: DataFrame) -> DataFrame:
     """One row per distinct accepted message, with its doc_id and ``first_offset``.
 

@@ -165,3 +165,17 @@ def test_scoring_stream_equals_batch_scoring_and_survives_restart(spark, sf_mid,
     docs = feedlog.distinct_documents(feedlog.classify_records(_log(spark, sf_mid)))
     want = model.transform(docs).select(*SCORED_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_positional_ids_number_a_batch_in_offset_order(spark, sf_small):
+    log = spark.read.parquet(f"{sf_small}/feed_records.parquet")
+    ids = feedlog.positional_document_ids(log, 7).orderBy("offset_id").collect()
+    assert [r.doc_id for r in ids] == [f"7-{i}" for i in range(len(ids))]
+
+
+def test_scorer_can_keep_the_post_time(spark, sf_small, tmp_path):
+    from comment_pulse.plans.training import trained_model
+    model = trained_model(spark, sf_small)
+    got = jobs.score_stream(read_log_stream(spark, sf_small, "feed_records.parquet"), model,
+                            str(tmp_path / "i"), str(tmp_path / "r"), str(tmp_path / "c"), keep_timestamp=True)
+    assert "timestamp" in got.columns and got.count() == reports.run_standin_scored(spark, sf_small).count()
