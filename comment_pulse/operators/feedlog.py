@@ -32,12 +32,19 @@ def decode_records(log: DataFrame) -> DataFrame:
 def classify_records(log: DataFrame) -> DataFrame:
     """Decoded records with ``reason``: 'unparsable' (null, empty or not one
     JSON object), 'no_comment' (comment null or missing), else null; plus
-    ``accepted`` and the raw ``payload`` for the quarantine table."""
+    ``accepted`` and the raw ``payload`` for the quarantine table.
+
+    A decoded comment can only be non-null when the text parsed as an object,
+    so the second parse that tells an unparsable text from an object without
+    a comment runs only for records whose comment is null.
+    """
     text = payload_text(F.col("payload"))
-    decoded = log.select("offset_id", "appended_at", "payload",
-                         is_json_object(text).alias("_object"), decode_message(text).alias("_m"))
-    reason = (F.when(F.col("payload").isNull() | ~F.col("_object"), F.lit(UNPARSABLE))
-               .when(F.col("_m.comment").isNull(), F.lit(NO_COMMENT)))
+    decoded = log.select("offset_id", "appended_at", "payload", text.alias("_text"),
+                         decode_message(text).alias("_m"))
+    reason = (F.when(F.col("payload").isNull(), F.lit(UNPARSABLE))
+               .when(F.col("_m.comment").isNotNull(), F.lit(None).cast("string"))
+               .when(~is_json_object(F.col("_text")), F.lit(UNPARSABLE))
+               .otherwise(F.lit(NO_COMMENT)))
     return decoded.select("offset_id", "appended_at", "payload",
                           *[F.col(f"_m.{f}").alias(f) for f in MESSAGE_FIELDS],
                           reason.alias("reason"), reason.isNull().alias("accepted"))
@@ -75,12 +82,15 @@ def distinct_documents(classified: DataFrame) -> DataFrame:
     """One row per distinct accepted message, with its doc_id and ``first_offset``.
 
     Grouping on the ten fields themselves keeps a fixed-width buffer (the
-    smallest offset), so Spark runs a hash aggregation with a map-side
-    combine that collapses replays before the shuffle; the id is hashed
-    once per document, not once per record.
+    smallest accepted offset), so Spark runs a hash aggregation with a
+    map-side combine that collapses replays before the shuffle; the id is
+    hashed once per document, not once per record.  Accepted records always
+    have a comment and rejected ones never do, so they never share a group;
+    rejected groups are dropped after the aggregation, where the predicate
+    cannot be pushed back into the scan and re-run the JSON parse.
     """
-    accepted = classified.where(F.col("accepted")).select("offset_id", *MESSAGE_FIELDS)
-    docs = accepted.groupBy(*MESSAGE_FIELDS).agg(F.min("offset_id").alias("first_offset"))
+    first = F.min(F.when(F.col("accepted"), F.col("offset_id"))).alias("first_offset")
+    docs = classified.groupBy(*MESSAGE_FIELDS).agg(first).where(F.col("first_offset").isNotNull())
     return docs.select(document_id().alias("doc_id"), *MESSAGE_FIELDS, "first_offset")
 
 
