@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from comment_pulse.functions.timefmt import local_day
 from comment_pulse.operators import buckets as B
-from comment_pulse.operators.feedlog import accepted_messages, classify_records, distinct_documents, standin_scored, with_standin_prediction
+from comment_pulse.operators.feedlog import classify_records, distinct_documents, standin_scored, with_standin_prediction
+from comment_pulse.operators.sequence import rank_all
 from comment_pulse.operators.sketches import approx_median
 from comment_pulse.plans.training import trained_model
 from comment_pulse.schemas import SCORED_COLUMNS
@@ -54,7 +55,7 @@ def account_sentiment_ranking(scored: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("comments"),
                      F.count_if(F.col("prediction") == 1.0).alias("positive")))
     per_user = per_user.withColumn("mean_prediction", F.col("positive") / F.col("comments"))
-    ranked = B.rank_all(per_user, [F.col("mean_prediction").desc(), F.col("comments").desc(), F.col("user").asc()])
+    ranked = rank_all(per_user, [F.col("mean_prediction").desc(), F.col("comments").desc(), F.col("user").asc()])
     return ranked.select("rank", "user", "comments", "positive", "mean_prediction")
 
 

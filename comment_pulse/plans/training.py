@@ -155,3 +155,14 @@ def run_evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = M.fit_sentiment_model(train)
     scored = model.transform(test.select("comment", F.col("positive").cast("double").alias("positive")))
     return M.classification_metrics(scored)
+
+
+# Reference SQL: lower-cased ASCII word tokens of each latest comment text.
+TOKENIZE_COMMENTS_SQL = """
+WITH c AS (
+  SELECT * FROM comments
+  QUALIFY row_number() OVER (PARTITION BY comment_key ORDER BY crawled_at DESC) = 1
+)
+SELECT comment_key, list_filter(regexp_split_to_array(lower(text), '[^A-Za-z0-9_]'), lambda x: x <> '') AS tokens
+FROM c WHERE text IS NOT NULL
+"""

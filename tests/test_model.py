@@ -20,6 +20,8 @@ from comment_pulse.sources.training_csv import read_training_csv
 
 import pyarrow.parquet as pq
 
+from oracle import assert_same, duck
+
 _STOP: set[str] = set()
 
 
@@ -97,6 +99,12 @@ def test_validation_counts(spark, sf_mid):
     assert got == {"used": used, "bad_label": bad, "no_text": len(recs) - used - bad}
 
 
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_tokens_match_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(training.run_tokenize_comments(spark, data_dir), duck(data_dir), training.TOKENIZE_COMMENTS_SQL)
+
+
 def test_tokens_and_stop_words_match_python(spark, sf_mid):
     texts = latest_texts(sf_mid)
     toks = {r.comment_key: r.tokens for r in training.run_tokenize_comments(spark, sf_mid).collect()}
