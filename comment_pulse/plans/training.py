@@ -149,6 +149,30 @@ def run_score_comments_batch(spark: SparkSession, data_dir: str, model_path: str
                                 latest_posts(spark, data_dir, "owner_username"), fresh_path(spark, "scored-comments"))
 
 
+def commenter_sentiment(scored: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per commenter: comments scored, positive share, and accounts addressed.
+
+    ``scored`` is the batch-scored comment table (comment_key, owner_username,
+    prediction); ``comments`` supplies each comment's author.  Two aggregation
+    levels keep the distinct-account count cheap for prolific commenters.
+    """
+    authored = scored.join(comments.where(F.col("commenter").isNotNull()).select("comment_key", "commenter"),
+                           "comment_key", "inner")
+    per_owner = (authored.groupBy("commenter", "owner_username")
+                         .agg(F.count(F.lit(1)).alias("_n"), F.sum("prediction").alias("_pos")))
+    return (per_owner.groupBy("commenter")
+                     .agg(F.sum("_n").alias("comments"), (F.sum("_pos") / F.sum("_n")).alias("mean_prediction"),
+                          F.count("owner_username").alias("accounts")))
+
+
+def run_commenter_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    comments = latest_comments(spark, data_dir, "post_key", "text", "commenter")
+    model = trained_model(spark, data_dir, model_path)
+    scored = score_comments_batch(model, comments, latest_posts(spark, data_dir, "owner_username"),
+                                  fresh_path(spark, "scored-comments"))
+    return commenter_sentiment(scored, comments)
+
+
 def run_evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     used = M.usable_rows(training_records(spark, data_dir))
     train, test = M.holdout_split(used)

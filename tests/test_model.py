@@ -206,3 +206,18 @@ def test_evaluation_is_deterministic_and_bounded(spark, sf_mid):
     assert a.test_records == b.test_records > 0
     for v in (a.accuracy, a.precision, a.recall, a.f1):
         assert v is None or 0.0 <= v <= 1.0
+
+
+def test_commenter_sentiment_counts_every_scored_comment(spark, sf_small):
+    got = training.run_commenter_sentiment(spark, sf_small).collect()
+    rows = pq.read_table(f"{sf_small}/comments.parquet").to_pylist()
+    best: dict[int, dict] = {}
+    for r in rows:
+        if r["comment_key"] not in best or r["crawled_at"] > best[r["comment_key"]]["crawled_at"]:
+            best[r["comment_key"]] = r
+    want: dict[str, int] = {}
+    for r in best.values():
+        if r["text"] is not None and r["commenter"] is not None:
+            want[r["commenter"]] = want.get(r["commenter"], 0) + 1
+    assert {r.commenter: r.comments for r in got} == want
+    assert all(0.0 <= r.mean_prediction <= 1.0 and 0 <= r.accounts <= r.comments for r in got)
