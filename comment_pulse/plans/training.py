@@ -173,6 +173,27 @@ def run_commenter_sentiment(spark: SparkSession, data_dir: str, model_path: str
     return commenter_sentiment(scored, comments)
 
 
+def caption_vs_comment_sentiment(model: PipelineModel, posts: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per post: the model's verdict on its caption beside the positive share
+    of its scored comments.  Posts without a caption or without scored
+    comments are left out."""
+    captions = (posts.where(F.col("caption").isNotNull())
+                     .select("post_key", "owner_username", F.col("caption").alias("comment")))
+    caption_scores = model.transform(captions).select("post_key", "owner_username",
+                                                      F.col("prediction").alias("caption_prediction"))
+    reception = (scored.groupBy("post_key")
+                       .agg(F.count(F.lit(1)).alias("comments"), F.avg("prediction").alias("mean_prediction")))
+    return caption_scores.join(reception, "post_key", "inner")
+
+
+def run_caption_vs_comment_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    model = trained_model(spark, data_dir, model_path)
+    posts = latest_posts(spark, data_dir, "owner_username", "caption")
+    scored = score_comments_batch(model, latest_comments(spark, data_dir, "post_key", "text"),
+                                  posts, fresh_path(spark, "scored-comments"))
+    return caption_vs_comment_sentiment(model, posts, scored)
+
+
 def run_evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     used = M.usable_rows(training_records(spark, data_dir))
     train, test = M.holdout_split(used)

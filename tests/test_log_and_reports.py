@@ -12,7 +12,7 @@ from comment_pulse.operators import feedlog
 from comment_pulse.plans import index, reports, validation
 from comment_pulse.schemas import SCORED_COLUMNS
 
-import feed_reference as ref
+import plain_decoder as ref
 from oracle import assert_same, duck, rows_of_spark
 
 LOG_FIELDS = ["reason", *ref.FIELDS]
@@ -70,7 +70,7 @@ def test_reports_match_reference_sql(spark, sf_mid, job, sql):
 
 
 def _golden(spark):
-    # The small golden table for the panels; a null account holds one row.
+    # A small golden table made up for the panels; a null account holds one row.
     rows = [("a", "a_0", 10, 1.0), ("a", "a_0", 10, 1.0), ("a", "a_10", 40, 0.0), ("a", "a_2", 30, 1.0),
             ("b", "b_0", 100, 1.0), ("b", "b_0", 110, 0.0), ("c", "c_0", 5, 1.0), ("c", "c_0", 5, 0.0),
             ("d", "d_0", 20, 0.0), (None, None, 999, 1.0)]

@@ -141,6 +141,7 @@ def test_embedding_and_fixed_weight_scores_match_python(spark, sf_mid):
 
 def test_fixed_weights_equal_linear_model_scoring(spark):
     # Mean pooling then a linear model equals intercept + mean of per-word weights.
+    # The comments are made up for the test.
     rows = [(1, "good good day", 1.0), (2, "bad day", 0.0), (3, "good", 1.0), (4, "bad bad", 0.0),
             (5, "unknown words only", 1.0), (6, "", 0.0), (7, "good bad", 1.0), (8, "day day bad", 0.0)]
     df = spark.createDataFrame(rows, "k INT, comment STRING, positive DOUBLE")
@@ -181,6 +182,7 @@ def test_training_summary_save_and_reload(spark, sf_mid, tmp_path):
     assert summary.vocabulary_size == len(py_vocab(sf_mid))
     assert 0.0 <= summary.training_accuracy <= 1.0
     loaded = PipelineModel.load(path)
+    # Comments made up for the test.
     sample = spark.createDataFrame([("che bella foto",), ("worst ever",), ("😀",), ("",)], "comment STRING")
     first = [r.prediction for r in loaded.transform(sample).collect()]
     again = [r.prediction for r in PipelineModel.load(path).transform(sample).collect()]
@@ -221,3 +223,24 @@ def test_commenter_sentiment_counts_every_scored_comment(spark, sf_small):
             want[r["commenter"]] = want.get(r["commenter"], 0) + 1
     assert {r.commenter: r.comments for r in got} == want
     assert all(0.0 <= r.mean_prediction <= 1.0 and 0 <= r.accounts <= r.comments for r in got)
+
+
+def test_caption_vs_comments_covers_captioned_commented_posts(spark, sf_small):
+    got = training.run_caption_vs_comment_sentiment(spark, sf_small).collect()
+    posts = pq.read_table(f"{sf_small}/posts.parquet").to_pylist()
+    latest: dict[int, dict] = {}
+    for p in posts:
+        if p["post_key"] not in latest or p["crawled_at"] > latest[p["post_key"]]["crawled_at"]:
+            latest[p["post_key"]] = p
+    commented: dict[int, int] = {}
+    comments = pq.read_table(f"{sf_small}/comments.parquet").to_pylist()
+    best: dict[int, dict] = {}
+    for c in comments:
+        if c["comment_key"] not in best or c["crawled_at"] > best[c["comment_key"]]["crawled_at"]:
+            best[c["comment_key"]] = c
+    for c in best.values():
+        if c["text"] is not None:
+            commented[c["post_key"]] = commented.get(c["post_key"], 0) + 1
+    want = {k: n for k, n in commented.items() if k in latest and latest[k]["caption"] is not None}
+    assert {r.post_key: r.comments for r in got} == want
+    assert all(r.caption_prediction in (0.0, 1.0) and 0.0 <= r.mean_prediction <= 1.0 for r in got)
