@@ -179,3 +179,43 @@ def test_scorer_can_keep_the_post_time(spark, sf_small, tmp_path):
     got = jobs.score_stream(read_log_stream(spark, sf_small, "feed_records.parquet"), model,
                             str(tmp_path / "i"), str(tmp_path / "r"), str(tmp_path / "c"), keep_timestamp=True)
     assert "timestamp" in got.columns and got.count() == reports.run_standin_scored(spark, sf_small).count()
+
+
+def test_conformed_post_time_is_the_utc_instant(spark, sf_mid):
+    import datetime
+    import re as _re
+    got = {r.offset_id: r.post_time for r in index.run_conform_to_mapping(spark, sf_mid).collect()}
+    decoded = {r.offset_id: r.timestamp for r in feedlog.decode_records(_log(spark, sf_mid)).collect()}
+    pattern = _re.compile(r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})([+-])(\d{2}):(\d{2})$")
+    for off, text in decoded.items():
+        want = None
+        m = pattern.match(text) if text is not None else None
+        if m:
+            try:
+                local = datetime.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S")
+                delta = datetime.timedelta(hours=int(m.group(3)), minutes=int(m.group(4)))
+                want = local - delta if m.group(2) == "+" else local + delta
+            except ValueError:
+                want = None
+        assert got[off] == want, (off, text)
+
+
+def test_preview_takes_the_first_records(spark, sf_mid):
+    rows = index.run_preview_batch(spark, sf_mid).collect()
+    assert [r.offset_id for r in rows] == sorted(r.offset_id for r in _log(spark, sf_mid).select("offset_id").collect())[:20]
+    assert index.preview_batch(feedlog.decode_records(_log(spark, sf_mid)), 0).count() == 0
+
+
+def test_windowed_sentiment_counts_hourly_documents(spark, sf_mid, tmp_path):
+    got = jobs.windowed_sentiment_stream(read_log_stream(spark, sf_mid, "feed_records.parquet"),
+                                         str(tmp_path / "o"), str(tmp_path / "c")).collect()
+    assert got and all((r.window_end - r.window_start).total_seconds() == 3600 for r in got)
+    assert all(r.window_start.minute == 0 and r.window_start.second == 0 for r in got)
+    assert all(0.0 <= r.mean_prediction <= 1.0 and r.comments > 0 for r in got)
+    total = sum(r.comments for r in got)
+    accepted = feedlog.accepted_messages(feedlog.classify_records(_log(spark, sf_mid))).where(
+        F.col("user").isNotNull()).count()
+    documents = reports.run_standin_scored(spark, sf_mid).where(F.col("user").isNotNull()).count()
+    # Replays beyond the watermark count again and records later than it are
+    # dropped, so the total sits between most documents and all records.
+    assert 0.9 * documents <= total <= accepted
