@@ -28,10 +28,11 @@ DASHBOARD_COLUMNS = ["panel", "rank", "bucket", "is_other", "median_likes", "mea
 
 
 def quarantine_bad_records(log: DataFrame, rejects_target: str) -> DataFrame:
-    """Write rejected records (raw payload and reason) to ``rejects_target`` and
-    return the verdict for every record."""
+    """Write rejected records (raw payload and reason) as a new version of the
+    quarantine table at ``rejects_target`` and return the verdict for every
+    record."""
     classified = feedlog.classify_records(log)
-    feedlog.rejected_records(classified).write.mode("overwrite").parquet(rejects_target)
+    index_store.replace_table(feedlog.rejected_records(classified), rejects_target)
     return feedlog.quarantine_view(classified)
 
 

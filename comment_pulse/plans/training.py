@@ -12,6 +12,7 @@ from comment_pulse.operators import model as M
 from comment_pulse.operators import text as X
 from comment_pulse.plans.crawl import latest_comments, latest_posts
 from comment_pulse.session import fresh_path
+from comment_pulse.sources import index_store
 from comment_pulse.sources.tables import read_table
 from comment_pulse.sources.training_csv import parse_training_lines
 
@@ -48,7 +49,8 @@ def train_sentiment_model(records: DataFrame, model_path: str, partitions: int =
     """Drop unusable rows, fit the pipeline, save it to ``model_path`` and
     return one summary row of the fit."""
     model = M.fit_sentiment_model(records, partitions)
-    model.write().overwrite().save(model_path)
+    # A new folder per model: an existing path is an error, never replaced.
+    model.write().save(model_path)
     spark = records.sparkSession
     reason = M.training_reason(F.col("positive"), F.col("comment"))
     counts = records.agg(F.count(F.lit(1)).alias("records"), F.count_if(reason == M.USED).alias("used"),
@@ -63,14 +65,13 @@ def train_sentiment_model(records: DataFrame, model_path: str, partitions: int =
 
 def score_comments_batch(model: PipelineModel, comments: DataFrame, posts: DataFrame, target: str) -> DataFrame:
     """Score every comment with a text, write the scored table to ``target``
-    (replacing it) and return it read back."""
+    as its new version and return it read back."""
     owners = posts.select("post_key", "owner_username")
     rows = (comments.where(F.col("text").isNotNull())
                     .select("comment_key", "post_key", F.col("text").alias("comment"))
                     .join(owners, "post_key", "left"))
     scored = model.transform(rows).select("comment_key", "post_key", "owner_username", "prediction")
-    scored.write.mode("overwrite").parquet(target)
-    return comments.sparkSession.read.parquet(target)
+    return index_store.replace_table(scored, target)
 
 
 # ---- jobs ----------------------------------------------------------------------------------

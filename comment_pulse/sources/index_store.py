@@ -1,35 +1,45 @@
-"""The scored index and other keyed tables on plain Parquet.
-
-Parquet has no upsert, so a keyed table is a folder of batch partitions.
-Writing batch ``b`` replaces partition ``batch_id=b`` only (dynamic partition
-overwrite), which makes a retried or replayed batch idempotent.  Reading
-resolves each key to its row from the newest batch.  A full rebuild writes
-one row per key in a single overwrite.
+"""The scored index and other keyed or replaceable tables on plain Parquet.
+
+Nothing here deletes data.  A keyed table is a folder of batch partitions
+in which every write lands in its own ``written_at`` sub-partition; reading
+resolves each key to its row from the newest batch and, within a batch, the
+newest write.  So a retried or replayed batch changes nothing, and a
+partial write never hides a complete one.  A replaceable table (report,
+full index rebuild) gets a new ``version`` folder per write, and readers
+see only the newest complete version; an earlier version stays readable
+until the owner of the folder removes it.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+WRITE_COL = "written_at"
+VERSION_COL = "version"
+
+
+def _stamp() -> int:
+    """Microseconds since the epoch: orders writes of the same batch."""
+    return time.time_ns() // 1000
 
 
 def write_batches(df: DataFrame, target: str, key: Sequence[str] | str, batch_col: str = BATCH_COL) -> None:
-    """Write rows tagged with ``batch_col`` into their batch partitions.
+    """Append rows tagged with ``batch_col`` as a new write of their batches.
 
-    Within a batch one row per key is kept.  Partitions of batches not in
-    ``df`` are left untouched; the batches in ``df`` are replaced whole.
+    Within a batch one row per key is kept.  Earlier writes are left in
+    place; readers prefer this write for the batches it contains.
     """
     keys = [key] if isinstance(key, str) else list(key)
     missing = [c for c in [*keys, batch_col] if c not in df.columns]
     if missing:
         raise ValueError(f"input lacks column(s) {missing}")
-    (df.dropDuplicates([*keys, batch_col])
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(batch_col).parquet(target))
+    stamped = df.dropDuplicates([*keys, batch_col]).withColumn(WRITE_COL, F.lit(_stamp()).cast("long"))
+    stamped.write.mode("append").partitionBy(batch_col, WRITE_COL).parquet(target)
 
 
 def write_batch(df: DataFrame, target: str, key: Sequence[str] | str, batch_id: int) -> None:
@@ -37,33 +47,53 @@ def write_batch(df: DataFrame, target: str, key: Sequence[str] | str, batch_id:
     write_batches(df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), target, key)
 
 
+def latest_writes(spark: SparkSession, target: str, batch_col: str = BATCH_COL) -> DataFrame:
+    """Rows of the newest write of every batch (earlier writes of a batch are
+    superseded as a whole).  The per-batch maxima are one row per batch."""
+    stored = spark.read.parquet(target)
+    newest = stored.groupBy(batch_col).agg(F.max(WRITE_COL).alias("_newest"))
+    return (stored.join(F.broadcast(newest), batch_col, "inner")
+                  .where(F.col(WRITE_COL) == F.col("_newest")).drop("_newest"))
+
+
 def read_current(spark: SparkSession, target: str, key: Sequence[str] | str, columns: Sequence[str] | None = None,
                  batch_col: str = BATCH_COL) -> DataFrame:
-    """The table as of its newest batches: per key, the row of the greatest batch."""
+    """The table as of its newest writes: per key, the row of the greatest
+    (batch, write time)."""
     keys = [key] if isinstance(key, str) else list(key)
     stored = spark.read.parquet(target)
-    cols = list(columns) if columns else [c for c in stored.columns if c != batch_col]
+    cols = list(columns) if columns else [c for c in stored.columns if c not in (batch_col, WRITE_COL)]
     rest = [c for c in cols if c not in keys]
-    picked = stored.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(batch_col)).alias("_r"))
+    order = F.struct(F.col(batch_col), F.col(WRITE_COL))
+    picked = stored.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_r"))
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*cols)
 
 
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``target`` and read the
+    table back as of that version."""
+    version = f"v{_stamp():020d}"
+    df.write.mode("errorifexists").parquet(f"{target}/{VERSION_COL}={version}")
+    return read_latest_version(df.sparkSession, target)
+
+
+def read_latest_version(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete version of a replaceable table."""
+    stored = spark.read.parquet(target)
+    newest = stored.agg(F.max(VERSION_COL)).first()[0]
+    return stored.where(F.col(VERSION_COL) == F.lit(newest)).drop(VERSION_COL)
+
+
 def overwrite_documents(df: DataFrame, target: str, id_col: str = "doc_id") -> DataFrame:
-    """Replace the whole table at ``target`` with one row per ``id_col``.
+    """Replace the whole index at ``target`` with one row per ``id_col``.
 
-    Input without the id column is rejected before anything is written, so
-    the old table stays intact.  Returns the table read back.
+    Input without the id column is rejected before anything is written, and
+    the new version only becomes current once it is complete, so the old
+    index stays intact on failure.  Returns the index read back.
     """
     if id_col not in df.columns:
         raise ValueError(f"input lacks the id column {id_col!r}")
-    df.dropDuplicates([id_col]).write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
-
-
-def replace_table(df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` as the whole table at ``target`` and read it back."""
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    return replace_table(df.dropDuplicates([id_col]), target)
 
 
 def write_search_index(df: DataFrame, index: str, nodes: str, id_col: str = "doc_id") -> None:

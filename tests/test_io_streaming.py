@@ -62,17 +62,23 @@ def test_upsert_replaces_a_repeated_id(spark, tmp_path):
     index_store.write_batch(spark.createDataFrame([("a", 2)], "doc_id STRING, v INT"), target, "doc_id", 1)
     got = sorted(tuple(r) for r in index_store.read_current(spark, target, "doc_id").collect())
     assert got == [("a", 2), ("b", 1)]
+    # A rewrite of batch 0 wins over its first write but not over batch 1.
+    index_store.write_batch(spark.createDataFrame([("a", 5), ("b", 7)], "doc_id STRING, v INT"), target, "doc_id", 0)
+    got = sorted(tuple(r) for r in index_store.read_current(spark, target, "doc_id").collect())
+    assert got == [("a", 2), ("b", 7)]
 
 
 def test_rebuild_replaces_everything_and_rejects_missing_ids(spark, sf_mid, tmp_path):
     target = str(tmp_path / "index")
-    spark.createDataFrame([("stale", 1)], "doc_id STRING, v INT").write.parquet(target)
     scored = reports.run_standin_scored(spark, sf_mid)
+    stale = scored.limit(1).withColumn("doc_id", F.lit("stale"))
+    index_store.overwrite_documents(stale, target)
     with pytest.raises(ValueError):
         index_store.overwrite_documents(scored.drop("doc_id"), target)
-    assert spark.read.parquet(target).count() == 1
+    assert [r.doc_id for r in index_store.read_latest_version(spark, target).collect()] == ["stale"]
     rebuilt = index_store.overwrite_documents(scored, target)
     assert rows_of_spark(rebuilt.select(*SCORED_COLUMNS)) == rows_of_spark(scored)
+    assert rows_of_spark(index_store.read_latest_version(spark, target)) == rows_of_spark(scored)
 
 
 def test_dashboard_replaces_its_table(spark, sf_mid, tmp_path):
@@ -81,7 +87,7 @@ def test_dashboard_replaces_its_table(spark, sf_mid, tmp_path):
     one = rows_of_spark(index.refresh_dashboard(scored, target))
     two = rows_of_spark(index.refresh_dashboard(scored, target))
     assert one == two
-    panels = {r.panel for r in spark.read.parquet(target).select("panel").distinct().collect()}
+    panels = {r.panel for r in index_store.read_latest_version(spark, target).select("panel").distinct().collect()}
     assert panels == {"likes_vs_sentiment", "top_accounts_by_sentiment", "top_posts_by_sentiment", "top_posts_by_likes"}
 
 
@@ -125,7 +131,7 @@ def test_stream_aggregates_survive_splits_and_restarts(spark, sf_mid, tmp_path):
     verdicts = feedlog.classify_records(_log(spark, sf_mid)).groupBy(
         F.coalesce("reason", F.lit("accepted")).alias("reason")).count().collect()
     assert counts == {r.reason: r["count"] for r in verdicts}
-    assert spark.read.parquet(rq).count() == counts.get("unparsable", 0) + counts.get("no_comment", 0)
+    assert index_store.latest_writes(spark, rq).count() == counts.get("unparsable", 0) + counts.get("no_comment", 0)
 
 
 def test_post_stream_matches_batch_reports(spark, sf_mid, tmp_path):

@@ -11,6 +11,7 @@ from comment_pulse.operators import buckets as B
 from comment_pulse.operators import feedlog
 from comment_pulse.plans import index, reports, validation
 from comment_pulse.schemas import SCORED_COLUMNS
+from comment_pulse.sources import index_store
 
 import plain_decoder as ref
 from oracle import assert_same, duck, rows_of_spark
@@ -153,7 +154,7 @@ def test_quarantine_writes_rejects(spark, sf_mid, tmp_path):
     target = str(tmp_path / "rejects")
     verdicts = index.quarantine_bad_records(spark.read.parquet(f"{sf_mid}/feed_records.parquet"), target)
     rejected = verdicts.where(~F.col("accepted")).count()
-    stored = spark.read.parquet(target)
+    stored = index_store.read_latest_version(spark, target)
     assert stored.count() == rejected > 0
     assert set(stored.columns) >= {"offset_id", "payload", "reason"}
 
