@@ -109,14 +109,16 @@ def dedupe_replays(log: DataFrame) -> DataFrame:
     """First occurrence of each distinct payload, with the number of replays.
 
     Payloads are compared byte for byte by grouping on the bytes themselves;
-    null payloads are never replays and are all kept.
+    null payloads are never replays and are all kept.  Every aggregate buffer
+    is fixed-width, so this is a hash aggregation whose map-side combine
+    collapses replays before the shuffle.
     """
     present = log.where(F.col("payload").isNotNull())
     firsts = (present.groupBy("payload")
-                     .agg(F.min_by(F.struct("offset_id", "appended_at"), F.col("offset_id")).alias("_f"),
+                     .agg(F.min("offset_id").alias("offset_id"),
+                          F.min_by("appended_at", "offset_id").alias("appended_at"),
                           (F.count(F.lit(1)) - 1).alias("replays"))
-                     .select(F.col("_f.offset_id").alias("offset_id"), F.col("_f.appended_at").alias("appended_at"),
-                             "payload", "replays"))
+                     .select("offset_id", "appended_at", "payload", "replays"))
     nulls = (log.where(F.col("payload").isNull())
                 .select("offset_id", "appended_at", "payload", F.lit(0).cast("long").alias("replays")))
     return firsts.unionByName(nulls)
