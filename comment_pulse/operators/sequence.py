@@ -37,17 +37,20 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     partitioned rows are checkpointed, which also cuts the lineage.
 
     Inputs of at most ``small_rows`` rows take a plain window instead, since
-    no task can then receive more than that many rows.
+    no task can then receive more than that many rows.  The input is
+    checkpointed first, so counting it does not compute it twice.
     """
-    if small_rows > 0 and df.count() <= small_rows:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(window) - 1).cast("int"))
     spark = df.sparkSession
+    checkpoint_root(spark)
+    if small_rows > 0:
+        df = df.checkpoint(eager=True)
+        if df.count() <= small_rows:
+            window = Window.partitionBy(*group).orderBy(*order)
+            return df.withColumn(name, (F.row_number().over(window) - 1).cast("int"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Both branches below must see the same pieces, so the range-partitioned
     # rows are written once to the shared checkpoint folder; re-running the
     # range exchange could sample different boundaries.
-    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *_cols(group), *order)
                 .withColumn("_piece", F.spark_partition_id())
                 .checkpoint(eager=True))
