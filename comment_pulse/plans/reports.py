@@ -21,10 +21,10 @@ from comment_pulse.schemas import SCORED_COLUMNS
 from comment_pulse.sources.tables import read_table
 
 
-def likes_vs_sentiment(scored: DataFrame, n: int = 10) -> DataFrame:
+def likes_vs_sentiment(scored: DataFrame, n: int = 10, hist: DataFrame | None = None) -> DataFrame:
     """First ``n`` post ids in code-point order with median likes and the
     positive share scaled by 100000, plus Other."""
-    return B.top_terms_with_other(scored, "post_id", n, [B.MEDIAN_LIKES, B.SCALED], [F.col("post_id").asc()])
+    return B.top_terms_with_other(scored, "post_id", n, [B.MEDIAN_LIKES, B.SCALED], [F.col("post_id").asc()], hist)
 
 
 def top_accounts_by_sentiment(scored: DataFrame, n: int = 5) -> DataFrame:
@@ -37,16 +37,16 @@ def top_accounts_by_sentiment(scored: DataFrame, n: int = 5) -> DataFrame:
     return panel.withColumn("share", F.when(total != 0, F.col("mean_prediction") / total))
 
 
-def top_posts_by_sentiment(scored: DataFrame, n: int = 10) -> DataFrame:
+def top_posts_by_sentiment(scored: DataFrame, n: int = 10, hist: DataFrame | None = None) -> DataFrame:
     """The ``n`` posts with the highest positive share, plus Other."""
     return B.top_terms_with_other(scored, "post_id", n, [B.MEAN],
-                                  [F.col("mean_prediction").desc(), F.col("post_id").asc()])
+                                  [F.col("mean_prediction").desc(), F.col("post_id").asc()], hist)
 
 
-def top_posts_by_likes(scored: DataFrame, n: int = 10) -> DataFrame:
+def top_posts_by_likes(scored: DataFrame, n: int = 10, hist: DataFrame | None = None) -> DataFrame:
     """The ``n`` posts with the highest median likes (nulls last), plus Other."""
     return B.top_terms_with_other(scored, "post_id", n, [B.MEDIAN_LIKES],
-                                  [F.col("median_likes").desc_nulls_last(), F.col("post_id").asc()])
+                                  [F.col("median_likes").desc_nulls_last(), F.col("post_id").asc()], hist)
 
 
 def account_sentiment_ranking(scored: DataFrame) -> DataFrame:
