@@ -118,22 +118,27 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per log record; rejected records go to a quarantine table."""
     return quarantine_bad_records(_log(spark, data_dir), fresh_path(spark, "quarantine"))
 
 
 def run_make_document_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stable document id of every accepted log record."""
     return make_document_id(_log(spark, data_dir))
 
 
 def run_conform_to_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages with the post time as a real UTC instant."""
     return conform_to_mapping(feedlog.decode_records(_log(spark, data_dir)))
 
 
 def run_preview_batch(spark: SparkSession, data_dir: str, n: int = DEFAULT_PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` decoded log records, for inspection."""
     return preview_batch(feedlog.decode_records(_log(spark, data_dir)), n)
 
 
 def run_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored index written in offset batches, one batch twice, and read back by id."""
     accepted = feedlog.accepted_messages(feedlog.classify_records(_log(spark, data_dir)))
     scored = feedlog.with_standin_prediction(accepted)
     batch = F.floor(F.col("offset_id") / UPSERT_BATCH_OFFSETS)
@@ -144,13 +149,16 @@ def run_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rebuild_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored index written as one complete new version and read back."""
     return index_store.overwrite_documents(R.scored_index(spark, data_dir), fresh_path(spark, "scored-index"))
 
 
 def run_refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four dashboard panels written as a new report version and read back."""
     return refresh_dashboard(R.scored_index(spark, data_dir), fresh_path(spark, "dashboard"))
 
 
 def run_produce_feed(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Append one crawl run's messages to a new log folder and return what was written."""
     return produce_feed(read_table(spark, data_dir, "crawl_config"), read_table(spark, data_dir, "posts"),
                         read_table(spark, data_dir, "comments"), fresh_path(spark, "feed-log"), run_id)

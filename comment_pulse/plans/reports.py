@@ -89,58 +89,72 @@ def scored_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_standin_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored index built from the log with the stand-in prediction."""
     return scored_index(spark, data_dir)
 
 
 def run_term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored comments per account."""
     return B.term_buckets(scored_index(spark, data_dir), "user")
 
 
 def run_mean_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and positive share per post."""
     return B.mean_prediction(scored_index(spark, data_dir), "post_id")
 
 
 def run_median_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median likes per post over its comment rows."""
     return B.median_likes(scored_index(spark, data_dir), "post_id")
 
 
 def run_other_bucket(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Metrics of all accounts outside the ``n`` with the most rows, pooled."""
     return B.other_bucket(scored_index(spark, data_dir), "user", n)
 
 
 def run_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's positive share and its fraction of all shares."""
     return B.share_of_total(scored_index(spark, data_dir), "user")
 
 
 def run_likes_vs_sentiment(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Panel: first post ids with median likes and scaled positive share, plus Other."""
     return likes_vs_sentiment(scored_index(spark, data_dir), n)
 
 
 def run_top_accounts_by_sentiment(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Panel: the best-received accounts and their share of the total, plus Other."""
     return top_accounts_by_sentiment(scored_index(spark, data_dir), n)
 
 
 def run_top_posts_by_sentiment(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Panel: the best-received posts, plus Other."""
     return top_posts_by_sentiment(scored_index(spark, data_dir), n)
 
 
 def run_top_posts_by_likes(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Panel: the posts with the highest median likes, plus Other."""
     return top_posts_by_likes(scored_index(spark, data_dir), n)
 
 
 def run_account_sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account ranked by positive share."""
     return account_sentiment_ranking(scored_index(spark, data_dir))
 
 
 def run_account_reception_with_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's reception beside its follower count and badge."""
     return account_reception_with_followers(scored_index(spark, data_dir), read_table(spark, data_dir, "profiles"))
 
 
 def run_daily_sentiment_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive share per account per local day of the post."""
     return daily_sentiment_by_account(scored_with_time(spark, data_dir))
 
 
 def run_approx_median_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median likes per post with bounded memory per post."""
     return approx_median(scored_index(spark, data_dir), "post_id", "likes").select(
         "post_id", F.col("median_likes").cast("int").alias("median_likes"))
 

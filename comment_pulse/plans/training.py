@@ -77,36 +77,44 @@ def score_comments_batch(model: PipelineModel, comments: DataFrame, posts: DataF
 # ---- jobs ----------------------------------------------------------------------------------
 
 def run_read_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled corpus parsed from its CSV lines."""
     return training_records(spark, data_dir).drop("line_no")
 
 
 def run_validate_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus records counted by whether they can train the model."""
     return M.validate_training_rows(training_records(spark, data_dir))
 
 
 def run_tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased word tokens of every newest comment text."""
     comments = latest_comments(spark, data_dir, "text").where(F.col("text").isNotNull())
     return X.tokenize(comments, "text").select("comment_key", "tokens")
 
 
 def run_remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment tokens without English stop words."""
     return comment_words(spark, data_dir).select("comment_key", "filtered_words")
 
 
 def run_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model vocabulary: words of usable training comments seen at least five times."""
     return vocabulary(spark, data_dir)
 
 
 def run_fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned 50-dimensional vectors of the vocabulary words."""
     return M.fit_word_vectors(corpus_words(spark, data_dir).orderBy("line_no"))
 
 
 def run_embed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment's mean word vector under the fixed stand-in vector table."""
     vectors = X.standin_vectors(vocabulary(spark, data_dir))
     return X.mean_word_vectors(comment_words(spark, data_dir), vectors, "comment_key")
 
 
 def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic-regression weights fitted on stand-in comment vectors of the corpus."""
     words = corpus_words(spark, data_dir)
     vectors = X.standin_vectors(X.word_counts(words))
     features = X.mean_word_vectors(words, vectors, "line_no")
@@ -115,12 +123,14 @@ def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment's margin and prediction under fixed stand-in word weights."""
     weights = X.standin_weights(vocabulary(spark, data_dir))
     margins = X.margin_from_weights(comment_words(spark, data_dir), weights, STANDIN_INTERCEPT, "comment_key")
     return margins.withColumn("prediction", X.prediction_from_margin(F.col("margin")))
 
 
 def run_train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit and save the sentiment model; one summary row of the fit."""
     path = model_path or fresh_path(spark, "model")
     summary = train_sentiment_model(training_records(spark, data_dir), path)
     if model_path is None:
@@ -145,6 +155,7 @@ def trained_model(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 
 def run_score_comments_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every crawled comment scored by the saved model, written and read back."""
     model = trained_model(spark, data_dir, model_path)
     return score_comments_batch(model, latest_comments(spark, data_dir, "post_key", "text"),
                                 latest_posts(spark, data_dir, "owner_username"), fresh_path(spark, "scored-comments"))
@@ -167,6 +178,7 @@ def commenter_sentiment(scored: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def run_commenter_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How positively each commenter writes, across the accounts they address."""
     comments = latest_comments(spark, data_dir, "post_key", "text", "commenter")
     model = trained_model(spark, data_dir, model_path)
     scored = score_comments_batch(model, comments, latest_posts(spark, data_dir, "owner_username"),
@@ -188,6 +200,7 @@ def caption_vs_comment_sentiment(model: PipelineModel, posts: DataFrame, scored:
 
 
 def run_caption_vs_comment_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each post's caption verdict beside the positive share of its comments."""
     model = trained_model(spark, data_dir, model_path)
     posts = latest_posts(spark, data_dir, "owner_username", "caption")
     scored = score_comments_batch(model, latest_comments(spark, data_dir, "post_key", "text"),
@@ -196,6 +209,7 @@ def run_caption_vs_comment_sentiment(spark: SparkSession, data_dir: str, model_p
 
 
 def run_evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the model on a held-out corpus split."""
     used = M.usable_rows(training_records(spark, data_dir))
     train, test = M.holdout_split(used)
     model = M.fit_sentiment_model(train)

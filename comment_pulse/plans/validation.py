@@ -90,11 +90,13 @@ def likes_growth_between_crawls(posts: DataFrame) -> DataFrame:
 # ---- jobs ----------------------------------------------------------------------------------
 
 def run_orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments pointing to posts that were never crawled, per missing post."""
     return orphan_comments(latest_comments(spark, data_dir, "post_key", "created_at"),
                            read_table(spark, data_dir, "posts", "post_key"))
 
 
 def run_watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each watched name exists and how much it would bring without limits."""
     return watchlist_coverage(normalize_watchlist(read_table(spark, data_dir, "crawl_config")),
                               read_table(spark, data_dir, "profiles", "username"),
                               latest_posts(spark, data_dir, "owner_username"),
@@ -102,27 +104,33 @@ def run_watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_comment_volume_by_post(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_POSTS) -> DataFrame:
+    """The most-commented posts and their share of all comments."""
     return comment_volume_by_post(latest_comments(spark, data_dir, "post_key"), k)
 
 
 def run_commenter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments, posts and accounts per commenter."""
     return commenter_activity(latest_comments(spark, data_dir, "post_key", "commenter"),
                               latest_posts(spark, data_dir, "owner_username"))
 
 
 def run_likes_growth_between_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes at the first and last crawl of every re-crawled post."""
     return likes_growth_between_crawls(read_table(spark, data_dir, "posts", "post_key", "crawled_at", "likes"))
 
 
 def run_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log records appended with a clock behind an earlier record."""
     return feedlog.late_records(read_table(spark, data_dir, "feed_records", "offset_id", "appended_at"))
 
 
 def run_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first occurrence of each distinct log payload, with its replay count."""
     return feedlog.dedupe_replays(read_table(spark, data_dir, "feed_records"))
 
 
 def run_feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily log health: volume, rejects by reason, replays and accepted records."""
     return feedlog.feed_quality_report(read_table(spark, data_dir, "feed_records"))
 
 
@@ -189,6 +197,7 @@ FROM posts GROUP BY post_key HAVING count(DISTINCT crawled_at) >= 2
 
 
 def run_approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct commenters per account (HyperLogLog)."""
     c = latest_comments(spark, data_dir, "post_key", "commenter").where(F.col("commenter").isNotNull())
     joined = c.join(latest_posts(spark, data_dir, "owner_username"), "post_key", "inner")
     return approx_distinct(joined, "owner_username", "commenter").select(
@@ -196,4 +205,5 @@ def run_approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_approx_top_posts_by_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts holding at least 1% of all comment rows (Misra-Gries)."""
     return heavy_hitters(read_table(spark, data_dir, "comments", "post_key"), "post_key")
