@@ -170,3 +170,13 @@ def test_document_id_ignores_offset_and_matches_equal_fields(spark, sf_mid):
         by_doc.setdefault(r.doc_id, set()).add(key)
     assert all(len(v) == 1 for v in by_doc.values())
     assert len(by_doc) == len({k for v in by_doc.values() for k in v})
+
+
+def test_named_top_n_helpers(spark):
+    g = _golden(spark)
+    buckets = B.mean_prediction(g, "post_id")
+    top = [r.post_id for r in B.top_terms_by_metric(buckets, "post_id", "mean_prediction", 2).collect()]
+    assert top == ["a_0", "a_2"]
+    first = [r.post_id for r in B.first_terms_by_key(buckets, "post_id", 3).collect()]
+    assert first == ["a_0", "a_10", "a_2"]
+    assert B.first_terms_by_key(buckets, "post_id", 0).count() == 0
