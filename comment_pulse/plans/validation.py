@@ -190,8 +190,8 @@ FROM c LEFT JOIN p USING (post_key) WHERE c.commenter IS NOT NULL GROUP BY c.com
 
 LIKES_GROWTH_BETWEEN_CRAWLS_SQL = """
 SELECT post_key, count(DISTINCT crawled_at) AS snapshots,
-       arg_min(likes, crawled_at) AS first_likes, arg_max(likes, crawled_at) AS last_likes,
-       CAST(arg_max(likes, crawled_at) AS BIGINT) - arg_min(likes, crawled_at) AS growth
+       arg_min_null(likes, crawled_at) AS first_likes, arg_max_null(likes, crawled_at) AS last_likes,
+       CAST(arg_max_null(likes, crawled_at) AS BIGINT) - arg_min_null(likes, crawled_at) AS growth
 FROM posts GROUP BY post_key HAVING count(DISTINCT crawled_at) >= 2
 """
 

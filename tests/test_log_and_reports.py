@@ -65,9 +65,11 @@ REPORT_CASES = [
 ]
 
 
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 @pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
-def test_reports_match_reference_sql(spark, sf_mid, job, sql):
-    assert_same(job(spark, sf_mid), _standin_view(sf_mid), sql)
+def test_reports_match_reference_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), _standin_view(data_dir), sql)
 
 
 def _golden(spark):
