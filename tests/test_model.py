@@ -76,7 +76,9 @@ def latest_texts(data_dir: str) -> dict[int, str]:
     return {k: r["text"] for k, r in best.items() if r["text"] is not None}
 
 
-def test_csv_records_match_python_csv(spark, sf_mid):
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_csv_records_match_python_csv(spark, request, which):
+    sf_mid = request.getfixturevalue(which)
     got = sorted((tuple(r)) for r in training.run_read_training_csv(spark, sf_mid).collect())
     want = sorted(tuple(r[c] for c in ["message_id", *LABELS, "comment"]) for r in py_records(sf_mid))
     assert got == want
@@ -91,7 +93,9 @@ def test_csv_file_reader_agrees_with_line_parser(spark, sf_mid, tmp_path):
     assert from_file == from_lines
 
 
-def test_validation_counts(spark, sf_mid):
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_validation_counts(spark, request, which):
+    sf_mid = request.getfixturevalue(which)
     got = {r.reason: r.records for r in training.run_validate_training_rows(spark, sf_mid).collect()}
     recs = py_records(sf_mid)
     used = len(py_used(sf_mid))
@@ -105,7 +109,9 @@ def test_tokens_match_reference_sql(spark, request, which):
     assert_same(training.run_tokenize_comments(spark, data_dir), duck(data_dir), training.TOKENIZE_COMMENTS_SQL)
 
 
-def test_tokens_and_stop_words_match_python(spark, sf_mid):
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_tokens_and_stop_words_match_python(spark, request, which):
+    sf_mid = request.getfixturevalue(which)
     texts = latest_texts(sf_mid)
     toks = {r.comment_key: r.tokens for r in training.run_tokenize_comments(spark, sf_mid).collect()}
     assert toks == {k: py_tokens(t) for k, t in texts.items()}
@@ -113,12 +119,16 @@ def test_tokens_and_stop_words_match_python(spark, sf_mid):
     assert filt == {k: py_filtered(t) for k, t in texts.items()}
 
 
-def test_word_counts_match_python(spark, sf_mid):
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_word_counts_match_python(spark, request, which):
+    sf_mid = request.getfixturevalue(which)
     got = {r.word: r.occurrences for r in training.run_word_counts(spark, sf_mid).collect()}
     assert got == py_vocab(sf_mid)
 
 
-def test_embedding_and_fixed_weight_scores_match_python(spark, sf_mid):
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_embedding_and_fixed_weight_scores_match_python(spark, request, which):
+    sf_mid = request.getfixturevalue(which)
     vocab = py_vocab(sf_mid)
     texts = latest_texts(sf_mid)
     emb = {r.comment_key: r.vector for r in training.run_embed_comments(spark, sf_mid).collect()}
