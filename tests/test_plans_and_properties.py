@@ -69,3 +69,11 @@ def test_caps_and_other_rows_add_up(spark, rows, n):
                for r in capped.groupBy("user").agg(F.max("position")).collect())
     panel = B.top_terms_with_other(df, "user", n, [B.ROWS], [F.col("rows").desc(), F.col("user").asc()])
     assert sum(r.rows for r in panel.collect()) == sum(1 for r in rows if r[0] is not None)
+
+
+def test_command_line_runs_a_job(spark, sf_small, tmp_path):
+    from comment_pulse.__main__ import find_job, main
+    out = str(tmp_path / "panel")
+    assert main(["top_posts_by_sentiment", sf_small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == reports.run_top_posts_by_sentiment(spark, sf_small).count()
+    assert find_job("late_records").__name__ == "run_late_records"
