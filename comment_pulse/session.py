@@ -52,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="comment-pulse-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
 
