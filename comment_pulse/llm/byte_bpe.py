@@ -25,12 +25,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comment_pulse.llm.storage import pass_few_texts
 from comment_pulse.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_STRINGS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_STRINGS = 200_000
+CACHED_PAIRS = 300_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -226,7 +227,7 @@ def with_tokens(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     def decode(packed: pd.Series) -> pd.Series:
         return packed.map(encoder().decode)
 
-    return docs.withColumn("token_ids", encode("text")).withColumn("decoded", decode("token_ids"))
+    return pass_few_texts(docs).withColumn("token_ids", encode("text")).withColumn("decoded", decode("token_ids"))
 
 
 def run_byte_bpe(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from comment_pulse.llm.storage import stored
+from comment_pulse.llm.storage import pass_few_texts, stored
 from comment_pulse.llm.wordhash import hash_words, shingles, text_slices
 from comment_pulse.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def _passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
                         [pa.array(hashes[hit].view(np.int64)), pa.array(places.astype(np.int32))], ["seed", "at"])),
                 ], names=["doc_id", "start", "words", "hits"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    return (pass_few_texts(docs).select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
             .mapInArrow(cut, _PASSAGE_SCHEMA))
 
 

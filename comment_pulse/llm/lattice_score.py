@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comment_pulse.llm.byte_bpe import RANKS_FILE, load_ranks
-from comment_pulse.llm.storage import stored
+from comment_pulse.llm.storage import pass_few_texts, stored
 from comment_pulse.sources.tables import read_table
 
 FREQUENT_WORDS = 100_000   # words that every task holds in memory
@@ -105,7 +105,7 @@ def count_words(docs: DataFrame, training: Column) -> DataFrame:
                     counts.clear()
         yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
 
-    return (docs.select("text", training.alias("training")).mapInPandas(count, "word binary, count long")
+    return (pass_few_texts(docs).select("text", training.alias("training")).mapInPandas(count, "word binary, count long")
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comment_pulse.llm.storage import stored
+from comment_pulse.llm.storage import pass_few_texts, stored
 from comment_pulse.llm.wordhash import hash_words, run_hashes, text_slices
 from comment_pulse.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def line_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for first, texts in text_slices(batch.column(1)):
                 yield _window_rows(ids[first: first + len(texts)], texts, min_words)
 
-    usable = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    usable = pass_few_texts(docs).select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     return usable.mapInArrow(windows, _WINDOW_SCHEMA)
 
 

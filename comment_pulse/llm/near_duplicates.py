@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from comment_pulse.llm.components import component_of
-from comment_pulse.llm.storage import stored
+from comment_pulse.llm.storage import pass_few_texts, stored
 from comment_pulse.llm.wordhash import hash_words, mix, run_hashes, shingles, text_slices
 from comment_pulse.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def shingle_sets(docs: DataFrame, similarity: float = SIMILARITY, recall: float
             for first, texts in text_slices(batch.column(1)):
                 yield _set_rows(ids[first: first + len(texts)], texts, runs, similarity)
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    return (pass_few_texts(docs).select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
             .mapInArrow(sets, _SET_SCHEMA))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comment_pulse.llm.lattice_score import count_words
-from comment_pulse.llm.storage import stored
+from comment_pulse.llm.storage import pass_few_texts, stored
 from comment_pulse.sources.tables import read_table
 
 DICTIONARY_BYTES = 65_536
@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                 spans.append([{"kind": k, "start_at": a, "end_at": b} for k, a, b in base + meter.spans(text, base)])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    return pass_few_texts(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(
         scan, "doc_id long, spans array<struct<kind: string, start_at: int, end_at: int>>")
 
 

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comment_pulse.llm.storage import pass_few_texts
 from comment_pulse.sources.tables import read_table
 
 # Characters that stand in for Latin letters: Cyrillic, Greek, digits and signs.
@@ -139,7 +140,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     sample = (labels.where("toxic in (0, 1) and doc_id is not null")
               .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic")).distinct()
               .orderBy(F.xxhash64("_id"), "_toxic").limit(sample_rows))
-    labelled = (docs.join(F.broadcast(sample), docs["doc_id"] == F.col("_id"))
+    labelled = (pass_few_texts(docs).join(F.broadcast(sample), docs["doc_id"] == F.col("_id"))
                 .select("text", F.col("_toxic").alias("toxic"), F.xxhash64("text").alias("key"))
                 .dropDuplicates(["key"])).persist()
     lexicon = learn_lexicon(labelled.where("pmod(key, 2) = 0"))
@@ -161,7 +162,7 @@ def with_lexicon_weight(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             matchers.append(automaton(model))
         return texts.map(lambda t: lexicon_weight(matchers[0], t)).astype(float)
 
-    return docs.withColumn("lexicon_weight", weight("text"))
+    return pass_few_texts(docs).withColumn("lexicon_weight", weight("text"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
