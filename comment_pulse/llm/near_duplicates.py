@@ -4,9 +4,10 @@ Texts with equal sets form one class and are compared once.  Classes are then
 split recursively on sampled tokens: a run samples about one n-gram of each set
 with a hash function that all sets share, so similar sets tend to sample the same
 ones, and classes that sampled the same n-gram meet in a bucket.  Small buckets
-are compared pair by pair.  Large ones are split again on the next sample, and
-their members are also compared with a few pivots of the bucket, so a group of
-thousands of near copies costs a multiple of its size, not its square.  Runs are
+are compared pair by pair and larger ones split again on the next sample.  What is
+large after the last split shares most of its n-grams; its members are compared with
+a random one of them, another in every run, so a group of thousands of near copies
+costs a multiple of its size, not its square.  Runs are
 repeated until a pair at the threshold is found with the target recall.
 
 A sketch of the smallest hashes decides clear cases; the others are settled by
@@ -35,7 +36,6 @@ SIMILARITY = 0.8
 TARGET_RECALL = 0.99
 DEPTH = 3            # samples on which a bucket may be split
 SMALL_BUCKET = 16    # classes in a bucket that are compared pair by pair
-PIVOTS = 2           # members with which all of a larger bucket are compared
 SKETCH = 128         # smallest hashes kept for the first comparison
 MARGIN = 0.1         # distance from the threshold at which the sketch decides
 
@@ -106,21 +106,20 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     pairs = None
     for level in range(DEPTH):
         nodes = stored(nodes, "bucket-members")
-        pivot = [F.min_by("content", F.xxhash64("content", F.lit(level * PIVOTS + k))).alias(f"p{k}") for k in range(PIVOTS)]
-        buckets = nodes.groupBy("bucket").agg(F.count("*").alias("members"), *pivot).where("members > 1")
+        buckets = nodes.groupBy("bucket").agg(
+            F.count("*").alias("members"), F.min_by("content", F.xxhash64("content", "bucket")).alias("pivot")).where("members > 1")
         full = nodes.join(buckets, "bucket")
         small, large = full.where(F.col("members") <= SMALL_BUCKET), full.where(F.col("members") > SMALL_BUCKET)
         found = (small.select("bucket", F.col("content").alias("a"))
-                 .join(small.select("bucket", F.col("content").alias("b")), "bucket").select("a", "b")
-                 .union(large.select(F.col("content").alias("a"), F.explode(F.array(*(f"p{k}" for k in range(PIVOTS)))).alias("b"))
-                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))))
+                 .join(small.select("bucket", F.col("content").alias("b")), "bucket").where("a < b").select("a", "b"))
         pairs = found if pairs is None else pairs.union(found)
         if level + 1 < DEPTH:
             following = F.filter("samples", lambda s: s.bitwiseAND(255) == F.col("sample").bitwiseAND(255) + 1)
             nodes = (large.select("content", "bucket", "sample").join(classes, "content")
                      .select("content", "bucket", F.explode(following).alias("sample"))
                      .withColumn("bucket", F.xxhash64("bucket", "sample")))
-    return pairs.where("a < b").distinct()
+    with_pivot = large.select(F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b"))
+    return pairs.union(with_pivot.where("a < b")).distinct()
 
 
 @F.pandas_udf(DoubleType())
