@@ -41,7 +41,7 @@ MARGIN = 0.1         # distance from the threshold at which the sketch decides
 
 _HASH_BITS = np.uint64(40)
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_SET_SCHEMA = "doc_id long, content long, samples array<long>, sketch binary, shingles binary"
+_SET_SCHEMA = "doc_id long, content long, samples array<long>, shingles binary"
 
 
 def runs_needed(similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> int:
@@ -51,7 +51,7 @@ def runs_needed(similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -
 
 
 def _set_rows(ids: np.ndarray, texts: pa.Array, runs: int, similarity: float) -> pa.RecordBatch:
-    """The n-gram set of each text that has words, with its samples and sketch."""
+    """The n-gram set of each text that has words, with its samples."""
     words = hash_words(texts)
     hashes, at = shingles(words, SHINGLE_WORDS)
     row = words.row[at]
@@ -77,9 +77,8 @@ def _set_rows(ids: np.ndarray, texts: pa.Array, runs: int, similarity: float) ->
     return pa.record_batch([
         pa.array(ids[row[first]]), pa.array((content ^ mix(size.astype(np.uint64))).view(np.int64)),
         pa.ListArray.from_arrays(pa.array(np.append(0, sample_ends).astype(np.int32)), pa.array(samples)),
-        pa.array([packed[a: a + min(n, SKETCH)].tobytes() for a, n in zip(first, size)], pa.binary()),
         pa.array([packed[a: a + n].tobytes() for a, n in zip(first, size)], pa.binary()),
-    ], names=["doc_id", "content", "samples", "sketch", "shingles"])
+    ], names=["doc_id", "content", "samples", "shingles"])
 
 
 def shingle_sets(docs: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
@@ -99,26 +98,26 @@ def shingle_sets(docs: DataFrame, similarity: float = SIMILARITY, recall: float
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs a < b of classes (content, samples) that met in a bucket."""
+    """Pairs a < b of classes (doc_id, samples) that met in a bucket."""
     slot = lambda sample: F.pmod(sample.bitwiseAND(255), F.lit(DEPTH))
-    nodes = classes.select("content", F.explode(F.filter("samples", lambda s: slot(s) == 0)).alias("sample"))
+    nodes = classes.select("doc_id", F.explode(F.filter("samples", lambda s: slot(s) == 0)).alias("sample"))
     nodes = nodes.withColumn("bucket", F.col("sample"))
     pairs = None
     for level in range(DEPTH):
         nodes = stored(nodes, "bucket-members")
         buckets = nodes.groupBy("bucket").agg(
-            F.count("*").alias("members"), F.min_by("content", F.xxhash64("content", "bucket")).alias("pivot")).where("members > 1")
+            F.count("*").alias("members"), F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("pivot")).where("members > 1")
         full = nodes.join(buckets, "bucket")
         small, large = full.where(F.col("members") <= SMALL_BUCKET), full.where(F.col("members") > SMALL_BUCKET)
-        found = (small.select("bucket", F.col("content").alias("a"))
-                 .join(small.select("bucket", F.col("content").alias("b")), "bucket").where("a < b").select("a", "b"))
+        found = (small.select("bucket", F.col("doc_id").alias("a"))
+                 .join(small.select("bucket", F.col("doc_id").alias("b")), "bucket").where("a < b").select("a", "b"))
         pairs = found if pairs is None else pairs.union(found)
         if level + 1 < DEPTH:
             following = F.filter("samples", lambda s: s.bitwiseAND(255) == F.col("sample").bitwiseAND(255) + 1)
-            nodes = (large.select("content", "bucket", "sample").join(classes, "content")
-                     .select("content", "bucket", F.explode(following).alias("sample"))
+            nodes = (large.select("doc_id", "bucket", "sample").join(classes, "doc_id")
+                     .select("doc_id", "bucket", F.explode(following).alias("sample"))
                      .withColumn("bucket", F.xxhash64("bucket", "sample")))
-    with_pivot = large.select(F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b"))
+    with_pivot = large.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
     return pairs.union(with_pivot.where("a < b")).distinct()
 
 
@@ -143,20 +142,20 @@ def set_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([exact(a, b) for a, b in zip(left, right, strict=True)], dtype=float)
 
 
-def _with_both(pairs: DataFrame, classes: DataFrame, column: str) -> DataFrame:
-    """`pairs` with a column of both classes, as left and right."""
-    side = lambda key, name: classes.select(F.col("content").alias(key), F.col(column).alias(name))
+def _with_both(pairs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """`pairs` with the smallest hashes of both classes, `size` bytes at most."""
+    side = lambda key, name: classes.select(F.col("doc_id").alias(key), F.substring("shingles", 1, size).alias(name))
     return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b")
 
 
 def similar_classes(classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs a < b of classes whose sets are at least this similar."""
-    compared = stored(_with_both(candidate_pairs(classes.select("content", "samples")), classes, "sketch")
+    """Pairs a < b of classes (doc_id, samples, shingles) that are at least this similar."""
+    compared = stored(_with_both(candidate_pairs(classes.select("doc_id", "samples")), classes, 4 * SKETCH)
                       .select("a", "b", sketch_similarity("left", "right").alias("estimate"))
                       .where(F.col("estimate") >= similarity - MARGIN), "near-pairs")
     clear = compared.where(F.col("estimate") >= similarity + MARGIN).select("a", "b")
-    close = _with_both(compared.where(F.col("estimate") < similarity + MARGIN).select("a", "b"), classes, "shingles")
-    return clear.union(close.where(set_similarity("left", "right") >= similarity).select("a", "b"))
+    close = _with_both(compared.where(F.col("estimate") < similarity + MARGIN).select("a", "b"), classes, 2 ** 31 - 1)
+    return clear.union(close.where(set_similarity("left", "right") >= similarity).select("a", "b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
@@ -168,15 +167,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     without words, or null, is alike to none.
     """
     sets = stored(shingle_sets(docs, similarity, recall), "shingle-sets")
-    groups = stored(sets.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "set-classes")
-    classes = sets.join(groups, ["content", "doc_id"], "left_semi").dropDuplicates(["content"])
+    groups = stored(sets.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "set-classes")
+    # The first document of each class stands for all of them.
+    classes = sets.join(groups.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     links = stored(similar_classes(classes, similarity), "similar-classes")
-    degree = (links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content")
-              .agg(F.count("*").alias("n_links")))
-    joined = (groups.join(component_of(links).withColumnRenamed("node", "content"), "content", "left")
-              .join(degree, "content", "left").withColumn("component", F.coalesce("component", "content")))
-    smallest = joined.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    known = joined.join(smallest, "component").select("content", "class_id", "n_links", "n")
+    degree = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n_links"))
+    known = (groups.join(component_of(links).withColumnRenamed("node", "first_id"), "first_id", "left")
+             .join(degree, "first_id", "left")
+             .select("content", F.coalesce("component", "first_id").alias("class_id"), "n_links", "n"))
     found = sets.select("doc_id", "content").join(known, "content")
     return (docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
             .join(found.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"),
