@@ -18,10 +18,12 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,21 +93,24 @@ def rank_weights(ranks: dict[bytes, int]) -> dict[bytes, float]:
 
 def count_words(docs: DataFrame, training: Column) -> DataFrame:
     """Every distinct word of the documents and its count in the training ones."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text, counted in zip(batch["text"], batch["training"], strict=True):
-                words = words_of(text)
+            for text, counted in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                words = (text or b"").lower().split()
                 if counted:
                     counts.update(words)
                 else:
-                    counts.update(dict.fromkeys(set(words) - counts.keys(), 0))
-                if len(counts) > _COUNTER_SIZE:
-                    yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
-                    counts.clear()
-        yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
+                    counts.update(dict.fromkeys(words, 0))
+            if len(counts) > _COUNTER_SIZE:
+                yield rows(counts)
+                counts.clear()
+        yield rows(counts)
 
-    return (pass_few_texts(docs).select("text", training.alias("training")).mapInPandas(count, "word binary, count long")
+    return (pass_few_texts(docs).select("text", training.alias("training")).mapInArrow(count, "word binary, count long")
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
@@ -164,14 +169,17 @@ def score_texts(docs: DataFrame, training: Column, ranks_path: str) -> DataFrame
     end = (math.log10((ends + 1) / divisor), math.log10(max(chance(ends), 1e-300)))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = {w: (math.log10((c + 1) / divisor), s) for w, (c, s) in frequent.value.items()}
+        place = {word: k for k, word in enumerate(frequent.value)}
+        chances = np.array([(math.log10((c + 1) / divisor), s) for c, s in frequent.value.values()]).reshape(-1, 2)
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 words = words_of(text)
-                pairs = [known[w] for w in words if w in known]
-                rows.append((len(words) + 1, len(pairs) + (ends > 0), end[0] + math.fsum(p[0] for p in pairs),
-                             end[1] + math.fsum(p[1] for p in pairs), [w for w in words if w not in known]))
+                at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+                known = at >= 0
+                base, score = chances[at[known]].sum(axis=0) if known.any() else (0.0, 0.0)
+                rows.append((len(words) + 1, int(known.sum()) + (ends > 0), end[0] + base, end[1] + score,
+                             [words[k] for k in np.flatnonzero(~known)]))
             sums = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "others"])
             yield pd.concat([batch[["row", "doc_id", "training"]].reset_index(drop=True), sums], axis=1)
 
