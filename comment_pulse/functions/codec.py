@@ -9,6 +9,7 @@ from comment_pulse.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
 
 # Write nulls out so every message carries all ten keys.
 JSON_WITH_NULLS = {"ignoreNullFields": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(payload: Column) -> Column:
@@ -23,12 +24,15 @@ def decode_message(text: Column) -> Column:
     Unknown keys are ignored; a missing, null or mistyped field is null while
     the others survive; text that is not one JSON object gives all nulls.
     """
-    return F.from_json(text, MESSAGE_SCHEMA)
+    return F.from_json(F.when(is_json_object(text), text), MESSAGE_SCHEMA, STRICT_JSON)
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (not an array, scalar or fragment)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object (not an array, scalar or fragment,
+    and nothing after it)."""
+    # Parsers stop after a first value; inside brackets, text behind it shows.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def encode_message(*fields: str) -> Column:
@@ -41,10 +45,12 @@ def document_id(*fields: str) -> Column:
     """Stable id of a message: SHA-256 of its ten fields written as JSON.
 
     Equal fields (null matching null) give equal ids in every run and on every
-    machine, whatever the offset, batch or restart that delivered them.
+    machine, whatever the offset, batch or restart that delivered them.  Adding
+    zero makes the coordinate -0.0 equal to 0.0.
     """
     names = list(fields) or MESSAGE_FIELDS
-    return F.sha2(F.to_json(F.struct(*[F.col(f) for f in names]), JSON_WITH_NULLS), 256)
+    values = [(F.col(f) + F.lit(0.0)).cast("float").alias(f) if f in ("lat", "lng") else F.col(f) for f in names]
+    return F.sha2(F.to_json(F.struct(*values), JSON_WITH_NULLS), 256)
 
 
 def standin_prediction(comment: Column) -> Column:

@@ -10,21 +10,13 @@ from pyspark.sql import functions as F
 
 from comment_pulse.session import checkpoint_root
 
-# Limits up to this size are applied with row_number() <= n, which Spark
-# rewrites into a partial per-group limit before the shuffle.
-GROUP_LIMIT_PUSHDOWN_MAX = 1000
-# Inputs up to this many rows are numbered with a plain window: even if one
-# group held every row, one task would hold at most this many.
-SMALL_INPUT_ROWS = 1_000_000
-
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
 def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                         name: str = "position", partitions: int | None = None,
-                         small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+                         name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each group in ``order`` (a total order).
 
     A plain window sends each group to one task, so a group holding a large
@@ -35,18 +27,9 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     partition boundary need such an offset: at most two per partition, so
     that table is bounded by the partition count and is broadcast.  The
     partitioned rows are checkpointed, which also cuts the lineage.
-
-    Inputs of at most ``small_rows`` rows take a plain window instead, since
-    no task can then receive more than that many rows.  The input is
-    checkpointed first, so counting it does not compute it twice.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    if small_rows > 0:
-        df = df.checkpoint(eager=True)
-        if df.count() <= small_rows:
-            window = Window.partitionBy(*group).orderBy(*order)
-            return df.withColumn(name, (F.row_number().over(window) - 1).cast("int"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Both branches below must see the same pieces, so the range-partitioned
     # rows are written once to the shared checkpoint folder; re-running the
@@ -73,24 +56,22 @@ def limit_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Col
                         name: str = "position") -> DataFrame:
     """Keep the first ``limit`` rows of each group, numbered from 0 in ``name``.
 
-    ``limit == 0`` keeps nothing and a negative limit keeps everything.  For
-    small limits the filter on ``row_number() <= limit`` becomes a partial
-    group limit before the shuffle, which also bounds what a hot group sends.
+    ``limit == 0`` keeps nothing and a negative limit keeps everything.  Spark
+    turns the filter on ``row_number() <= limit`` into a partial group limit
+    before the shuffle, up to the size set by
+    ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     if limit < 0:
         return number_within_groups(df, group, order, name)
     if limit == 0:
         return df.where(F.lit(False)).withColumn(name, F.lit(0).cast("int"))
-    if limit > GROUP_LIMIT_PUSHDOWN_MAX:
-        return number_within_groups(df, group, order, name).where(F.col(name) < limit)
     rn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return (df.withColumn("_rn", rn).where(F.col("_rn") <= limit)
               .withColumn(name, (F.col("_rn") - 1).cast("int")).drop("_rn"))
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank",
-             small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Rank every row 1, 2, ... in ``order`` (a total order) without moving all
     rows to one task: a range-partitioned sort numbered piecewise."""
-    numbered = number_within_groups(df, [], order, name="_pos", small_rows=small_rows)
+    numbered = number_within_groups(df, [], order, name="_pos")
     return numbered.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_pos")
