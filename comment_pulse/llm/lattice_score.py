@@ -7,6 +7,9 @@ the training documents is also a piece of its own, with its relative frequency.
 The vocabulary's ranks give the pieces' first weights, which two rounds of
 expectation-maximisation over all distinct training words then fit to the corpus.
 
+Documents may come in kinds, such as languages, which use words at different rates.
+A text's probability is then the mean over the kinds, whatever its own kind is.
+
 Each distinct word is scored once.  The most frequent words are looked up where a
 document is read; only the others are joined.  Null texts count as empty and hold
 the end token alone.
@@ -18,7 +21,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import ahocorasick
 import numpy as np
@@ -33,6 +36,8 @@ from comment_pulse.sources.tables import read_table
 
 FREQUENT_WORDS = 100_000   # words that every task holds in memory
 EM_ROUNDS = 2
+MOST_KINDS = 16            # most frequent kinds with rates of their own; all others share the general ones
+OWN_RATE = 0.95            # weight of a kind's own word rates against the general ones
 _COUNTER_SIZE = 300_000    # words counted in a task before they are passed on
 
 
@@ -42,47 +47,55 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Lattice:
-    """Segmentations of byte strings into weighted pieces."""
+    """Segmentations of many words at once into weighted pieces."""
 
     def __init__(self, weights: dict[bytes, float]) -> None:
-        self._pieces = ahocorasick.Automaton()
-        for piece, weight in weights.items():
-            self._pieces.add_word(piece.decode("latin-1"), (len(piece), weight, piece))
-        self._pieces.make_automaton()
-
-    def _edges(self, word: bytes) -> list[list[tuple[int, float, bytes]]]:
-        """For each byte position, the pieces that end there: start, weight, piece."""
-        edges: list[list[tuple[int, float, bytes]]] = [[] for _ in range(len(word) + 1)]
-        for end, (size, weight, piece) in self._pieces.iter(word.decode("latin-1")):
-            edges[end + 1].append((end + 1 - size, weight, piece))
-        return edges
-
-    @staticmethod
-    def _log_sum(terms: list[float]) -> float:
-        top = max(terms)
-        return top if len(terms) == 1 else top + math.log(sum([math.exp(t - top) for t in terms]))
-
-    def _forward(self, edges: list[list[tuple[int, float, bytes]]]) -> list[float]:
-        reach = [0.0]
-        for ending in edges[1:]:
-            reach.append(self._log_sum([reach[start] + weight for start, weight, _ in ending]))
-        return reach
-
-    def log_probability(self, word: bytes) -> float:
-        """Natural logarithm of the summed probability of all segmentations."""
-        return self._forward(self._edges(word))[-1]
-
-    def expect(self, word: bytes, counts: dict[bytes, float]) -> None:
-        """Add to `counts` how often each piece is expected in the word."""
-        edges = self._edges(word)
-        reach = self._forward(edges)
-        left = [0.0] * len(word) + [1.0]  # share of segmentations that pass a position
-        for end in range(len(word), 0, -1):
-            if left[end]:
-                for start, weight, piece in edges[end]:
-                    share = left[end] * math.exp(reach[start] + weight - reach[end])
-                    left[start] += share
-                    counts[piece] = counts.get(piece, 0.0) + share
+        self.pieces = [piece for piece in weights if piece.split() == [piece]]  # words hold no white space
+        self._weights = np.array([weights[piece] for piece in self.pieces])
+        self._sizes = np.array([len(piece) for piece in self.pieces])
+        self._found = ahocorasick.Automaton()
+        for k, piece in enumerate(self.pieces):
+            self._found.add_word(piece.decode("latin-1"), k)
+        self._found.make_automaton()
+
+    def _forward(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """Log probability of reaching each position of the joined words, the positions
+        where words end, and, by distance from the word's start, the pieces that end
+        there: their starts, ends and numbers."""
+        text = b" ".join(words)
+        found = np.fromiter(chain.from_iterable(self._found.iter(text.decode("latin-1"))), np.int64).reshape(-1, 2)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word_starts = np.cumsum(sizes + 1) - sizes - 1
+        end, piece = found[:, 0] + 1, found[:, 1]
+        distance = end - word_starts[np.searchsorted(word_starts, end, "right") - 1]
+        order = np.argsort(distance, kind="stable")
+        cuts = np.flatnonzero(np.diff(distance[order])) + 1
+        end, piece = end[order], piece[order]
+        start = end - self._sizes[piece]
+        steps = list(zip(np.split(start, cuts), np.split(end, cuts), np.split(piece, cuts), strict=True)) if len(end) else []
+        reach = np.full(len(text) + 1, -np.inf)
+        reach[word_starts] = 0.0
+        for start, end, piece in steps:
+            first = np.flatnonzero(np.diff(end, prepend=-1))
+            reach[end[first]] = np.logaddexp.reduceat(reach[start] + self._weights[piece], first)
+        return reach, word_starts + sizes, steps
+
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """Natural logarithm of each word's summed probability of all segmentations."""
+        reach, word_ends, _ = self._forward(words)
+        return reach[word_ends]
+
+    def expected(self, words: list[bytes]) -> np.ndarray:
+        """How often each piece is expected in the words."""
+        reach, word_ends, steps = self._forward(words)
+        left = np.zeros(len(reach))  # share of segmentations that pass a position
+        left[word_ends] = 1.0
+        counts = np.zeros(len(self.pieces))
+        for start, end, piece in reversed(steps):
+            share = left[end] * np.exp(reach[start] + self._weights[piece] - reach[end])
+            left[start] += share  # pieces with one end have different starts
+            np.add.at(counts, piece, share)
+        return counts
 
 
 def rank_weights(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -91,27 +104,33 @@ def rank_weights(ranks: dict[bytes, int]) -> dict[bytes, float]:
     return {piece: -math.log((rank + 10) * total) for piece, rank in ranks.items()}
 
 
-def count_words(docs: DataFrame, training: Column) -> DataFrame:
-    """Every distinct word of the documents and its count in the training ones."""
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"])
+def count_words(docs: DataFrame, training: Column, kind: Column, kinds: int) -> DataFrame:
+    """Every distinct word of the documents, its count in the training ones and, as
+    `by_kind`, in those of each kind; `kind` is a document's kind as a number."""
+    def rows(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
+        for k, words in enumerate(counts):
+            yield pa.record_batch([pa.array(words.keys(), pa.binary()), pa.array([k] * len(words), pa.int32()),
+                                   pa.array(words.values(), pa.int64())], ["word", "kind", "count"])
+            words.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts: list[Counter] = [Counter() for _ in range(kinds + 1)]
         for batch in batches:
-            for text, counted in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            texts = batch.column(0).cast(pa.binary()).to_pylist()
+            for text, counted, k in zip(texts, batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 words = (text or b"").lower().split()
                 if counted:
-                    counts.update(words)
+                    counts[k].update(words)
                 else:
-                    counts.update(dict.fromkeys(words, 0))
-            if len(counts) > _COUNTER_SIZE:
-                yield rows(counts)
-                counts.clear()
-        yield rows(counts)
+                    counts[k].update(dict.fromkeys(words, 0))
+            if sum(map(len, counts)) > _COUNTER_SIZE:
+                yield from rows(counts)
+        yield from rows(counts)
 
-    return (pass_few_texts(docs).select("text", training.alias("training")).mapInArrow(count, "word binary, count long")
-            .groupBy("word").agg(F.sum("count").alias("count")))
+    return (pass_few_texts(docs).select("text", training.alias("training"), kind.alias("kind"))
+            .mapInArrow(count, "word binary, kind int, count long").groupBy("word")
+            .agg(F.sum("count").alias("count"), F.array(*(F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0))
+                                                          for k in range(kinds))).cast("array<long>").alias("by_kind")))
 
 
 def fit_pieces(words: DataFrame, ranks: dict[bytes, int], rounds: int = EM_ROUNDS) -> dict[bytes, float]:
@@ -121,11 +140,12 @@ def fit_pieces(words: DataFrame, ranks: dict[bytes, int], rounds: int = EM_ROUND
         shared = words.sparkSession.sparkContext.broadcast(weights)
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            lattice, counts = Lattice(shared.value), {}
+            lattice = Lattice(shared.value)
+            counts = np.zeros(len(lattice.pieces))
             for batch in batches:
-                for word in batch["word"]:
-                    lattice.expect(word, counts)
-            yield pd.DataFrame({"piece": list(counts), "expected": list(counts.values())})
+                counts += lattice.expected(batch["word"].tolist())
+            used = np.flatnonzero(counts)
+            yield pd.DataFrame({"piece": [lattice.pieces[k] for k in used], "expected": counts[used]})
 
         found = (words.select("word").mapInPandas(expect, "piece binary, expected double")
                  .groupBy("piece").agg(F.sum("expected").alias("expected")).collect())  # at most the vocabulary
@@ -135,72 +155,95 @@ def fit_pieces(words: DataFrame, ranks: dict[bytes, int], rounds: int = EM_ROUND
     return weights
 
 
-def score_texts(docs: DataFrame, training: Column, ranks_path: str) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, ranks_path: str, kind: Column | None = None) -> DataFrame:
     """One row for each row of `docs` (doc_id, text), with log10 probabilities.
 
-    `training` marks the documents to learn from.  n_tokens counts the words and the
-    end, n_known those that occur in training, train_tokens all of training's.
-    base_score is that of single words with add-one smoothing, score the lattice's.
+    `training` marks the documents to learn from, and `kind` may tell apart those that
+    use words at different rates; it is not looked at when a text is scored.  n_tokens
+    counts the words and the end, n_known those that occur in training, train_tokens
+    all of training's.  base_score is that of single words with add-one smoothing,
+    score the lattice's.  Without training documents only the pieces are known.
     """
     ranks = load_ranks(ranks_path)
-    counts = stored(count_words(docs, training), "word-counts")
-    ends = docs.where(training).count()
+    kind = F.lit("") if kind is None else F.coalesce(kind.cast("string"), F.lit(""))
+    sizes = docs.where(training).groupBy(kind.alias("kind")).agg(F.count("*").alias("n"))
+    ends = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    own = {r["kind"]: r["n"] for r in sizes.orderBy(F.desc("n"), "kind").limit(MOST_KINDS).collect()}
+    number = F.coalesce(*(F.when(kind == name, k) for k, name in enumerate(own)), F.lit(len(own)))
+    counts = stored(count_words(docs, training, number, len(own)), "word-counts")
     seen = counts.where("count > 0")
-    tokens, distinct, once = seen.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1)).first()
+    tokens, distinct, once, *of_kind = seen.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1),
+        *(F.coalesce(F.sum(F.col("by_kind")[k]), F.lit(0)) for k in range(len(own)))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
+    of_kind = np.array([n + e for n, e in zip(of_kind, own.values(), strict=True)], float)
     weights = docs.sparkSession.sparkContext.broadcast(fit_pieces(seen, ranks))
     new = min(max(once, 1) / (tokens + 1), 0.5) if tokens else 1.0  # chance that a token is a new word
 
-    def chance(count: int) -> float:
-        return (1 - new) * count / tokens if tokens else 0.0
+    def log_rates(count: np.ndarray, by_kind: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+        """Log10 probability of words (rows) in general and in each kind (columns)."""
+        with np.errstate(divide="ignore"):
+            general = np.logaddexp(np.log((1 - new) * count / max(tokens, 1)), math.log(new) + spelt)[:, None]
+            special = np.logaddexp(np.log(OWN_RATE * by_kind / of_kind), math.log(1 - OWN_RATE) + general)
+        return np.hstack([general, special]) / math.log(10)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(weights.value)
         for batch in batches:
-            spelt = [math.log(new) + lattice.log_probability(w) for w in batch["word"]]
-            whole = np.array([chance(c) for c in batch["count"]])
-            yield batch.assign(score=np.logaddexp(np.log(np.maximum(whole, 1e-300)), spelt) / math.log(10))
+            if len(batch):
+                by_kind = np.array(batch["by_kind"].tolist(), float).reshape(len(batch), len(of_kind))
+                rates = log_rates(batch["count"].to_numpy(), by_kind, lattice.log_probabilities(batch["word"].tolist()))
+                yield pd.DataFrame({"word": batch["word"], "count": batch["count"], "scores": list(rates)})
 
-    scored = stored(counts.mapInPandas(score, "word binary, count long, score double"), "word-scores")
+    scored = stored(counts.mapInPandas(score, "word binary, count long, scores array<double>"), "word-scores")
     frequent = docs.sparkSession.sparkContext.broadcast({
-        bytes(r["word"]): (r["count"], r["score"])
+        bytes(r["word"]): (r["count"], *r["scores"])
         for r in scored.where("count > 0").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()})
     divisor = tokens + distinct + 1
-    end = (math.log10((ends + 1) / divisor), math.log10(max(chance(ends), 1e-300)))
+    # The end is a token of every document and never spelt.
+    end = np.append(math.log10((ends + 1) / divisor), log_rates(
+        np.array([ends]), np.array([list(own.values())], float), np.array([-np.inf]))[0] if ends else 0.0)
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place = {word: k for k, word in enumerate(frequent.value)}
-        chances = np.array([(math.log10((c + 1) / divisor), s) for c, s in frequent.value.values()]).reshape(-1, 2)
+        chances = np.array([(math.log10((c + 1) / divisor), *s) for c, *s in frequent.value.values()]).reshape(-1, len(end))
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 words = words_of(text)
                 at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
                 known = at >= 0
-                base, score = chances[at[known]].sum(axis=0) if known.any() else (0.0, 0.0)
-                rows.append((len(words) + 1, int(known.sum()) + (ends > 0), end[0] + base, end[1] + score,
+                base, *scores = end + chances[at[known]].sum(axis=0)
+                rows.append((len(words) + 1, int(known.sum()) + (ends > 0), base, scores,
                              [words[k] for k in np.flatnonzero(~known)]))
-            sums = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "others"])
+            sums = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "scores", "others"])
             yield pd.concat([batch[["row", "doc_id", "training"]].reset_index(drop=True), sums], axis=1)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text",
                        training.alias("training"))
     begun = stored(rows.mapInPandas(add_up, "row long, doc_id long, training boolean, n_tokens long, n_known long, "
-                                            "base_score double, score double, others array<binary>"), "text-scores")
-    rest = (begun.select("row", F.explode("others").alias("word")).join(scored, "word")
-            .select("row", (F.col("count") > 0).cast("long").alias("n_known"),
-                    F.log10((F.col("count") + 1) / F.lit(float(divisor))).alias("base_score"), "score")
-            .groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("n_known", "base_score", "score"))))
-    total = lambda c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c)
-    return begun.join(rest, "row", "left").select(
-        "doc_id", "training", "n_tokens", total("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        total("base_score"), total("score"))
+                                            "base_score double, scores array<double>, others array<binary>"), "text-scores")
+    parts = range(len(end) - 1)
+    rest = (begun.select("row", F.explode("others").alias("word")).join(scored, "word").groupBy("row")
+            .agg(F.count_if(F.col("count") > 0).alias("more_known"),
+                 F.sum(F.log10((F.col("count") + 1) / F.lit(float(divisor)))).alias("more_base"),
+                 *(F.sum(F.col("scores")[k]).alias(f"more_{k}") for k in parts)))
+    more = lambda name: F.coalesce(name, F.lit(0))
+    totals = begun.join(rest, "row", "left").select(
+        "doc_id", "training", "n_tokens", (F.col("n_known") + more("more_known")).alias("n_known"),
+        (F.col("base_score") + more("more_base")).alias("base_score"),
+        F.array(*(F.col("scores")[k] + more(f"more_{k}") for k in parts)).alias("scores"))
+    best = F.array_max("scores")
+    mean = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.pow(F.lit(10.0), s - best)) / len(parts)
+    return totals.select("doc_id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "base_score", (best + F.log10(mean)).alias("score"))
 
 
 def run_lattice_score(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Log10 probability of every document, learnt from the documents outside one fold."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
-    scores = score_texts(read_table(spark, data_dir, "documents", "doc_id", "text"), ~held_out, path)
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    scores = score_texts(docs, ~held_out, path, F.col("lang"))
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
