@@ -61,26 +61,20 @@ def sentiment_pipeline(partitions: int = 1) -> Pipeline:
                             logistic_regression()])
 
 
-# Rows per training partition.  Every optimiser iteration is a job over all
-# partitions, so a small corpus trains far faster in few partitions while a
-# large one still spreads over many.
-TRAINING_ROWS_PER_PARTITION = 200_000
-
-
 def fit_sentiment_model(training: DataFrame, partitions: int = 1) -> PipelineModel:
-    """Fit the pipeline on usable rows in a fixed row order, so refits are identical.
+    """Fit the pipeline on usable rows, spread over ``partitions`` tasks.
 
-    The rows are sized into partitions by count (order kept) and persisted,
-    because the word-vector and regression stages read them several times.
+    One partition holds the rows in a fixed order, so refits are identical; a large
+    corpus needs more, which train side by side and give slightly different vectors
+    each time.  The rows are persisted, because the word-vector and regression
+    stages read them several times.
     """
     rows = usable_rows(training)
-    if "line_no" in rows.columns:
-        rows = rows.orderBy("line_no")
-    rows = rows.select("comment", F.col("positive").cast("double").alias("positive")).persist()
+    order = [c for c in ("line_no", "comment", "positive") if c in rows.columns]
+    rows = (rows.repartition(partitions, order[0]).sortWithinPartitions(*order)
+                .select("comment", F.col("positive").cast("double").alias("positive")).persist())
     try:
-        n = rows.count()
-        rows_sized = rows.coalesce(max(1, -(-n // TRAINING_ROWS_PER_PARTITION)))
-        return sentiment_pipeline(partitions).fit(rows_sized)
+        return sentiment_pipeline(partitions).fit(rows)
     finally:
         rows.unpersist()
 

@@ -43,17 +43,13 @@ def approx_distinct(df: DataFrame, key: str, value: str, lg_k: int = HLL_LG_K) -
 def _misra_gries(counters: int, key: str):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             vc = pdf[key].value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
             if len(counts) > 4 * counters:
                 counts = _reduce(counts, counters)
         out = _reduce(counts, counters) if counts is not None else pd.Series(dtype="int64")
-        yield pd.DataFrame({key: out.index.astype("int64"), "count": out.values.astype("int64"),
-                            "rows": 0})
-        yield pd.DataFrame({key: pd.Series([None], dtype="Int64"), "count": [0], "rows": [rows]})
+        yield pd.DataFrame({key: out.index.astype("int64"), "count": out.values.astype("int64")})
     return summarise
 
 
@@ -77,8 +73,8 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     """
     counters = int(round(1 / error))
     summaries = df.select(key).mapInPandas(_misra_gries(counters, key),
-                                           f"{key} BIGINT, count BIGINT, rows BIGINT")
-    total = summaries.select(F.sum("rows")).scalar()
-    merged = (summaries.where(F.col(key).isNotNull()).groupBy(key)
+                                           f"{key} BIGINT, count BIGINT")
+    total = df.select(F.count(F.lit(1))).scalar()  # reads no column
+    merged = (summaries.groupBy(key)
                        .agg(F.sum("count").alias("estimated_rows")))
     return merged.where(F.col("estimated_rows") >= (support - error) * total)

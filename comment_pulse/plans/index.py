@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from comment_pulse.functions.codec import decode_message
 from comment_pulse.functions.timefmt import parse_post_time
 from comment_pulse.operators import feedlog
-from comment_pulse.operators.buckets import histogram
+from comment_pulse.operators.buckets import COMMENTS, histogram
 from comment_pulse.operators.feed import build_messages
 from comment_pulse.plans import reports as R
 from comment_pulse.schemas import SCORED_COLUMNS
@@ -67,32 +67,35 @@ def upsert_in_batches(scored_records: DataFrame, target: str, batch_offsets: int
     return index_store.read_current(scored_records.sparkSession, target, "doc_id", SCORED_COLUMNS)
 
 
-def dashboard(scored: DataFrame, post_hist: DataFrame | None = None) -> DataFrame:
-    """The four panels as one table, one row per (panel, rank).
+def dashboard(scored: DataFrame, post_hist: DataFrame | None = None, with_comments: bool = False) -> DataFrame:
+    """The four panels as one table, one row per (panel, rank), on request with the
+    number of comments in each bucket.
 
     The three post panels can share one (post_id, likes) histogram.
     """
+    more = [COMMENTS] if with_comments else []
+
     def shape(df: DataFrame, panel: str, key: str) -> DataFrame:
         cols = {c: (F.col(c) if c in df.columns else F.lit(None).cast("double")) for c in DASHBOARD_COLUMNS[4:]}
         return df.select(F.lit(panel).alias("panel"), "rank", F.col(key).alias("bucket"), "is_other",
-                         *[v.alias(k) for k, v in cols.items()])
-    return (shape(R.likes_vs_sentiment(scored, hist=post_hist), "likes_vs_sentiment", "post_id")
-            .unionByName(shape(R.top_accounts_by_sentiment(scored), "top_accounts_by_sentiment", "user"))
-            .unionByName(shape(R.top_posts_by_sentiment(scored, hist=post_hist), "top_posts_by_sentiment", "post_id"))
-            .unionByName(shape(R.top_posts_by_likes(scored, hist=post_hist), "top_posts_by_likes", "post_id")))
+                         *[m.name for m in more], *[v.alias(k) for k, v in cols.items()])
+    return (shape(R.likes_vs_sentiment(scored, hist=post_hist, more=more), "likes_vs_sentiment", "post_id")
+            .unionByName(shape(R.top_accounts_by_sentiment(scored, more=more), "top_accounts_by_sentiment", "user"))
+            .unionByName(shape(R.top_posts_by_sentiment(scored, hist=post_hist, more=more), "top_posts_by_sentiment", "post_id"))
+            .unionByName(shape(R.top_posts_by_likes(scored, hist=post_hist, more=more), "top_posts_by_likes", "post_id")))
 
 
-def refresh_dashboard(scored: DataFrame, target: str) -> DataFrame:
+def refresh_dashboard(scored: DataFrame, target: str, with_comments: bool = False) -> DataFrame:
     """Recompute all panels over the whole index and write them as a new
     version of the report table.
 
-    The index and the post histogram shared by three panels are persisted
-    for the write; lost blocks are recomputed from their lineage.
+    The four short columns that panels read and the post histogram shared by three
+    of them are persisted for the write; lost blocks are recomputed from their lineage.
     """
-    cached = scored.persist()
+    cached = scored.select("user", "post_id", "likes", "prediction").persist()
     post_hist = histogram(cached, "post_id", True).persist()
     try:
-        return index_store.replace_table(dashboard(cached, post_hist), target)
+        return index_store.replace_table(dashboard(cached, post_hist, with_comments), target)
     finally:
         post_hist.unpersist()
         cached.unpersist()

@@ -2,12 +2,15 @@
 
 Each panel groups the whole index by post or account, keeps the top buckets
 and adds an Other row recomputed from the pooled rows.  Panels take the
-scored index as a DataFrame; the ``run_*`` jobs build it from the log with
-the stand-in prediction, which gives every report an exact expectation.
+scored index as a DataFrame and can add ``more`` metrics; the ``run_*`` jobs
+build the index from the log with the stand-in prediction, which gives every
+report an exact expectation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,31 +24,34 @@ from comment_pulse.schemas import SCORED_COLUMNS
 from comment_pulse.sources.tables import read_table
 
 
-def likes_vs_sentiment(scored: DataFrame, n: int = 10, hist: DataFrame | None = None) -> DataFrame:
+def likes_vs_sentiment(scored: DataFrame, n: int = 10, hist: DataFrame | None = None,
+                       more: Sequence[B.Metric] = ()) -> DataFrame:
     """First ``n`` post ids in code-point order with median likes and the
     positive share scaled by 100000, plus Other."""
-    return B.top_terms_with_other(scored, "post_id", n, [B.MEDIAN_LIKES, B.SCALED], [F.col("post_id").asc()], hist)
+    return B.top_terms_with_other(scored, "post_id", n, [B.MEDIAN_LIKES, B.SCALED, *more], [F.col("post_id").asc()], hist)
 
 
-def top_accounts_by_sentiment(scored: DataFrame, n: int = 5) -> DataFrame:
+def top_accounts_by_sentiment(scored: DataFrame, n: int = 5, more: Sequence[B.Metric] = ()) -> DataFrame:
     """The ``n`` accounts with the highest positive share, plus Other, each with
     its share of the summed shares shown (null when that sum is 0)."""
-    panel = B.top_terms_with_other(scored, "user", n, [B.MEAN],
+    panel = B.top_terms_with_other(scored, "user", n, [B.MEAN, *more],
                                    [F.col("mean_prediction").desc(), F.col("user").asc()])
     # The panel holds at most n + 1 rows.
     total = F.sum("mean_prediction").over(Window.partitionBy())
     return panel.withColumn("share", F.when(total != 0, F.col("mean_prediction") / total))
 
 
-def top_posts_by_sentiment(scored: DataFrame, n: int = 10, hist: DataFrame | None = None) -> DataFrame:
+def top_posts_by_sentiment(scored: DataFrame, n: int = 10, hist: DataFrame | None = None,
+                           more: Sequence[B.Metric] = ()) -> DataFrame:
     """The ``n`` posts with the highest positive share, plus Other."""
-    return B.top_terms_with_other(scored, "post_id", n, [B.MEAN],
+    return B.top_terms_with_other(scored, "post_id", n, [B.MEAN, *more],
                                   [F.col("mean_prediction").desc(), F.col("post_id").asc()], hist)
 
 
-def top_posts_by_likes(scored: DataFrame, n: int = 10, hist: DataFrame | None = None) -> DataFrame:
+def top_posts_by_likes(scored: DataFrame, n: int = 10, hist: DataFrame | None = None,
+                       more: Sequence[B.Metric] = ()) -> DataFrame:
     """The ``n`` posts with the highest median likes (nulls last), plus Other."""
-    return B.top_terms_with_other(scored, "post_id", n, [B.MEDIAN_LIKES],
+    return B.top_terms_with_other(scored, "post_id", n, [B.MEDIAN_LIKES, *more],
                                   [F.col("median_likes").desc_nulls_last(), F.col("post_id").asc()], hist)
 
 

@@ -14,7 +14,7 @@ from comment_pulse.plans.crawl import latest_comments, latest_posts
 from comment_pulse.session import fresh_path
 from comment_pulse.sources import index_store
 from comment_pulse.sources.tables import read_table
-from comment_pulse.sources.training_csv import parse_training_lines
+from comment_pulse.sources.training_csv import parse_training_lines, read_training_csv
 
 # Intercept of the fixed stand-in word weights.
 STANDIN_INTERCEPT = 1.0 / 8
@@ -102,9 +102,10 @@ def run_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary(spark, data_dir)
 
 
-def run_fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fit_word_vectors(spark: SparkSession, data_dir: str, partitions: int = 1) -> DataFrame:
     """Learned 50-dimensional vectors of the vocabulary words."""
-    return M.fit_word_vectors(corpus_words(spark, data_dir).orderBy("line_no"))
+    words = corpus_words(spark, data_dir).repartition(partitions, "line_no").sortWithinPartitions("line_no")
+    return M.fit_word_vectors(words, partitions)
 
 
 def run_embed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +130,16 @@ def run_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.withColumn("prediction", X.prediction_from_margin(F.col("margin")))
 
 
-def run_train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit and save the sentiment model; one summary row of the fit."""
+def run_train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                              csv_path: str | None = None, partitions: int = 1) -> DataFrame:
+    """Fit and save the sentiment model; one summary row of the fit.
+
+    The corpus is the table of CSV lines, or the CSV file at ``csv_path``.
+    """
     path = model_path or fresh_path(spark, "model")
-    summary = train_sentiment_model(training_records(spark, data_dir), path)
-    if model_path is None:
+    records = read_training_csv(spark, csv_path) if csv_path else training_records(spark, data_dir)
+    summary = train_sentiment_model(records, path, partitions)
+    if model_path is None and csv_path is None:
         _TRAINED[(spark.sparkContext.applicationId, os.path.abspath(data_dir))] = path
     return summary
 
@@ -208,11 +214,11 @@ def run_caption_vs_comment_sentiment(spark: SparkSession, data_dir: str, model_p
     return caption_vs_comment_sentiment(model, posts, scored)
 
 
-def run_evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_evaluate_classifier(spark: SparkSession, data_dir: str, partitions: int = 1) -> DataFrame:
     """Accuracy, precision, recall and F1 of the model on a held-out corpus split."""
     used = M.usable_rows(training_records(spark, data_dir))
     train, test = M.holdout_split(used)
-    model = M.fit_sentiment_model(train)
+    model = M.fit_sentiment_model(train, partitions)
     scored = model.transform(test.select("comment", F.col("positive").cast("double").alias("positive")))
     return M.classification_metrics(scored)
 

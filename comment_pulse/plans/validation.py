@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comment_pulse.operators import feedlog
-from comment_pulse.operators.sequence import rank_all
 from comment_pulse.operators.sketches import approx_distinct, heavy_hitters
 from comment_pulse.operators.watchlist import normalize_watchlist
 from comment_pulse.plans.crawl import latest_comments, latest_posts
@@ -54,10 +53,11 @@ def comment_volume_by_post(comments: DataFrame, k: int = DEFAULT_TOP_POSTS) -> D
     counts are distinct-comment counts and aggregate with a map-side combine.
     """
     per_post = comments.groupBy("post_key").agg(F.count(F.lit(1)).alias("comments"))
-    total = comments.select(F.count(F.lit(1))).scalar()
+    total = per_post.select(F.sum("comments")).scalar()
     top = per_post.orderBy(F.col("comments").desc(), F.col("post_key").asc()).limit(k)
-    ranked = rank_all(top, [F.col("comments").desc(), F.col("post_key").asc()])
-    return ranked.select("rank", "post_key", "comments", (F.col("comments") / total).alias("share"))
+    # At most k rows, so one window ranks them.
+    rank = F.row_number().over(Window.orderBy(F.col("comments").desc(), F.col("post_key").asc()))
+    return top.select(rank.alias("rank"), "post_key", "comments", (F.col("comments") / total).alias("share"))
 
 
 def commenter_activity(comments: DataFrame, posts: DataFrame) -> DataFrame:

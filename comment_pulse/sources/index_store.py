@@ -5,22 +5,26 @@ in which every write lands in its own ``written_at`` sub-partition; reading
 resolves each key to its row from the newest batch and, within a batch, the
 newest write.  So a retried or replayed batch changes nothing, and a
 partial write never hides a complete one.  A replaceable table (report,
-full index rebuild) gets a new ``version`` folder per write, and readers
-see only the newest complete version; an earlier version stays readable
-until the owner of the folder removes it.
+full index rebuild) gets a new ``version`` folder per write.  The small table
+``finished`` beside them names each version once it is complete, and readers
+take the newest one named there; an earlier version stays readable until the
+owner of the folder removes it.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COL = "batch_id"
 WRITE_COL = "written_at"
-VERSION_COL = "version"
+VERSIONS = "version"
+FINISHED = "finished"
 
 
 def _stamp() -> int:
@@ -52,7 +56,7 @@ def latest_writes(spark: SparkSession, target: str, batch_col: str = BATCH_COL)
     superseded as a whole).  The per-batch maxima are one row per batch."""
     stored = spark.read.parquet(target)
     newest = stored.groupBy(batch_col).agg(F.max(WRITE_COL).alias("_newest"))
-    return (stored.join(F.broadcast(newest), batch_col, "inner")
+    return (stored.join(newest, batch_col, "inner")
                   .where(F.col(WRITE_COL) == F.col("_newest")).drop("_newest"))
 
 
@@ -72,16 +76,19 @@ def read_current(spark: SparkSession, target: str, key: Sequence[str] | str, col
 def replace_table(df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` as a new version of the table at ``target`` and read the
     table back as of that version."""
+    spark = df.sparkSession
     version = f"v{_stamp():020d}"
-    df.write.mode("errorifexists").parquet(f"{target}/{VERSION_COL}={version}")
-    return read_latest_version(df.sparkSession, target)
+    df.write.mode("errorifexists").parquet(f"{target}/{VERSIONS}={version}")
+    (spark.createDataFrame([(version, df.schema.json())], "version STRING, columns STRING").coalesce(1)
+          .write.mode("append").parquet(f"{target}/{FINISHED}"))
+    return read_latest_version(spark, target)
 
 
 def read_latest_version(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete version of a replaceable table."""
-    stored = spark.read.parquet(target)
-    newest = stored.agg(F.max(VERSION_COL)).first()[0]
-    return stored.where(F.col(VERSION_COL) == F.lit(newest)).drop(VERSION_COL)
+    """The newest complete version of a replaceable table, which may be empty."""
+    newest = spark.read.parquet(f"{target}/{FINISHED}").orderBy(F.desc("version")).first()
+    schema = StructType.fromJson(json.loads(newest["columns"]))
+    return spark.read.schema(schema).parquet(f"{target}/{VERSIONS}={newest['version']}")
 
 
 def overwrite_documents(df: DataFrame, target: str, id_col: str = "doc_id") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comment_pulse.functions.codec import decode_message
 from comment_pulse.operators import feedlog
-from comment_pulse.plans import crawl, index, reports
+from comment_pulse.plans import crawl, index, reports, streaming_jobs
 from comment_pulse.schemas import SCORED_COLUMNS
 from comment_pulse.sources import index_store
 from comment_pulse.sources.feed_log import read_log, read_log_stream
@@ -81,6 +81,45 @@ def test_rebuild_replaces_everything_and_rejects_missing_ids(spark, sf_mid, tmp_
     assert rows_of_spark(index_store.read_latest_version(spark, target)) == rows_of_spark(scored)
 
 
+def test_an_empty_rebuild_empties_the_index_and_unfinished_versions_are_not_read(spark, tmp_path):
+    target = str(tmp_path / "index")
+    rows = spark.createDataFrame([("a", 1)], "doc_id STRING, v INT")
+    assert index_store.overwrite_documents(rows, target).count() == 1
+    # A version that a stopped job left behind without finishing it.
+    rows.write.parquet(f"{target}/{index_store.VERSIONS}=v99999999999999999999")
+    assert index_store.overwrite_documents(rows.limit(0), target).collect() == []
+    assert index_store.read_latest_version(spark, target).columns == ["doc_id", "v"]
+
+
+def test_streaming_jobs_go_on_where_they_stopped(spark, sf_mid, tmp_path):
+    log = spark.read.parquet(os.path.join(sf_mid, "feed_records.parquet"))
+    folder, work = str(tmp_path / "tables"), str(tmp_path / "state")
+    middle = log.agg(F.median("offset_id")).first()[0]
+    # The later half comes first, as from a slow producer.
+    log.where(F.col("offset_id") > middle).coalesce(1).write.parquet(f"{folder}/feed_records.parquet")
+    first = streaming_jobs.run_stream_reject_counts(spark, folder, f"{work}/rejects").agg(F.sum("records")).first()[0]
+    assert 0 < first < log.count()
+    assert streaming_jobs.run_tail_feed(spark, folder, -1, f"{work}/tail").count() == first
+    log.where(F.col("offset_id") <= middle).coalesce(1).write.mode("append").parquet(f"{folder}/feed_records.parquet")
+    counts = streaming_jobs.run_stream_reject_counts(spark, folder, f"{work}/rejects")
+    assert rows_of_spark(counts) == rows_of_spark(streaming_jobs.run_stream_reject_counts(spark, sf_mid))
+    assert streaming_jobs.run_tail_feed(spark, folder, -1, f"{work}/tail").count() == log.count()
+
+
+def test_model_dashboard_adds_up(spark, sf_mid, tmp_path):
+    work = str(tmp_path / "work")
+    panels = streaming_jobs.run_model_dashboard(spark, sf_mid, state_dir=work).toPandas()
+    stored = index_store.read_current(spark, f"{work}/scores/index", "doc_id")
+    for panel, rows in panels.groupby("panel"):
+        key = "user" if panel == "top_accounts_by_sentiment" else "post_id"
+        assert rows["comments"].sum() == stored.where(F.col(key).isNotNull()).count()
+    accounts = panels[panels["panel"] == "top_accounts_by_sentiment"]
+    assert abs(accounts["share"].sum() - 1) < 1e-9
+    kept = [r for r in accounts.loc[~accounts["is_other"], "bucket"]]
+    other = stored.where(F.col("user").isNotNull() & ~F.col("user").isin(kept)).agg(F.avg("prediction")).first()[0]
+    assert abs(accounts.loc[accounts["is_other"], "mean_prediction"].iloc[0] - other) < 1e-9
+
+
 def test_dashboard_replaces_its_table(spark, sf_mid, tmp_path):
     target = str(tmp_path / "dash")
     scored = reports.run_standin_scored(spark, sf_mid)
