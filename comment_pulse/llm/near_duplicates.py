@@ -4,12 +4,14 @@ Texts with equal sets form one class and are compared once.  Classes are then
 split recursively on sampled tokens: a run samples about one n-gram of each set
 with a hash function that all sets share, so similar sets tend to sample the same
 ones, and classes that sampled the same n-gram meet in a bucket.  Small buckets
-are compared pair by pair and larger ones split again on the next sample.  What is
-large after the last split shares most of its n-grams; its members are compared with
-a random one of them, another in every run, so a group of thousands of near copies
-costs a multiple of its size, not its square.  Runs are
+are compared pair by pair and larger ones split again on the next sample.  Runs are
 repeated until a pair at the threshold is found with the target recall.
 
+Buckets that are large after the last split are joined to groups where they share
+classes.  All pairs of a group that could be similar by their sizes are compared
+exactly, block by block.  That takes time with the square of a group's size, but a
+block returns only the number of links of each class and one link that connects it.
+
 A sketch of the smallest hashes decides clear cases; the others are settled by
 the exact similarity.
 """
@@ -38,6 +40,8 @@ DEPTH = 3            # samples on which a bucket may be split
 SMALL_BUCKET = 16    # classes in a bucket that are compared pair by pair
 SKETCH = 128         # smallest hashes kept for the first comparison
 MARGIN = 0.1         # distance from the threshold at which the sketch decides
+BLOCK_CLASSES = 512  # classes of a large group that are compared at once with as many others
+BLOCK_BYTES = 1 << 23
 
 _HASH_BITS = np.uint64(40)
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -97,16 +101,16 @@ def shingle_sets(docs: DataFrame, similarity: float = SIMILARITY, recall: float
             .mapInArrow(sets, _SET_SCHEMA))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs a < b of classes (doc_id, samples) that met in a bucket."""
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs a < b of classes (doc_id, samples) that met in a small bucket, and the
+    groups (doc_id, component) of classes that met in large ones.  No pair lies within a group."""
     slot = lambda sample: F.pmod(sample.bitwiseAND(255), F.lit(DEPTH))
     nodes = classes.select("doc_id", F.explode(F.filter("samples", lambda s: slot(s) == 0)).alias("sample"))
     nodes = nodes.withColumn("bucket", F.col("sample"))
     pairs = None
     for level in range(DEPTH):
         nodes = stored(nodes, "bucket-members")
-        buckets = nodes.groupBy("bucket").agg(
-            F.count("*").alias("members"), F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("pivot")).where("members > 1")
+        buckets = nodes.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("first_id")).where("members > 1")
         full = nodes.join(buckets, "bucket")
         small, large = full.where(F.col("members") <= SMALL_BUCKET), full.where(F.col("members") > SMALL_BUCKET)
         found = (small.select("bucket", F.col("doc_id").alias("a"))
@@ -117,8 +121,78 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
             nodes = (large.select("doc_id", "bucket", "sample").join(classes, "doc_id")
                      .select("doc_id", "bucket", F.explode(following).alias("sample"))
                      .withColumn("bucket", F.xxhash64("bucket", "sample")))
-    with_pivot = large.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-    return pairs.union(with_pivot.where("a < b")).distinct()
+    groups = component_of(large.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))).withColumnRenamed("node", "doc_id")
+    group_of = lambda side: groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"group_{side}"))
+    apart = (pairs.distinct().join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+             .where(F.coalesce(F.col("group_a") != F.col("group_b"), F.lit(True))))
+    return apart.select("a", "b"), groups
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The number of common n-grams of each set on the left with each on the right."""
+    sets = left + right
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, token = np.unique(np.concatenate(sets), return_inverse=True)
+    on_left = row < len(left)
+    common = (np.bincount(token[on_left], minlength=token.max() + 1) > 0) & (np.bincount(token[~on_left], minlength=token.max() + 1) > 0)
+    row, token = row[common[token]], (np.cumsum(common) - 1)[token[common[token]]]
+    order = np.argsort(token, kind="stable")
+    row, token = row[order], token[order]
+    counts, width = np.zeros((len(left), len(right)), np.float32), 2048
+    for first in range(0, int(common.sum()), width):
+        some = slice(*np.searchsorted(token, [first, first + width]))
+        held = np.zeros((len(sets), width), np.float32)
+        held[row[some], token[some] - first] = 1
+        counts += held[: len(left)] @ held[len(left):].T
+    return counts
+
+
+def connected(adjacent: np.ndarray) -> np.ndarray:
+    """The first node that each node of an adjacency matrix is connected to."""
+    root = np.full(len(adjacent), -1)
+    for node in range(len(adjacent)):
+        reached = np.array([node]) if root[node] < 0 else np.zeros(0, int)
+        while len(reached):
+            root[reached] = node
+            reached = np.flatnonzero(adjacent[reached].any(axis=0) & (root < 0))
+    return root
+
+
+def group_links(groups: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Links in large groups (doc_id, component): class a is connected to b, and
+    similar to n_links classes of the two blocks that were compared."""
+    # Sets whose sizes lie more than one band apart can't be similar enough.
+    band = F.floor(F.log(F.octet_length("shingles") / 4) / (1e-6 - math.log(similarity)))
+    members = stored(classes.select("doc_id", "shingles", band.alias("band")).join(groups, "doc_id"), "group-members")
+    parts = members.groupBy("component", "band").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_CLASSES, F.sum(F.octet_length("shingles")) / BLOCK_BYTES)).alias("parts"))
+    number = lambda part: F.shiftleft(F.col("band"), 32) + part
+    blocks = parts.select("component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "band")
+    blocks = blocks.select("component", number(F.col("part")).alias("block"))
+    both = (blocks.join(blocks.withColumnRenamed("block", "other"), "component")
+            .where((F.col("block") <= F.col("other")) & (F.shiftright("other", 32) - F.shiftright("block", 32) <= 1)))
+    placed = (members.join(parts, ["component", "band"])
+              .select("component", "doc_id", "shingles", number(F.pmod(F.xxhash64("doc_id"), "parts")).alias("own")))
+
+    def compare(key: tuple[int, int, int], rows: pd.DataFrame) -> pd.DataFrame:
+        _, block, other = key
+        sides = [rows[rows["own"] == b] for b in (block, other)]
+        left, right = ([np.frombuffer(x, "<u4") for x in side["shingles"]] for side in sides)
+        if not left or not right:
+            return pd.DataFrame({"a": [], "b": [], "n_links": []}, dtype="int64")
+        shared = shared_counts(left, right).astype(float)
+        similar = shared / (np.array([[len(x)] for x in left]) + np.array([len(x) for x in right]) - shared) >= similarity
+        if block == other:
+            ids, adjacent = sides[0]["doc_id"].to_numpy(), similar & ~np.eye(len(left), dtype=bool)
+        else:
+            ids = np.concatenate([side["doc_id"] for side in sides])
+            adjacent = np.zeros((len(ids), len(ids)), bool)
+            adjacent[: len(left), len(left):], adjacent[len(left):, : len(left)] = similar, similar.T
+        links = pd.DataFrame({"a": ids, "b": ids[connected(adjacent)], "n_links": adjacent.sum(axis=1)})
+        return links[links["n_links"] > 0]
+
+    return (both.withColumn("own", F.explode(F.array_distinct(F.array("block", "other")))).join(placed, ["component", "own"])
+            .groupBy("component", "block", "other").applyInPandas(compare, "a long, b long, n_links long"))
 
 
 @F.pandas_udf(DoubleType())
@@ -149,13 +223,18 @@ def _with_both(pairs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
 
 
 def similar_classes(classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs a < b of classes (doc_id, samples, shingles) that are at least this similar."""
-    compared = stored(_with_both(candidate_pairs(classes.select("doc_id", "samples")), classes, 4 * SKETCH)
+    """Links between classes (doc_id, samples, shingles) that are at least this similar:
+    a is connected to b, and the sum of n_links over its rows counts the classes similar to a."""
+    pairs, groups = candidate_pairs(classes.select("doc_id", "samples"))
+    compared = stored(_with_both(pairs, classes, 4 * SKETCH)
                       .select("a", "b", sketch_similarity("left", "right").alias("estimate"))
                       .where(F.col("estimate") >= similarity - MARGIN), "near-pairs")
     clear = compared.where(F.col("estimate") >= similarity + MARGIN).select("a", "b")
     close = _with_both(compared.where(F.col("estimate") < similarity + MARGIN).select("a", "b"), classes, 2 ** 31 - 1)
-    return clear.union(close.where(set_similarity("left", "right") >= similarity).select("a", "b")).distinct()
+    similar = clear.union(close.where(set_similarity("left", "right") >= similarity).select("a", "b"))
+    one = F.lit(1).cast("long").alias("n_links")
+    ends = F.explode(F.array(F.struct("a", "b", one), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), one)))
+    return similar.select(ends.alias("link")).select("link.*").union(group_links(groups, classes, similarity))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
@@ -171,8 +250,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     # The first document of each class stands for all of them.
     classes = sets.join(groups.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     links = stored(similar_classes(classes, similarity), "similar-classes")
-    degree = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n_links"))
-    known = (groups.join(component_of(links).withColumnRenamed("node", "first_id"), "first_id", "left")
+    degree = links.groupBy(F.col("a").alias("first_id")).agg(F.sum("n_links").alias("n_links"))
+    known = (groups.join(component_of(links.select("a", "b")).withColumnRenamed("node", "first_id"), "first_id", "left")
              .join(degree, "first_id", "left")
              .select("content", F.coalesce("component", "first_id").alias("class_id"), "n_links", "n"))
     found = sets.select("doc_id", "content").join(known, "content")
