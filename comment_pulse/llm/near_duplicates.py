@@ -12,8 +12,8 @@ classes.  All pairs of a group that could be similar by their sizes are compared
 exactly, block by block.  That takes time with the square of a group's size, but a
 block returns only the number of links of each class and one link that connects it.
 
-A sketch of the smallest hashes decides clear cases; the others are settled by
-the exact similarity.
+A sketch of the smallest hashes rejects pairs that are clearly different; all others
+are settled by the exact similarity.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ TARGET_RECALL = 0.99
 DEPTH = 3            # samples on which a bucket may be split
 SMALL_BUCKET = 16    # classes in a bucket that are compared pair by pair
 SKETCH = 128         # smallest hashes kept for the first comparison
-MARGIN = 0.1         # distance from the threshold at which the sketch decides
+MARGIN = 0.2         # distance below the threshold at which the sketch rejects, over five standard errors
 BLOCK_CLASSES = 512  # classes of a large group that are compared at once with as many others
 BLOCK_BYTES = 1 << 23
 
@@ -229,9 +229,8 @@ def similar_classes(classes: DataFrame, similarity: float = SIMILARITY) -> DataF
     compared = stored(_with_both(pairs, classes, 4 * SKETCH)
                       .select("a", "b", sketch_similarity("left", "right").alias("estimate"))
                       .where(F.col("estimate") >= similarity - MARGIN), "near-pairs")
-    clear = compared.where(F.col("estimate") >= similarity + MARGIN).select("a", "b")
-    close = _with_both(compared.where(F.col("estimate") < similarity + MARGIN).select("a", "b"), classes, 2 ** 31 - 1)
-    similar = clear.union(close.where(set_similarity("left", "right") >= similarity).select("a", "b"))
+    similar = (_with_both(compared.select("a", "b"), classes, 2 ** 31 - 1)
+               .where(set_similarity("left", "right") >= similarity).select("a", "b"))
     one = F.lit(1).cast("long").alias("n_links")
     ends = F.explode(F.array(F.struct("a", "b", one), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), one)))
     return similar.select(ends.alias("link")).select("link.*").union(group_links(groups, classes, similarity))
