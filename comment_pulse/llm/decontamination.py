@@ -2,9 +2,8 @@
 
 Word 4-grams of the benchmark items are seeds.  One pass over the documents cuts
 out the passages around possible seeds, with a filter of fixed size.  Passages
-are joined to the items on the seeds that are rare for their item, so that common
-phrases bring no candidates, and each candidate is scored by a Smith-Waterman
-alignment of its words with the item's.
+are joined to the items on their seeds, and each pair that shares one, however
+common, is scored by a Smith-Waterman alignment of its words with the item's.
 
 Words are compared in lower case without punctuation.  Items of fewer than four
 words have no seed and are never found; null texts match nothing.
@@ -28,7 +27,6 @@ from comment_pulse.sources.tables import read_table
 SEED_WORDS = 4
 MIN_SHARE = 0.5       # alignment score, as a share of the item's words
 MIN_MATCH = 8         # and in words, or the whole item where it is shorter
-COMMON_FACTOR = 10    # seeds this much more frequent than an item's rarer ones are no seeds of it
 GAP = MISMATCH = 0.5  # costs against 1 for each equal word
 
 _FILTER_BITS = 24
@@ -150,10 +148,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     passages = stored(_passages(docs, seeds, int(longest)), "benchmark-passages")
     hits = passages.select("doc_id", "start", F.explode("hits").alias("hit")).select("doc_id", "start", "hit.*")
 
-    counted = seeds.join(hits.groupBy("seed").count(), "seed")
-    usual = counted.groupBy("item").agg(F.percentile_approx("count", 0.25).alias("usual"))
-    rare = counted.join(usual, "item").where(F.col("count") <= COMMON_FACTOR * F.col("usual")).select("item", "seed")
-    near = (hits.join(rare, "seed").groupBy("doc_id", "start", "item")
+    near = (hits.join(seeds, "seed").groupBy("doc_id", "start", "item")
             .agg(F.min("at").alias("first"), F.max("at").alias("last")))
     size = (F.octet_length("item_words") / 4).cast("int")
     pairs = (near.join(items.select("item", "item_id", "item_words"), "item")
