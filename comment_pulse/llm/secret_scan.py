@@ -3,8 +3,9 @@
 Patterns find assigned passwords and keys, access keys and long hexadecimal
 strings.  Further candidates are long strings of letters and digits close to a
 word such as "secret" or "key".  Each is compressed together with the text around
-it, with zstandard primed by the corpus's most frequent words and identifiers: what
-it adds in bytes is its novelty.  Random strings add most of their length, names and
+it, with zstandard primed by the corpus's most frequent words: what it adds in bytes is
+its novelty.  Long strings of letters and digits, and a candidate's own copies nearby,
+are left out of this, so that a secret is as novel when it is repeated.  Random strings add most of their length, names and
 words little, so incompressible candidates are reported.
 
 Positions are code points, ends exclusive.  Null texts count as empty.
@@ -35,6 +36,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _SENSITIVE = re.compile(r"(?i:passw|passphrase|secret|token|credential|private|bearer|auth|key)", re.ASCII)
 _CANDIDATE = re.compile(r"(?=[+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+# Long strings with a letter and a digit, for Spark's regular expressions.
+_MIXED_STRING = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
+_NAME_PART = r"(?<![A-Za-z0-9+/=])[A-Za-z]++(?![0-9+/=])"  # the words of an identifier
 
 Span = tuple[str, int, int]
 
@@ -59,7 +63,9 @@ class NoveltyMeter:
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """Added bytes for each character of text[start:end]."""
-        before, after = text[max(0, start - SURROUNDINGS): start], text[end: end + SURROUNDINGS]
+        before, after = (part.replace(text[start:end], "") for part in (
+            text[max(0, start - SURROUNDINGS - end + start): start], text[end: 2 * end - start + SURROUNDINGS]))
+        before, after = before[-SURROUNDINGS:], after[:SURROUNDINGS]
         size = lambda s: len(self._compressor.compress(s.encode()))
         return (size(before + text[start:end] + after) - size(before + after)) / (end - start)
 
@@ -79,8 +85,12 @@ class NoveltyMeter:
 
 
 def frequent_words(docs: DataFrame) -> bytes:
-    """A compression dictionary of the most frequent words, the commonest last."""
-    counts = stored(count_words(docs, F.lit(True)), "dictionary-words").where("length(word) between 3 and 60")
+    """A compression dictionary of the most frequent words, the commonest last,
+    without strings that could be secrets."""
+    mixed = F.array_join(F.regexp_extract_all("text", F.lit(_MIXED_STRING), F.lit(0)), " ")
+    names = F.array_join(F.regexp_extract_all(mixed, F.lit(_NAME_PART), F.lit(0)), " ")
+    plain = docs.select(F.concat_ws(" ", F.regexp_replace("text", _MIXED_STRING, " "), names).alias("text"))
+    counts = stored(count_words(plain, F.lit(True), F.lit(0), 1), "dictionary-words").where("length(word) between 3 and 60")
     top = counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
     return b" ".join(bytes(r["word"]) for r in reversed(top))[-DICTIONARY_BYTES:] or b"password = "
 
