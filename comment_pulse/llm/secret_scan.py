@@ -1,8 +1,8 @@
 """Find secrets in texts by patterns and by how badly they compress.
 
 Patterns find assigned passwords and keys, access keys and long hexadecimal
-strings.  Further candidates are long strings of letters and digits close to a
-word such as "secret" or "key".  Each is compressed together with the text around
+strings.  Further candidates are long strings of letters and digits, also over several
+lines, with a word such as "secret" or "key" close to them on either side.  Each is compressed together with the text around
 it, with zstandard primed by the corpus's most frequent words: what it adds in bytes is
 its novelty.  Long strings of letters and digits, and a candidate's own copies nearby,
 are left out of this, so that a secret is as novel when it is repeated.  Random strings add most of their length, names and
@@ -35,7 +35,11 @@ _ASSIGNED = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _SENSITIVE = re.compile(r"(?i:passw|passphrase|secret|token|credential|private|bearer|auth|key)", re.ASCII)
-_CANDIDATE = re.compile(r"(?=[+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+_WORD_LENGTH = 10  # of the longest of these
+# A long string, with the lines that follow if it is a line of a key.
+_LONG = r"[A-Za-z0-9+/_=-]{16,}+"
+_CANDIDATE = re.compile(_LONG + r"(?:(?<=[A-Za-z0-9+/_=-]{40})(?:[ \t\r]*\n[ \t]*|(?:\\r)?\\n)"
+                        rf"(?:{_LONG}|[A-Za-z0-9+/]++={{1,2}}|[A-Za-z0-9+/]++(?=(?:\s|\\r|\\n)*-----END)))*+")
 # Long strings with a letter and a digit, for Spark's regular expressions.
 _MIXED_STRING = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
 _NAME_PART = r"(?<![A-Za-z0-9+/=])[A-Za-z]++(?![0-9+/=])"  # the words of an identifier
@@ -72,15 +76,17 @@ class NoveltyMeter:
     def spans(self, text: str, taken: list[Span]) -> list[Span]:
         """Incompressible candidates near a sensitive word, outside the spans taken."""
         found: list[Span] = []
-        reached = 0
-        for word in _SENSITIVE.finditer(text):
-            for m in _CANDIDATE.finditer(text, max(reached, word.end()), word.end() + NEARNESS + 256):
-                if m.start() > word.end() + NEARNESS:
-                    break
-                reached = m.end()
-                if (not any(a < m.end() and m.start() < b for _, a, b in taken)
+        begin, free = 0, 0  # of the last span taken, and after it
+        for _, start, end in [*sorted(taken, key=lambda span: span[1]), ("", len(text), len(text))]:
+            for m in _CANDIDATE.finditer(text, free, max(free, start)):
+                # What follows a span directly is as close to a sensitive word as the span.
+                low = min(begin, m.start()) if free and m.start() - free <= 2 else m.start()
+                if (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+                        and _SENSITIVE.search(text, max(0, low - NEARNESS - _WORD_LENGTH), m.end() + NEARNESS + _WORD_LENGTH)
                         and self.novelty(text, *m.span()) >= MIN_NOVELTY):
                     found.append(("novel", *m.span()))
+            if end > free:
+                begin, free = start, end
         return found
 
 
