@@ -5,9 +5,10 @@ always reported.  Looser patterns cut out further candidates: written-out mail
 addresses, numbers grouped like phone or social security numbers, and titled names.
 Three labelers vote on every span: its format, lists of known words, and the words
 before it.  Expectation-maximisation over the counts of all vote combinations
-estimates how reliable each labeler is.  The resulting probabilities train the final
-classifier, a naive Bayes model over the votes, kind and shape of a span, which
-decides on the candidates.
+estimates how reliable each labeler is, with the spans of the first patterns as known
+examples.  The resulting probabilities of the candidates train the final classifier, a
+naive Bayes model over a candidate's votes, in which no opinion has no weight.  All
+smoothing is in proportion to the candidates, so decisions don't depend on the corpus size.
 
 Positions are code points, ends exclusive.  Null texts count as empty.
 """
@@ -115,7 +116,8 @@ def _votes(span: Column) -> list[Column]:
     return [by_format.alias("format"), by_list.alias("list"), by_context.alias("context")]
 
 
-_FEATURES = ("format", "list", "context", "kind", "shape")
+_LABELERS = ("format", "list", "context")
+_RELIABILITY = 0.9  # share of right votes that is assumed at first
 
 
 class SpanModel(NamedTuple):
@@ -124,40 +126,47 @@ class SpanModel(NamedTuple):
 
 
 def label_probabilities(rows: list[Row], rounds: int = 50) -> list[float]:
-    """Probability that the spans of each vote combination are personal.
+    """Probability that the spans of each combination of kind and votes are personal.
 
-    `rows` hold the votes and a count.  Labelers are taken as independent given the
-    truth; their reliabilities start above chance and are fitted with the labels.
+    `rows` hold the kind, the votes and a count.  Labelers are taken as independent
+    given the truth, and no opinion tells nothing.  Spans of the base patterns are
+    personal; together they weigh no more than all candidates.
     """
-    names = _FEATURES[:3]
+    known = [row["kind"] in BASE_PATTERNS for row in rows]
+    total = sum(r["count"] for r, base in zip(rows, known) if not base) or 1
+    scale = min(1.0, total / max(1, sum(r["count"] for r, base in zip(rows, known) if base)))
+    weights = [r["count"] / total * (scale if base else 1) for r, base in zip(rows, known)]
     share = 0.5
-    table = {(name, truth): {1: 0.6 if truth else 0.2, 0: 0.2, -1: 0.2 if truth else 0.6} for name in names for truth in (0, 1)}
-    chances = [0.5] * len(rows)
+    positive = {(name, truth): _RELIABILITY if truth else 1 - _RELIABILITY for name in _LABELERS for truth in (0, 1)}
+    chances = [1.0] * len(rows)
     for _ in range(rounds):
         for k, row in enumerate(rows):
-            yes, no = (p * math.prod(table[name, truth][row[name]] for name in names) for truth, p in ((1, share), (0, 1 - share)))
-            chances[k] = yes / (yes + no)
-        total = sum(r["count"] for r in rows)
-        share = (sum(c * r["count"] for c, r in zip(chances, rows)) + 1) / (total + 2)
-        for (name, truth), votes in table.items():
-            weights = [(c if truth else 1 - c) * r["count"] for c, r in zip(chances, rows)]
-            start = {1: 6, 0: 2, -1: 2} if truth else {1: 2, 0: 2, -1: 6}  # keeps the labels from trading places
-            for vote in votes:
-                votes[vote] = ((start[vote] + sum(w for w, r in zip(weights, rows) if r[name] == vote)) / (10 + sum(weights)))
+            if not known[k]:
+                yes, no = (p * math.prod(positive[name, truth] if row[name] > 0 else 1 - positive[name, truth]
+                                         for name in _LABELERS if row[name]) for truth, p in ((1, share), (0, 1 - share)))
+                chances[k] = yes / (yes + no)
+        share = (0.5 + sum(c * w for c, w, base in zip(chances, weights, known) if not base)) / 2
+        for name, truth in positive:
+            votes = [(row[name], w * (c if truth else 1 - c)) for row, w, c in zip(rows, weights, chances) if row[name]]
+            start = _RELIABILITY if truth else 1 - _RELIABILITY  # keeps the labels from trading places
+            positive[name, truth] = (start + sum(w for vote, w in votes if vote > 0)) / (1 + sum(w for _, w in votes))
     return chances
 
 
 def train_span_model(spans: DataFrame) -> SpanModel:
-    """Fit the labelers and the classifier on all spans, through counts of the few
-    combinations of votes, kinds and shapes."""
-    rows = spans.groupBy(*_FEATURES).count().orderBy(*_FEATURES).collect()
-    sums: dict[tuple[str, str], list[float]] = defaultdict(lambda: [0.5, 0.5])
-    totals = [1.0, 1.0]
-    for row, chance in zip(rows, label_probabilities(rows)):
+    """Fit the labelers on all spans and the classifier on the candidates, through
+    counts of the few combinations of kinds and votes."""
+    rows = spans.groupBy("kind", *_LABELERS).count().orderBy("kind", *_LABELERS).collect()
+    candidates = [(row, chance) for row, chance in zip(rows, label_probabilities(rows)) if row["kind"] not in BASE_PATTERNS]
+    least = 0.001 * sum(row["count"] for row, _ in candidates) or 1.0
+    sums: dict[tuple[str, str], list[float]] = defaultdict(lambda: [least, least])
+    totals = [least, least]
+    for row, chance in candidates:
         for truth, weight in enumerate(((1 - chance) * row["count"], chance * row["count"])):
             totals[truth] += weight
-            for feature in _FEATURES:
-                sums[feature, str(row[feature])][truth] += weight
+            for feature in _LABELERS:
+                if row[feature]:
+                    sums[feature, str(row[feature])][truth] += weight
     weights: dict[str, dict[str, float]] = defaultdict(dict)
     for (feature, value), (no, yes) in sums.items():
         weights[feature][value] = math.log(yes / totals[1]) - math.log(no / totals[0])
@@ -168,9 +177,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row for each row of `docs` (doc_id, text) with its spans, an array of kind,
     start_at and end_at, in the order of their kinds."""
     found = stored(pattern_spans(docs), "personal-spans")
-    shape = lambda s: F.concat_ws("/", F.least(F.length(_digits(s["value"])), F.lit(20)), s["value"].rlike("[ ()-]").cast("string"))
     rated = found.select("doc_id", F.transform("spans", lambda s: F.struct(
-        s["kind"].alias("kind"), s["start_at"].alias("start_at"), s["end_at"].alias("end_at"), *_votes(s), shape(s).alias("shape"))).alias("spans"))
+        s["kind"].alias("kind"), s["start_at"].alias("start_at"), s["end_at"].alias("end_at"), *_votes(s))).alias("spans"))
     model = train_span_model(rated.select(F.explode("spans").alias("s")).select("s.*"))
 
     def log_odds(span: Column) -> Column:
