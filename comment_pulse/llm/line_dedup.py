@@ -2,11 +2,9 @@
 document, already holds.
 
 The unit of comparison is a window: consecutive lines that together reach
-`min_words` words.  Each window is represented by its smallest line hash, so
-two documents sharing a run of at least `min_words` words are guaranteed to
-share a fingerprint.  Positions with equal fingerprints are joined, matches
-grow over the neighbouring lines of every window around the fingerprint, and
-all but the first occurrence are deleted as maximal runs.
+`min_words` words.  Every window is kept and compared by its whole content, so a
+shared run of at least `min_words` words is always found.  All but the first
+occurrence of a window are deleted; overlapping and adjoining ones form maximal runs.
 
 Lines are compared by their words in lower case; lines without words neither
 match nor break a run.  "Earlier" means a smaller document id, then a smaller
