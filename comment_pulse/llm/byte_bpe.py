@@ -204,9 +204,10 @@ class EncodedText:
 _ENCODERS: dict[str, PrefixEncoder] = {}  # kept by each Python worker, with its caches
 
 
-def with_tokens(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def with_tokens(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = True) -> DataFrame:
     """`docs` with token_ids (the ids packed as little-endian unsigned 32-bit
-    integers) and decoded (the bytes those ids stand for).  A null text is empty.
+    integers) and, unless `decode` is off, decoded (the bytes those ids stand for).
+    They replace columns of the same names.  A null text is empty.
 
     The rank file is read once here and broadcast; its size is that of the vocabulary.
     """
@@ -214,20 +215,19 @@ def with_tokens(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     key = sha256(repr((pattern, sorted(ranks.items()))).encode()).hexdigest()
 
-    def encoder() -> PrefixEncoder:
+    # One function gives both columns: a second one over the first would encode again.
+    @F.pandas_udf("token_ids binary, decoded binary" if decode else "token_ids binary")
+    def encode(texts: pd.Series) -> pd.DataFrame:
         if key not in _ENCODERS:
             _ENCODERS[key] = PrefixEncoder(shared.value, pattern)
-        return _ENCODERS[key]
-
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(encoder().encode)
-
-    @F.pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(encoder().decode)
-
-    return pass_few_texts(docs).withColumn("token_ids", encode("text")).withColumn("decoded", decode("token_ids"))
+        encoder = _ENCODERS[key]
+        columns = {"token_ids": texts.map(encoder.encode)}
+        if decode:
+            columns["decoded"] = columns["token_ids"].map(encoder.decode)
+        return pd.DataFrame(columns)
+
+    made, names = encode("text"), ["token_ids", "decoded"][:1 + decode]
+    return pass_few_texts(docs).withColumns({name: made[name] for name in names})
 
 
 def run_byte_bpe(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
