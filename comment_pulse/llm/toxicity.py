@@ -89,7 +89,9 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
             counts[toxic].update(set(_WORD.findall(fold(text))))
     words = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"word": words, "toxic": [counts[1][w] for w in words], "clean": [counts[0][w] for w in words]})
+    if words:  # without rows, the columns would have no usable type
+        yield pd.DataFrame({"word": words, "toxic": [counts[1][w] for w in words],
+                            "clean": [counts[0][w] for w in words]})
 
 
 def learn_lexicon(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_odds: float = MIN_ODDS) -> dict[str, float]:
@@ -145,15 +147,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
                 .dropDuplicates(["key"])).persist()
     lexicon = learn_lexicon(labelled.where("pmod(key, 2) = 0"))
     model = ToxicityModel(lexicon, tuple(fold(e) for e in exceptions), 0.0, 1.0)
-    groups = (with_lexicon_weight(labelled.where("pmod(key, 2) = 1"), model)
-              .groupBy(F.round("lexicon_weight", 1).alias("weight"), "toxic").count().collect())
+    groups = (labelled.where("pmod(key, 2) = 1").select(F.round(weight_column(model), 1).alias("weight"), "toxic")
+              .groupBy("weight", "toxic").count().collect())
     labelled.unpersist()
     intercept, slope = _fit_curve([tuple(g) for g in groups]) if groups else (-2.0, 1.0)
     return model._replace(intercept=intercept, slope=slope)
 
 
-def with_lexicon_weight(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`docs` with the column lexicon_weight."""
+def weight_column(model: ToxicityModel, text: str = "text") -> Column:
+    """The length-normalised lexicon weight of the text in a column."""
     matchers: list[ahocorasick.Automaton] = []
 
     @F.pandas_udf("double")
@@ -162,18 +164,22 @@ def with_lexicon_weight(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             matchers.append(automaton(model))
         return texts.map(lambda t: lexicon_weight(matchers[0], t)).astype(float)
 
-    return pass_few_texts(docs).withColumn("lexicon_weight", weight("text"))
+    return weight(text)
+
+
+def toxicity_column(model: ToxicityModel, text: str = "text") -> Column:
+    """The probability that the text in a column is toxic."""
+    return 1 / (1 + F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * weight_column(model, text))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`docs` with the column score: the probability that the text is toxic."""
-    curve = 1 / (1 + F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * F.col("lexicon_weight"))))
-    return with_lexicon_weight(docs, model).withColumn("score", curve)
+    """`docs` with the column score, which replaces one of that name."""
+    return pass_few_texts(docs).withColumn("score", toxicity_column(model))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs` whose text scores below `threshold`, with all their columns."""
-    return score_toxicity(docs, train_toxicity(docs, labels)).where(F.col("score") < threshold).select(*docs.columns)
+    return pass_few_texts(docs).where(toxicity_column(train_toxicity(docs, labels)) < threshold)
 
 
 def held_out(column: str, folds: int) -> Column:
