@@ -39,8 +39,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids in place of the text; the vocabulary lies
     in the folder that TOKENIZER_DIR names."""
-    tokens = with_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return tokens.drop("text", "decoded")
+    return with_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), decode=False).drop("text")
 
 
 STAGES = [
