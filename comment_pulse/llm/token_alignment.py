@@ -40,6 +40,7 @@ from comment_pulse.sources.tables import read_table
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
+BLOCK_BYTES = 4 << 20
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 PER_DOCUMENT = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -205,7 +206,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = None
-        for number, block in enumerate(text_blocks(batches)):
+        for number, block in enumerate(text_blocks(batches, BLOCK_BYTES)):
             pair = pair or TokenizerPair(*shared.value)
             ids = block["doc_id"].combine_chunks()
             yield align_block(pair, ids, block["text"].to_pylist(), TaskContext.get().partitionId() << 32 | number)
