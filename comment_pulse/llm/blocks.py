@@ -12,10 +12,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-BLOCK_BYTES = 16 << 20
 
-
-def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
     """Join Arrow batches until their column `text` reaches `limit` bytes; a longer text
     makes a block of its own size."""
     waiting, size = [], 0

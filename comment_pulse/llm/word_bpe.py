@@ -13,7 +13,7 @@ give one row each; other columns are neither read nor returned.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,44 +24,62 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from comment_pulse.llm.blocks import bounds, pack, runs, text_blocks, unpack
+from comment_pulse.llm.blocks import bounds, pack, runs, unpack
 from comment_pulse.llm.storage import pass_few_texts
 from comment_pulse.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BLOCK_BYTES = 32 << 20          # larger blocks mention a word less often, so less is shuffled
 MENTIONS_AT_ONCE = 200_000
+TEXTS_AT_ONCE = 500
 CHANGED = "the documents changed between two passes over them; store them first"
 
 
-def word_numbers(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+def word_numbers(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Words per text, and the words of all texts as numbers into their distinct words.
 
     Only a few kinds of white space separate words here; others stay inside a word, where
     the tokenizer splits at them.
     """
-    plain = pc.fill_null(texts, "").combine_chunks()
+    plain = pc.fill_null(texts, "")
     for space in "\n\r\t":
         plain = pc.replace_substring(plain, space, " ")
     words = pc.split_pattern(plain, " ")
     return np.asarray(pc.list_value_length(words), np.int64), words.flatten().dictionary_encode()
 
 
+def word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]]:
+    """For about every BLOCK_BYTES of text: ids, words per text, words as numbers, and the
+    distinct words that the numbers stand for."""
+    def joined() -> tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]:
+        ids, sizes, words = zip(*waiting, strict=True)
+        words = pa.chunked_array(words).unify_dictionaries()
+        return (pa.concat_arrays(ids), np.concatenate(sizes),
+                np.concatenate([np.asarray(w.indices, np.uint32) for w in words.chunks]), words.chunk(0).dictionary)
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append((batch["doc_id"], *word_numbers(batch["text"])))
+        size += batch["text"].nbytes
+        if size >= BLOCK_BYTES:
+            yield joined()
+            waiting, size = [], 0
+    if sum(len(w[0]) for w in waiting):
+        yield joined()
+
+
 def _split(batches: Iterator[pa.RecordBatch], distinct: bool) -> Iterator[pa.RecordBatch]:
     """Per block, its distinct words or its texts as word numbers.
 
     Both kinds come from separate passes over the texts; the hash of a block's numbers
     tells which belong together.
     """
-    for block in text_blocks(batches):
-        sizes, words = word_numbers(block["text"])
-        numbers = np.asarray(words.indices, np.uint32)
+    for ids, sizes, numbers, words in word_blocks(batches):
         key = xxh3_64_intdigest(numbers.tobytes() + sizes.tobytes()) - (1 << 63)
         if distinct:
-            found = words.dictionary
-            yield pa.record_batch({"block": pa.array(np.full(len(found), key)),
-                                   "number": pa.array(np.arange(len(found), dtype=np.int32)), "word": found})
+            yield pa.record_batch({"block": pa.array(np.full(len(words), key)),
+                                   "number": pa.array(np.arange(len(words), dtype=np.int32)), "word": words})
         else:
-            ids = block["doc_id"].combine_chunks()
             yield pa.record_batch({"block": pa.array([key]), "docs": pa.ListArray.from_arrays([0, len(ids)], ids),
                                    "sizes": pa.array([pack(sizes)]), "numbers": pa.array([pack(numbers)])})
 
@@ -127,20 +145,21 @@ def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         starts[numbers], counts[numbers] = bounds(sizes)[:-1], sizes
         encoder = tokenizer()
         pieces = pa.array([(encoder.id_to_token(k) or "") + " " for k in range(encoder.get_vocab_size())], pa.large_string())
-        tables = []
-        for row in range(len(blocks)):
-            mentioned = unpack(blocks["numbers"][row].as_py())
-            tokens = ids[runs(starts[mentioned], counts[mentioned])]
-            at = bounds(counts[mentioned])[bounds(unpack(blocks["sizes"][row].as_py()))]
-            text = pieces.take(pa.array(tokens))
-            ends = np.frombuffer(text.buffers()[1], np.int64)[at] if len(tokens) else at
-            packed, joined = tokens.astype("<u4").tobytes(), text.buffers()[2].to_pybytes() if len(tokens) else b""
-            spans = list(zip(at, at[1:], ends, ends[1:], strict=False))
-            tables.append(pa.table({
-                "doc_id": blocks["docs"][row].values,
-                "token_ids": pa.array([packed[4 * a: 4 * b] for a, b, _, _ in spans], pa.binary()),
-                "decoded": pa.array([joined[a: max(a, b - 1)] for _, _, a, b in spans], pa.string())}))
-        return pa.concat_tables(tables)
+        made = {"doc_id": [], "token_ids": [], "decoded": []}
+        for row in blocks.select(["docs", "sizes", "numbers"]).to_batches(1):
+            made["doc_id"].append(row["docs"].flatten())
+            mentioned, words_of = unpack(row["numbers"][0].as_py()), bounds(unpack(row["sizes"][0].as_py()))
+            for first in range(0, len(words_of) - 1, TEXTS_AT_ONCE):  # keeps the arrays below small
+                at = words_of[first: first + TEXTS_AT_ONCE + 1]
+                part = mentioned[at[0]: at[-1]]
+                tokens = ids[runs(starts[part], counts[part])].astype("<u4")
+                at = bounds(counts[part])[at - at[0]]
+                text = pieces.take(pa.array(tokens))
+                ends, joined = np.frombuffer(text.buffers()[1], np.int64, len(text) + 1)[at], text.buffers()[2] or b""
+                packed, joined = memoryview(tokens).cast("B"), memoryview(joined)
+                made["token_ids"].append(pa.array([packed[4 * a: 4 * b] for a, b in zip(at, at[1:], strict=False)], pa.binary()))
+                made["decoded"].append(pa.array([bytes(joined[a: max(a, b - 1)]) for a, b in zip(ends, ends[1:], strict=False)], pa.string()))
+        return pa.table({name: pa.chunked_array(parts) for name, parts in made.items()})
 
     words = texts.mapInArrow(lambda b: _split(b, True), "block long, number int, word string")
     encoded = (words.repartition("word").sortWithinPartitions("word")
