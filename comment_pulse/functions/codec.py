@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comment_pulse.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
 
 # Write nulls out so every message carries all ten keys.
 JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "_end"
+MARKED_SCHEMA = T.ArrayType(T.StructType([*MESSAGE_SCHEMA.fields, T.StructField(END_MARK, T.StringType())]))
 
 
 def payload_text(payload: Column) -> Column:
@@ -19,20 +22,17 @@ def payload_text(payload: Column) -> Column:
 
 
 def decode_message(text: Column) -> Column:
-    """Typed message struct from JSON text.
+    """Typed message struct from JSON text, null unless the whole text is one JSON object.
 
-    Unknown keys are ignored; a missing, null or mistyped field is null while
-    the others survive; text that is not one JSON object gives all nulls.
+    Unknown keys are ignored; a missing, null or mistyped field is null while the others
+    survive, so an object without known fields gives a struct of nulls.
     """
-    return F.from_json(F.when(is_json_object(text), text), MESSAGE_SCHEMA, STRICT_JSON)
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object (not an array, scalar or fragment,
-    and nothing after it)."""
-    # Parsers stop after a first value; inside brackets, text behind it shows.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"^\s*\{") & alone & F.try_parse_json(text).isNotNull(), F.lit(False))
+    # Parsers stop after a first value.  Here the text is followed by an object that holds
+    # the text's hash: only if that is read as the second and last value is nothing left over.
+    mark = F.xxhash64(text).cast("string")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]')), MARKED_SCHEMA, STRICT_JSON)
+    # Bound to a variable, the parsed values are used three times but worked out once.
+    return F.transform(F.array(values), lambda v: F.when((F.size(v) == 2) & (v[1][END_MARK] == mark), v[0]))[0]
 
 
 def encode_message(*fields: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comment_pulse.functions.codec import decode_message, document_id, is_json_object, payload_text, standin_prediction
+from comment_pulse.functions.codec import decode_message, document_id, payload_text, standin_prediction
 from comment_pulse.functions.timefmt import utc_day
 from comment_pulse.operators.sequence import rank_all
 from comment_pulse.schemas import MESSAGE_FIELDS, SCORED_COLUMNS
@@ -33,18 +33,9 @@ def classify_records(log: DataFrame) -> DataFrame:
     """Decoded records with ``reason``: 'unparsable' (null, empty or not one
     JSON object), 'no_comment' (comment null or missing), else null; plus
     ``accepted`` and the raw ``payload`` for the quarantine table.
-
-    A decoded comment can only be non-null when the text parsed as an object,
-    so the second parse that tells an unparsable text from an object without
-    a comment runs only for records whose comment is null.
     """
-    text = payload_text(F.col("payload"))
-    decoded = log.select("offset_id", "appended_at", "payload", text.alias("_text"),
-                         decode_message(text).alias("_m"))
-    reason = (F.when(F.col("payload").isNull(), F.lit(UNPARSABLE))
-               .when(F.col("_m.comment").isNotNull(), F.lit(None).cast("string"))
-               .when(~is_json_object(F.col("_text")), F.lit(UNPARSABLE))
-               .otherwise(F.lit(NO_COMMENT)))
+    decoded = log.select("offset_id", "appended_at", "payload", decode_message(payload_text(F.col("payload"))).alias("_m"))
+    reason = F.when(F.col("_m").isNull(), F.lit(UNPARSABLE)).when(F.col("_m.comment").isNull(), F.lit(NO_COMMENT))
     return decoded.select("offset_id", "appended_at", "payload",
                           *[F.col(f"_m.{f}").alias(f) for f in MESSAGE_FIELDS],
                           reason.alias("reason"), reason.isNull().alias("accepted"))

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from comment_pulse.functions.codec import decode_message, document_id, is_json_object
+from comment_pulse.functions.codec import decode_message, document_id
 from comment_pulse.plans import streaming_jobs
 from comment_pulse.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
 from comment_pulse.sources.feed_log import read_log_stream
@@ -34,11 +34,13 @@ def test_tail_reads_late_files_with_lower_offsets(spark, sf_small, tmp_path):
 
 @pytest.mark.parametrize("text,accepted", [
     ('{"comment": "a"}', True), ('{"comment": "a"} trailing', False), ('{"comment": "a"}{"comment": "b"}', False),
-    ("{'comment': 'a'}", False), ('["a"]', False), ("", False)])
+    ("{'comment': 'a'}", False), ('["a"]', False), ("", False), ("null", False), ('[{"comment": "a"}]', False),
+    ('{"comment": "a"}]', False), ('{"comment": "a"}] x', False), ('{"comment": "a"}}', False), ('{"comment": "a"},{"x": 1}', False),
+    ('{"comment": "a", "x": 1, "x": 2}', True), (' {"comment": "a", "likes": "7", "z": [{}]}\n', True)])
 def test_only_one_whole_json_object_is_decoded(spark, text, accepted):
-    row = spark.createDataFrame([(text,)], "text string").select(
-        is_json_object(F.col("text")).alias("ok"), decode_message(F.col("text")).alias("m")).first()
-    assert bool(row["ok"]) == accepted and ((row["m"] or {"comment": None})["comment"] == "a") == accepted
+    rows = spark.createDataFrame([(text,), ("{}",)], "text string").select(decode_message(F.col("text")).alias("m")).collect()
+    assert (rows[0]["m"] is not None) == accepted and (not accepted or rows[0]["m"]["comment"] == "a")
+    assert rows[1]["m"] is not None and rows[1]["m"]["comment"] is None
 
 
 def test_non_numeric_coordinates_are_null(spark):
