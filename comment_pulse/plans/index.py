@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from comment_pulse.sources.tables import read_table
 UPSERT_BATCH_OFFSETS = 10000
 DEFAULT_PREVIEW_ROWS = 20
 
+TOP_ACCOUNTS = "top_accounts_by_sentiment"
 DASHBOARD_COLUMNS = ["panel", "rank", "bucket", "is_other", "median_likes", "mean_prediction",
                      "scaled_prediction", "share"]
 
@@ -67,6 +69,13 @@ def upsert_in_batches(scored_records: DataFrame, target: str, batch_offsets: int
     return index_store.read_current(scored_records.sparkSession, target, "doc_id", SCORED_COLUMNS)
 
 
+def panel_rows(rows: DataFrame, panel: str, key: str, *more: str) -> DataFrame:
+    """A panel's rows in the columns of the dashboard table."""
+    values = {c: (F.col(c) if c in rows.columns else F.lit(None).cast("double")) for c in DASHBOARD_COLUMNS[4:]}
+    return rows.select(F.lit(panel).alias("panel"), "rank", F.col(key).alias("bucket"), "is_other", *more,
+                       *[v.alias(k) for k, v in values.items()])
+
+
 def dashboard(scored: DataFrame, post_hist: DataFrame | None = None, with_comments: bool = False) -> DataFrame:
     """The four panels as one table, one row per (panel, rank), on request with the
     number of comments in each bucket.
@@ -74,15 +83,28 @@ def dashboard(scored: DataFrame, post_hist: DataFrame | None = None, with_commen
     The three post panels can share one (post_id, likes) histogram.
     """
     more = [COMMENTS] if with_comments else []
+    names = [m.name for m in more]
+    return (panel_rows(R.likes_vs_sentiment(scored, hist=post_hist, more=more), "likes_vs_sentiment", "post_id", *names)
+            .unionByName(panel_rows(R.top_accounts_by_sentiment(scored, more=more), TOP_ACCOUNTS, "user", *names))
+            .unionByName(panel_rows(R.top_posts_by_sentiment(scored, hist=post_hist, more=more), "top_posts_by_sentiment", "post_id", *names))
+            .unionByName(panel_rows(R.top_posts_by_likes(scored, hist=post_hist, more=more), "top_posts_by_likes", "post_id", *names)))
+
+
+def replace_panel(rows: DataFrame, target: str, panel: str, key: str) -> None:
+    """Replace one panel in the dashboard table at ``target``, which need not exist yet."""
+    fresh = panel_rows(rows, panel, key)
+    try:
+        table = index_store.read_latest_version(rows.sparkSession, target)
+    except AnalysisException:
+        table = fresh.limit(0)
+    # A few dozen rows, so one file holds the table.
+    kept = table.where(F.col("panel") != panel)
+    index_store.replace_table(kept.unionByName(fresh, allowMissingColumns=True).coalesce(1), target)
+
 
-    def shape(df: DataFrame, panel: str, key: str) -> DataFrame:
-        cols = {c: (F.col(c) if c in df.columns else F.lit(None).cast("double")) for c in DASHBOARD_COLUMNS[4:]}
-        return df.select(F.lit(panel).alias("panel"), "rank", F.col(key).alias("bucket"), "is_other",
-                         *[m.name for m in more], *[v.alias(k) for k, v in cols.items()])
-    return (shape(R.likes_vs_sentiment(scored, hist=post_hist, more=more), "likes_vs_sentiment", "post_id")
-            .unionByName(shape(R.top_accounts_by_sentiment(scored, more=more), "top_accounts_by_sentiment", "user"))
-            .unionByName(shape(R.top_posts_by_sentiment(scored, hist=post_hist, more=more), "top_posts_by_sentiment", "post_id"))
-            .unionByName(shape(R.top_posts_by_likes(scored, hist=post_hist, more=more), "top_posts_by_likes", "post_id")))
+def read_panel(spark: SparkSession, target: str, panel: str, key: str) -> DataFrame:
+    """One panel of the dashboard table, its buckets named ``key``."""
+    return index_store.read_latest_version(spark, target).where(F.col("panel") == panel).withColumnRenamed("bucket", key)
 
 
 def refresh_dashboard(scored: DataFrame, target: str, with_comments: bool = False) -> DataFrame:

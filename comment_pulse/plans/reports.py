@@ -31,16 +31,21 @@ def likes_vs_sentiment(scored: DataFrame, n: int = 10, hist: DataFrame | None =
     return B.top_terms_with_other(scored, "post_id", n, [B.MEDIAN_LIKES, B.SCALED, *more], [F.col("post_id").asc()], hist)
 
 
-def top_accounts_by_sentiment(scored: DataFrame, n: int = 5, more: Sequence[B.Metric] = ()) -> DataFrame:
-    """The ``n`` accounts with the highest positive share, plus Other, each with
-    its share of the summed shares shown (null when that sum is 0)."""
-    panel = B.top_terms_with_other(scored, "user", n, [B.MEAN, *more],
-                                   [F.col("mean_prediction").desc(), F.col("user").asc()])
+def top_accounts_from_counts(hist: DataFrame, n: int = 5, more: Sequence[B.Metric] = ()) -> DataFrame:
+    """The account panel from each account's counts, as ``buckets.histogram`` gives them."""
+    panel = B.top_terms_with_other(hist, "user", n, [B.MEAN, *more],
+                                   [F.col("mean_prediction").desc(), F.col("user").asc()], hist)
     # The panel holds at most n + 1 rows.
     total = F.sum("mean_prediction").over(Window.partitionBy())
     return panel.withColumn("share", F.when(total != 0, F.col("mean_prediction") / total))
 
 
+def top_accounts_by_sentiment(scored: DataFrame, n: int = 5, more: Sequence[B.Metric] = ()) -> DataFrame:
+    """The ``n`` accounts with the highest positive share, plus Other, each with
+    its share of the summed shares shown (null when that sum is 0)."""
+    return top_accounts_from_counts(B.histogram(scored, "user", any(m.needs_likes for m in more)), n, more)
+
+
 def top_posts_by_sentiment(scored: DataFrame, n: int = 10, hist: DataFrame | None = None,
                            more: Sequence[B.Metric] = ()) -> DataFrame:
     """The ``n`` posts with the highest positive share, plus Other."""

@@ -9,6 +9,10 @@ full index rebuild) gets a new ``version`` folder per write.  The small table
 ``finished`` beside them names each version once it is complete, and readers
 take the newest one named there; an earlier version stays readable until the
 owner of the folder removes it.
+
+Compacting a keyed table writes its current rows as one batch into a new store
+inside the folder.  From then on batches are written to and read from that
+store alone, so no superseded batch is listed or read again.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import json
 import time
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +30,8 @@ BATCH_COL = "batch_id"
 WRITE_COL = "written_at"
 VERSIONS = "version"
 FINISHED = "finished"
+COMPACTED = "_compacted"
+COMPACTED_BATCH = -1    # older than any batch that follows
 
 
 def _stamp() -> int:
@@ -32,6 +39,38 @@ def _stamp() -> int:
     return time.time_ns() // 1000
 
 
+def current_store(spark: SparkSession, target: str) -> str:
+    """The folder that holds the batches of the keyed table at ``target``: the
+    newest compacted store, or ``target`` itself if there is none."""
+    finished = f"{target}/{COMPACTED}/{FINISHED}"
+    try:
+        # Named twice, since Spark logs a stack trace when a single path is missing.
+        stores = spark.read.schema("store STRING").parquet(finished, finished)
+    except AnalysisException:
+        return target
+    return f"{target}/{COMPACTED}/{stores.agg(F.max('store')).first()[0]}"
+
+
+def compact(rows: DataFrame, target: str) -> None:
+    """Make ``rows``, one per key, the whole keyed table at ``target``.
+
+    The new store counts only once it is complete, so a failure leaves the old
+    table as it was; later batches upsert into the new one.  Nothing else may
+    write to the table meanwhile, so run this between the batches of a stream
+    or while it is stopped.  Without rows, the table stays as it is.
+    """
+    spark, stamp = rows.sparkSession, _stamp()
+    store = f"store-{stamp:020d}"
+    columns = {BATCH_COL: F.lit(COMPACTED_BATCH).cast("long"), WRITE_COL: F.lit(stamp).cast("long")}
+    rows.withColumns(columns).write.partitionBy(*columns).parquet(f"{target}/{COMPACTED}/{store}")
+    try:
+        spark.read.parquet(f"{target}/{COMPACTED}/{store}")
+    except AnalysisException:  # no row, no file
+        return
+    spark.createDataFrame([(store,)], "store STRING").coalesce(1).write.mode("append").parquet(
+        f"{target}/{COMPACTED}/{FINISHED}")
+
+
 def write_batches(df: DataFrame, target: str, key: Sequence[str] | str, batch_col: str = BATCH_COL) -> None:
     """Append rows tagged with ``batch_col`` as a new write of their batches.
 
@@ -43,7 +82,7 @@ def write_batches(df: DataFrame, target: str, key: Sequence[str] | str, batch_co
     if missing:
         raise ValueError(f"input lacks column(s) {missing}")
     stamped = df.dropDuplicates([*keys, batch_col]).withColumn(WRITE_COL, F.lit(_stamp()).cast("long"))
-    stamped.write.mode("append").partitionBy(batch_col, WRITE_COL).parquet(target)
+    stamped.write.mode("append").partitionBy(batch_col, WRITE_COL).parquet(current_store(df.sparkSession, target))
 
 
 def write_batch(df: DataFrame, target: str, key: Sequence[str] | str, batch_id: int) -> None:
@@ -54,7 +93,7 @@ def write_batch(df: DataFrame, target: str, key: Sequence[str] | str, batch_id:
 def latest_writes(spark: SparkSession, target: str, batch_col: str = BATCH_COL) -> DataFrame:
     """Rows of the newest write of every batch (earlier writes of a batch are
     superseded as a whole).  The per-batch maxima are one row per batch."""
-    stored = spark.read.parquet(target)
+    stored = spark.read.parquet(current_store(spark, target))
     newest = stored.groupBy(batch_col).agg(F.max(WRITE_COL).alias("_newest"))
     return (stored.join(newest, batch_col, "inner")
                   .where(F.col(WRITE_COL) == F.col("_newest")).drop("_newest"))
@@ -65,7 +104,7 @@ def read_current(spark: SparkSession, target: str, key: Sequence[str] | str, col
     """The table as of its newest writes: per key, the row of the greatest
     (batch, write time)."""
     keys = [key] if isinstance(key, str) else list(key)
-    stored = spark.read.parquet(target)
+    stored = spark.read.parquet(current_store(spark, target))
     cols = list(columns) if columns else [c for c in stored.columns if c not in (batch_col, WRITE_COL)]
     rest = [c for c in cols if c not in keys]
     order = F.struct(F.col(batch_col), F.col(WRITE_COL))

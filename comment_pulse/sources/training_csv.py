@@ -30,3 +30,10 @@ def parse_training_lines(lines: DataFrame, line_col: str = "line", order_col: st
     parsed = body.select(order_col, F.from_csv(F.col(line_col), TRAINING_SCHEMA.simpleString()[7:-1]
                                                .replace(":", " "), opts).alias("_r"))
     return parsed.select(order_col, *[F.col(f"_r.{f.name}").alias(f.name) for f in TRAINING_SCHEMA.fields])
+
+
+def write_training_csv(records: DataFrame, path: str) -> None:
+    """Write corpus records as CSV files that :func:`read_training_csv` reads back;
+    every file has the header line."""
+    records.select(*TRAINING_SCHEMA.fieldNames()).write.csv(path, header=True, sep=CSV_OPTIONS["sep"],
+                                                            quote=CSV_OPTIONS["quote"], escape=CSV_OPTIONS["escape"])
