@@ -15,7 +15,7 @@ import importlib
 import sys
 from collections.abc import Callable
 
-PLAN_MODULES = ("crawl", "index", "reports", "training", "validation", "streaming_jobs", "application")
+PLAN_MODULES = ("crawl", "index", "reports", "training", "validation", "streaming_jobs", "application", "selection")
 
 
 def find_job(name: str) -> Callable:

@@ -3,9 +3,11 @@ fitted as one MLlib pipeline, plus validation of the training rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import IDF, HashingTF, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ BAD_LABEL = "bad_label"
 NO_TEXT = "no_text"
 USED = "used"
 SEED = 42
+ROWS_PER_TASK = 5000
+TERM_FEATURES = 1 << 18
 
 
 def training_reason(positive, comment):
@@ -61,28 +65,46 @@ def sentiment_pipeline(partitions: int = 1) -> Pipeline:
                             logistic_regression()])
 
 
-def fit_sentiment_model(training: DataFrame, partitions: int = 1) -> PipelineModel:
-    """Fit the pipeline on usable rows, spread over ``partitions`` tasks.
+def term_weight_pipeline() -> Pipeline:
+    """Naive Bayes on the TF-IDF weights of the same words that the sentiment model reads."""
+    return Pipeline(stages=[tokenizer(), stop_words_remover(),
+                            HashingTF(inputCol="filtered_words", outputCol="terms", numFeatures=TERM_FEATURES),
+                            IDF(inputCol="terms", outputCol="weights"),
+                            NaiveBayes(featuresCol="weights", labelCol="positive", modelType="multinomial")])
+
+
+def training_tasks(rows: DataFrame) -> int:
+    """How many tasks train side by side, so that none holds more than about ROWS_PER_TASK rows."""
+    return max(1, math.ceil(rows.count() / ROWS_PER_TASK))
+
 
-    One partition holds the rows in a fixed order, so refits are identical; a large
-    corpus needs more, which train side by side and give slightly different vectors
-    each time.  The rows are persisted, because the word-vector and regression
-    stages read them several times.
+def fit_sentiment_model(training: DataFrame, partitions: int | None = None, pipeline: Pipeline | None = None) -> PipelineModel:
+    """Fit the pipeline (by default the sentiment model's) on usable rows, spread over
+    ``partitions`` tasks, or as many as the rows need.
+
+    Each task gets its rows in a fixed order, so refits with one or two tasks are
+    identical; with more, sums are rounded differently each time.  The rows are
+    persisted, because the stages read them several times.
     """
     rows = usable_rows(training)
+    tasks = partitions or training_tasks(rows)
     order = [c for c in ("line_no", "comment", "positive") if c in rows.columns]
-    rows = (rows.repartition(partitions, order[0]).sortWithinPartitions(*order)
+    rows = (rows.repartition(tasks, order[0]).sortWithinPartitions(*order)
                 .select("comment", F.col("positive").cast("double").alias("positive")).persist())
     try:
-        return sentiment_pipeline(partitions).fit(rows)
+        return (pipeline or sentiment_pipeline(tasks)).fit(rows)
     finally:
         rows.unpersist()
 
 
-def fit_word_vectors(filtered: DataFrame, partitions: int = 1) -> DataFrame:
-    """Learned vectors, one row per vocabulary word: ``word``, ``vector`` as an array."""
-    model = word2vec(partitions=partitions).fit(filtered.select("filtered_words"))
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+def fit_word_vectors(filtered: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Learned vectors, one row per vocabulary word: ``word``, ``vector`` as an array.
+
+    ``filtered`` has ``filtered_words`` and ``line_no``, which fixes the order of rows.
+    """
+    tasks = partitions or training_tasks(filtered)
+    rows = filtered.repartition(tasks, "line_no").sortWithinPartitions("line_no").select("filtered_words")
+    return word2vec(partitions=tasks).fit(rows).getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
 def fit_classifier(features: DataFrame, label: str = "positive") -> DataFrame:

@@ -9,7 +9,7 @@ keeps the vocabulary out of any single task.
 from __future__ import annotations
 
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Non-word characters, ASCII-only: accented letters and emoji split words.
@@ -46,6 +46,24 @@ def word_counts(filtered: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
                     .where(F.col("occurrences") >= min_count))
 
 
+def distinctive_words(owned: DataFrame, k: int = 10, owner: str = "owner_username") -> DataFrame:
+    """Each owner's ``k`` words that most set its texts apart from those of others.
+
+    ``owned`` has ``owner`` and ``filtered_words``.  A word scores its occurrences times
+    the log of how few owners have it; ties go by the word.  Owners without words give no
+    row.  Output: owner, rank (from 1), word, occurrences, accounts and score.
+    """
+    counts = (owned.select(owner, F.explode("filtered_words").alias("word"))
+              .groupBy(owner, "word").agg(F.count(F.lit(1)).alias("occurrences")))
+    # Counting the column keeps both plans alike, so that Spark shuffles the counts once.
+    spread = counts.groupBy("word").agg(F.count("occurrences").alias("accounts"))
+    owners = counts.groupBy(owner).agg(F.count("occurrences").alias("_words")).select(F.count(F.lit(1))).scalar()
+    score = F.round(F.col("occurrences") * F.log((owners + 1) / (F.col("accounts") + 1)), 6)
+    best = Window.partitionBy(owner).orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best).cast("int"))
+            .where(F.col("rank") <= k).select(owner, "rank", "word", "occurrences", "accounts", "score"))
+
+
 def standin_vectors(vocabulary: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """A fixed vector per vocabulary word: component k is ((L + k) mod 8 - 4) / 8,
     L the word's length.  Multiples of 1/8 keep every sum exact."""

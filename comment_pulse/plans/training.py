@@ -45,7 +45,7 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 _TRAINED: dict[tuple[str, str], str] = {}
 
 
-def train_sentiment_model(records: DataFrame, model_path: str, partitions: int = 1) -> DataFrame:
+def train_sentiment_model(records: DataFrame, model_path: str, partitions: int | None = None) -> DataFrame:
     """Drop unusable rows, fit the pipeline, save it to ``model_path`` and
     return one summary row of the fit."""
     model = M.fit_sentiment_model(records, partitions)
@@ -102,10 +102,9 @@ def run_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary(spark, data_dir)
 
 
-def run_fit_word_vectors(spark: SparkSession, data_dir: str, partitions: int = 1) -> DataFrame:
+def run_fit_word_vectors(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Learned 50-dimensional vectors of the vocabulary words."""
-    words = corpus_words(spark, data_dir).repartition(partitions, "line_no").sortWithinPartitions("line_no")
-    return M.fit_word_vectors(words, partitions)
+    return M.fit_word_vectors(corpus_words(spark, data_dir), partitions)
 
 
 def run_embed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,7 @@ def run_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                              csv_path: str | None = None, partitions: int = 1) -> DataFrame:
+                              csv_path: str | None = None, partitions: int | None = None) -> DataFrame:
     """Fit and save the sentiment model; one summary row of the fit.
 
     The corpus is the table of CSV lines, or the CSV file at ``csv_path``.
@@ -214,7 +213,7 @@ def run_caption_vs_comment_sentiment(spark: SparkSession, data_dir: str, model_p
     return caption_vs_comment_sentiment(model, posts, scored)
 
 
-def run_evaluate_classifier(spark: SparkSession, data_dir: str, partitions: int = 1) -> DataFrame:
+def run_evaluate_classifier(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Accuracy, precision, recall and F1 of the model on a held-out corpus split."""
     used = M.usable_rows(training_records(spark, data_dir))
     train, test = M.holdout_split(used)
@@ -223,6 +222,13 @@ def run_evaluate_classifier(spark: SparkSession, data_dir: str, partitions: int
     return M.classification_metrics(scored)
 
 
+def run_account_distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that most set the comments on each account's posts apart."""
+    comments = latest_comments(spark, data_dir, "post_key", "text").where(F.col("text").isNotNull())
+    owned = comments.join(latest_posts(spark, data_dir, "owner_username"), "post_key")
+    return X.distinctive_words(X.remove_stop_words(X.tokenize(owned, "text")), k)
+
+
 # Reference SQL: lower-cased ASCII word tokens of each latest comment text.
 TOKENIZE_COMMENTS_SQL = """
 WITH c AS (

@@ -100,14 +100,14 @@ def latest_writes(spark: SparkSession, target: str, batch_col: str = BATCH_COL)
 
 
 def read_current(spark: SparkSession, target: str, key: Sequence[str] | str, columns: Sequence[str] | None = None,
-                 batch_col: str = BATCH_COL) -> DataFrame:
+                 batch_col: str = BATCH_COL, version: Sequence[str] = ()) -> DataFrame:
     """The table as of its newest writes: per key, the row of the greatest
-    (batch, write time)."""
+    (batch, write time), or before that of the greatest ``version`` columns."""
     keys = [key] if isinstance(key, str) else list(key)
     stored = spark.read.parquet(current_store(spark, target))
     cols = list(columns) if columns else [c for c in stored.columns if c not in (batch_col, WRITE_COL)]
     rest = [c for c in cols if c not in keys]
-    order = F.struct(F.col(batch_col), F.col(WRITE_COL))
+    order = F.struct(*version, batch_col, WRITE_COL)
     picked = stored.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_r"))
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*cols)
 
