@@ -224,7 +224,8 @@ def run_evaluate_classifier(spark: SparkSession, data_dir: str, partitions: int
 
 def run_account_distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The words that most set the comments on each account's posts apart."""
-    comments = latest_comments(spark, data_dir, "post_key", "text").where(F.col("text").isNotNull())
+    # Deleted comments count as empty: a filter could be moved behind the tokenizer, which fails on null.
+    comments = latest_comments(spark, data_dir, "post_key", "text").withColumn("text", F.coalesce("text", F.lit("")))
     owned = comments.join(latest_posts(spark, data_dir, "owner_username"), "post_key")
     return X.distinctive_words(X.remove_stop_words(X.tokenize(owned, "text")), k)
 

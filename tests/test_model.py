@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import csv
 import io
+import math
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StopWordsRemover
@@ -184,6 +187,42 @@ def test_classifier_has_fifty_weights_and_an_intercept(spark, sf_mid):
     assert sorted(r["index"] for r in rows) == list(range(-1, 50))
 
 
+def test_classifier_weights_leave_no_slope(spark, sf_mid):
+    weights = {r["index"]: r["weight"] for r in training.run_fit_classifier(spark, sf_mid).collect()}
+    known, features, labels = py_vocab(sf_mid), [], []
+    for r in py_used(sf_mid):
+        words = py_filtered(r["comment"])
+        vectors = [[((len(w) + k) % 8 - 4) / 8 * (w in known) for k in range(50)] for w in words] or [[0.0] * 50]
+        features.append(np.mean(vectors, axis=0))
+        labels.append(r["positive"])
+    x, y = np.array(features), np.array(labels)
+    loss = lambda w, b: np.mean(np.log1p(np.exp(x @ w + b)) - y * (x @ w + b))
+    w, b = np.array([weights[k] for k in range(50)]), weights[-1]
+    errors = 1 / (1 + np.exp(-(x @ w + b))) - y
+    assert np.abs(x.T @ errors / len(y)).max() < 1e-3 and abs(errors.mean()) < 1e-3
+    assert loss(w, b) < loss(np.zeros(50), np.log(y.mean() / (1 - y.mean())))
+
+
+def test_distinctive_words_match_python(spark, odd_dir):
+    posts = {}
+    for r in pq.read_table(f"{odd_dir}/posts.parquet").to_pylist():
+        if r["post_key"] not in posts or r["crawled_at"] > posts[r["post_key"]]["crawled_at"]:
+            posts[r["post_key"]] = r
+    post_of = {r["comment_key"]: r["post_key"] for r in pq.read_table(f"{odd_dir}/comments.parquet").to_pylist()}
+    counts: dict[str, Counter] = {}
+    for key, text in latest_texts(odd_dir).items():
+        if post_of[key] in posts and (words := py_filtered(text)):
+            counts.setdefault(posts[post_of[key]]["owner_username"], Counter()).update(words)
+    accounts = Counter(w for c in counts.values() for w in c)
+    expected = set()
+    for owner, c in counts.items():
+        score = {w: round(n * math.log((len(counts) + 1) / (accounts[w] + 1)), 6) for w, n in c.items()}
+        for k, w in enumerate(sorted(c, key=lambda w: (-score[w], w))[:10]):
+            expected.add((owner, k + 1, w, c[w], accounts[w], score[w]))
+    found = training.run_account_distinctive_words(spark, odd_dir).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 def test_training_summary_save_and_reload(spark, sf_mid, tmp_path):
     path = str(tmp_path / "model")
     summary = training.run_train_sentiment_model(spark, sf_mid, path).first()
