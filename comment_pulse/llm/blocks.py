@@ -33,10 +33,10 @@ def pack(values: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def unpack(data: bytes) -> np.ndarray:
-    """The numbers that `pack` compressed, as int64."""
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The numbers that `pack` compressed."""
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(kind, copy=False)
 
 
 def bounds(sizes: np.ndarray) -> np.ndarray:

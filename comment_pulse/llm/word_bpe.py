@@ -106,17 +106,17 @@ def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     the same order, as a stored table does; otherwise the job fails.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        settings = file.read()
+    library, context = Tokenizer.from_str(settings), docs.sparkSession.sparkContext
+    shared = context.broadcast(settings)
+    piece_of = context.broadcast([(library.id_to_token(k) or "") + " " for k in range(library.get_vocab_size())])
     texts = pass_few_texts(docs.select("doc_id", F.col("text").cast("string").alias("text")))
     id_type = docs.schema["doc_id"].dataType
 
-    def tokenizer() -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
-        return Tokenizer.from_str(shared.value)
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Mentions of a word are neighbours, so only the last word can occur in two batches.
-        encoder, last, last_ids, waiting, size = tokenizer(), None, None, [], 0
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
+        encoder, last, last_ids, waiting, size = Tokenizer.from_str(shared.value), None, None, [], 0
         for batch in batches:
             if not len(batch):
                 continue
@@ -140,15 +140,15 @@ def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         """The tokens of a block's texts, and their pieces joined by spaces."""
         if not len(blocks) or not len(words):
             raise RuntimeError(CHANGED)
+        pa.default_memory_pool().release_unused()  # this worker may have held another block before
         numbers, sizes, ids = (np.concatenate([unpack(v) for v in words[c].to_pylist()]) for c in ("numbers", "sizes", "ids"))
         starts, counts = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
         starts[numbers], counts[numbers] = bounds(sizes)[:-1], sizes
-        encoder = tokenizer()
-        pieces = pa.array([(encoder.id_to_token(k) or "") + " " for k in range(encoder.get_vocab_size())], pa.large_string())
+        pieces = pa.array(piece_of.value, pa.large_string())
         made = {"doc_id": [], "token_ids": [], "decoded": []}
         for row in blocks.select(["docs", "sizes", "numbers"]).to_batches(1):
             made["doc_id"].append(row["docs"].flatten())
-            mentioned, words_of = unpack(row["numbers"][0].as_py()), bounds(unpack(row["sizes"][0].as_py()))
+            mentioned, words_of = unpack(row["numbers"][0].as_py(), np.uint32), bounds(unpack(row["sizes"][0].as_py()))
             for first in range(0, len(words_of) - 1, TEXTS_AT_ONCE):  # keeps the arrays below small
                 at = words_of[first: first + TEXTS_AT_ONCE + 1]
                 part = mentioned[at[0]: at[-1]]
