@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64
 
 from comment_pulse.llm.blocks import bounds, pack, runs, unpack
 from comment_pulse.llm.storage import pass_few_texts
@@ -57,6 +57,7 @@ def word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, n
         return (pa.concat_arrays(ids), np.concatenate(sizes),
                 np.concatenate([np.asarray(w.indices, np.uint32) for w in words.chunks]), words.chunk(0).dictionary)
 
+    pa.default_memory_pool().release_unused()  # this worker may have held other blocks before
     waiting, size = [], 0
     for batch in batches:
         waiting.append((batch["doc_id"], *word_numbers(batch["text"])))
@@ -75,7 +76,9 @@ def _split(batches: Iterator[pa.RecordBatch], distinct: bool) -> Iterator[pa.Rec
     tells which belong together.
     """
     for ids, sizes, numbers, words in word_blocks(batches):
-        key = xxh3_64_intdigest(numbers.tobytes() + sizes.tobytes()) - (1 << 63)
+        digest = xxh3_64(numbers)
+        digest.update(sizes)
+        key = digest.intdigest() - (1 << 63)
         if distinct:
             yield pa.record_batch({"block": pa.array(np.full(len(words), key)),
                                    "number": pa.array(np.arange(len(words), dtype=np.int32)), "word": words})
@@ -140,7 +143,7 @@ def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         """The tokens of a block's texts, and their pieces joined by spaces."""
         if not len(blocks) or not len(words):
             raise RuntimeError(CHANGED)
-        pa.default_memory_pool().release_unused()  # this worker may have held another block before
+        pa.default_memory_pool().release_unused()
         numbers, sizes, ids = (np.concatenate([unpack(v) for v in words[c].to_pylist()]) for c in ("numbers", "sizes", "ids"))
         starts, counts = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
         starts[numbers], counts[numbers] = bounds(sizes)[:-1], sizes
