@@ -32,7 +32,8 @@ def decode_message(text: Column) -> Column:
     mark = F.xxhash64(text).cast("string")
     values = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]')), MARKED_SCHEMA, STRICT_JSON)
     # Bound to a variable, the parsed values are used three times but worked out once.
-    return F.transform(F.array(values), lambda v: F.when((F.size(v) == 2) & (v[1][END_MARK] == mark), v[0]))[0]
+    return F.transform(F.array(values), lambda v: F.when(
+        (F.size(v) == 2) & (v[1][END_MARK] == mark), v[0].dropFields(END_MARK)))[0]
 
 
 def encode_message(*fields: str) -> Column:

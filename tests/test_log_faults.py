@@ -40,7 +40,7 @@ def test_tail_reads_late_files_with_lower_offsets(spark, sf_small, tmp_path):
 def test_only_one_whole_json_object_is_decoded(spark, text, accepted):
     rows = spark.createDataFrame([(text,), ("{}",)], "text string").select(decode_message(F.col("text")).alias("m")).collect()
     assert (rows[0]["m"] is not None) == accepted and (not accepted or rows[0]["m"]["comment"] == "a")
-    assert rows[1]["m"] is not None and rows[1]["m"]["comment"] is None
+    assert rows[1]["m"].asDict() == dict.fromkeys(MESSAGE_FIELDS)
 
 
 def test_non_numeric_coordinates_are_null(spark):
