@@ -1,18 +1,21 @@
 """Score texts by the probability of all ways to build them from subwords.
 
-A text is lower-cased (A-Z), cut at white space and followed by an end token.  A
-word's probability is the sum over every segmentation into pieces of an existing
-byte-level vocabulary, found by a forward recursion in log space; a word known from
-the training documents is also a piece of its own, with its relative frequency.
-The vocabulary's ranks give the pieces' first weights, which two rounds of
+A text is lower-cased (A-Z), cut at white space and followed by an end token.  New
+words are spelt: a word's probability is the sum over every segmentation into pieces
+of an existing byte-level vocabulary, found by a forward recursion in log space.  The
+first piece of a word starts with a space, as in the vocabulary, and each piece has
+its own chance to be the word's last, so that the chances of all words add up to one
+at most.  The vocabulary's ranks give the first weights, which rounds of
 expectation-maximisation over all distinct training words then fit to the corpus.
 
-Documents may come in kinds, such as languages, which use words at different rates.
-A text's probability is then the mean over the kinds, whatever its own kind is.
+Documents may come in kinds, such as languages, each with its own pieces and word
+rates.  Words that a text has used before become likelier in it, by one of several
+rates.  A text's score is its mean probability over all kinds and rates, whatever its
+own kind is; all texts together have a probability of one at most.
 
-Each distinct word is scored once.  The most frequent words are looked up where a
-document is read; only the others are joined.  Null texts count as empty and hold
-the end token alone.
+Each distinct word is scored once.  The most used words are looked up where a document
+is read; only the others are joined.  Null texts count as empty and hold the end token
+alone.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, repeat
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -30,15 +34,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comment_pulse.llm.blocks import runs
 from comment_pulse.llm.byte_bpe import RANKS_FILE, load_ranks
 from comment_pulse.llm.storage import pass_few_texts, stored
 from comment_pulse.sources.tables import read_table
 
-FREQUENT_WORDS = 100_000   # words that every task holds in memory
+FREQUENT_WORDS = 100_000         # words that every task holds in memory, fewer where there are over 20 kinds
 EM_ROUNDS = 2
-MOST_KINDS = 16            # most frequent kinds with rates of their own; all others share the general ones
-OWN_RATE = 0.95            # weight of a kind's own word rates against the general ones
-_COUNTER_SIZE = 300_000    # words counted in a task before they are passed on
+GENERAL_RATE = 0.15              # share of a kind's unused chance that goes to words of other kinds
+RECALL = (300.0, 3000.0, 30000.0)  # how many words a text needs until its own rates weigh as much as its kind's
+_COUNTER_SIZE = 300_000          # words counted in a task before they are passed on
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -46,197 +51,264 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def usable_pieces(ranks: dict[bytes, int]) -> list[bytes]:
+    """The pieces that can occur in a lower-case word with a space before it."""
+    whole = lambda part: part.split() == [part]
+    return [piece for piece in ranks if piece == b" " or piece == piece.lower() and whole(piece.removeprefix(b" "))]
+
+
+class Weights(NamedTuple):
+    """Log probability of each piece where the word goes on after it, and where it ends."""
+
+    inside: np.ndarray
+    last: np.ndarray
+
+    @classmethod
+    def fitted(cls, pieces: list[bytes], uses: np.ndarray, ends: np.ndarray) -> Weights:
+        """From how often each piece is used, and is a word's last; both are above 0."""
+        first = np.array([piece[:1] == b" " for piece in pieces])
+        share = np.log(uses) - np.log(np.where(first, uses[first].sum(), uses[~first].sum()))
+        stop = np.clip(ends / uses, 1e-9, 1 - 1e-9)
+        return cls(share + np.log1p(-stop), share + np.log(stop))
+
+
 class Lattice:
     """Segmentations of many words at once into weighted pieces."""
 
-    def __init__(self, weights: dict[bytes, float]) -> None:
-        self.pieces = [piece for piece in weights if piece.split() == [piece]]  # words hold no white space
-        self._weights = np.array([weights[piece] for piece in self.pieces])
-        self._sizes = np.array([len(piece) for piece in self.pieces])
+    def __init__(self, pieces: list[bytes]) -> None:
+        self._sizes = np.array([len(piece) for piece in pieces])
         self._found = ahocorasick.Automaton()
-        for k, piece in enumerate(self.pieces):
+        for k, piece in enumerate(pieces):
             self._found.add_word(piece.decode("latin-1"), k)
         self._found.make_automaton()
 
-    def _forward(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """Log probability of reaching each position of the joined words, the positions
-        where words end, and, by distance from the word's start, the pieces that end
-        there: their starts, ends and numbers."""
-        text = b" ".join(words)
+    def _steps(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """The positions where words start and end in their joined text and, by distance
+        from the word's start, the pieces that end there: their starts, ends, numbers,
+        and whether the word ends with them."""
+        text = b"\n".join(b" " + word for word in words)
         found = np.fromiter(chain.from_iterable(self._found.iter(text.decode("latin-1"))), np.int64).reshape(-1, 2)
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         word_starts = np.cumsum(sizes + 1) - sizes - 1
         end, piece = found[:, 0] + 1, found[:, 1]
-        distance = end - word_starts[np.searchsorted(word_starts, end, "right") - 1]
+        word = np.searchsorted(word_starts, end, "right") - 1
+        distance = end - word_starts[word]
         order = np.argsort(distance, kind="stable")
         cuts = np.flatnonzero(np.diff(distance[order])) + 1
-        end, piece = end[order], piece[order]
-        start = end - self._sizes[piece]
-        steps = list(zip(np.split(start, cuts), np.split(end, cuts), np.split(piece, cuts), strict=True)) if len(end) else []
-        reach = np.full(len(text) + 1, -np.inf)
-        reach[word_starts] = 0.0
-        for start, end, piece in steps:
+        columns = (end - self._sizes[piece], end, piece, end == (word_starts + sizes)[word])
+        steps = list(zip(*(np.split(column[order], cuts) for column in columns), strict=True)) if len(end) else []
+        return word_starts, word_starts + sizes, steps
+
+    @staticmethod
+    def _forward(starts: np.ndarray, ends: np.ndarray, steps: list[tuple[np.ndarray, ...]], weights: Weights) -> np.ndarray:
+        """Log probability of reaching each position of the joined words."""
+        reach = np.full(ends[-1] + 1 if len(ends) else 1, -np.inf)
+        reach[starts] = 0.0
+        for start, end, piece, last in steps:
             first = np.flatnonzero(np.diff(end, prepend=-1))
-            reach[end[first]] = np.logaddexp.reduceat(reach[start] + self._weights[piece], first)
-        return reach, word_starts + sizes, steps
-
-    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
-        """Natural logarithm of each word's summed probability of all segmentations."""
-        reach, word_ends, _ = self._forward(words)
-        return reach[word_ends]
-
-    def expected(self, words: list[bytes]) -> np.ndarray:
-        """How often each piece is expected in the words."""
-        reach, word_ends, steps = self._forward(words)
+            weight = np.where(last, weights.last[piece], weights.inside[piece])
+            reach[end[first]] = np.logaddexp.reduceat(reach[start] + weight, first)
+        return reach
+
+    def log_probabilities(self, words: list[bytes], kinds: list[Weights]) -> np.ndarray:
+        """Natural logarithm of each word's summed probability of all segmentations
+        (rows), with the weights of each kind (columns)."""
+        starts, ends, steps = self._steps(words)
+        return np.stack([self._forward(starts, ends, steps, weights)[ends] for weights in kinds], axis=1)
+
+    def expected(self, words: list[bytes], weights: Weights) -> np.ndarray:
+        """How often each piece is expected in the words (first row), and at their ends."""
+        starts, ends, steps = self._steps(words)
+        reach = self._forward(starts, ends, steps, weights)
         left = np.zeros(len(reach))  # share of segmentations that pass a position
-        left[word_ends] = 1.0
-        counts = np.zeros(len(self.pieces))
-        for start, end, piece in reversed(steps):
-            share = left[end] * np.exp(reach[start] + self._weights[piece] - reach[end])
+        left[ends] = 1.0
+        counts = np.zeros((2, len(self._sizes)))
+        for start, end, piece, last in reversed(steps):
+            share = left[end] * np.exp(reach[start] + np.where(last, weights.last[piece], weights.inside[piece]) - reach[end])
             left[start] += share  # pieces with one end have different starts
-            np.add.at(counts, piece, share)
+            np.add.at(counts[0], piece, share)
+            np.add.at(counts[1], piece[last], share[last])
         return counts
 
 
-def rank_weights(ranks: dict[bytes, int]) -> dict[bytes, float]:
-    """Log probabilities that fall with the rank, as word frequencies do."""
-    total = sum(1 / (rank + 10) for rank in ranks.values())
-    return {piece: -math.log((rank + 10) * total) for piece, rank in ranks.items()}
-
-
-def count_words(docs: DataFrame, training: Column, kind: Column, kinds: int) -> DataFrame:
-    """Every distinct word of the documents, its count in the training ones and, as
-    `by_kind`, in those of each kind; `kind` is a document's kind as a number."""
+def count_words(docs: DataFrame, part: Column, parts: int) -> DataFrame:
+    """Every distinct word of the documents, how often it is used in all, and, as
+    `by_part`, in those of each part; `part` is a document's part as a number."""
     def rows(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
         for k, words in enumerate(counts):
             yield pa.record_batch([pa.array(words.keys(), pa.binary()), pa.array([k] * len(words), pa.int32()),
-                                   pa.array(words.values(), pa.int64())], ["word", "kind", "count"])
+                                   pa.array(words.values(), pa.int64())], ["word", "part", "count"])
             words.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: list[Counter] = [Counter() for _ in range(kinds + 1)]
+        counts: list[Counter] = [Counter() for _ in range(parts)]
         for batch in batches:
-            texts = batch.column(0).cast(pa.binary()).to_pylist()
-            for text, counted, k in zip(texts, batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                words = (text or b"").lower().split()
-                if counted:
-                    counts[k].update(words)
-                else:
-                    counts[k].update(dict.fromkeys(words, 0))
+            for text, k in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                counts[k].update((text or b"").lower().split())
             if sum(map(len, counts)) > _COUNTER_SIZE:
                 yield from rows(counts)
         yield from rows(counts)
 
-    return (pass_few_texts(docs).select("text", training.alias("training"), kind.alias("kind"))
-            .mapInArrow(count, "word binary, kind int, count long").groupBy("word")
-            .agg(F.sum("count").alias("count"), F.array(*(F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0))
-                                                          for k in range(kinds))).cast("array<long>").alias("by_kind")))
+    return (pass_few_texts(docs).select("text", part.alias("part"))
+            .mapInArrow(count, "word binary, part int, count long").groupBy("word")
+            .agg(F.sum("count").alias("uses"), F.array(*(F.sum(F.when(F.col("part") == k, F.col("count")).otherwise(0))
+                                                         for k in range(parts))).cast("array<long>").alias("by_part")))
 
 
-def fit_pieces(words: DataFrame, ranks: dict[bytes, int], rounds: int = EM_ROUNDS) -> dict[bytes, float]:
-    """Log probabilities of the vocabulary's pieces, fitted to the distinct words."""
-    weights = rank_weights(ranks)
+def fit_pieces(words: DataFrame, ranks: dict[bytes, int], kinds: int, rounds: int = EM_ROUNDS) -> list[Weights]:
+    """Each kind's weights of the usable pieces, fitted to the kind's distinct words."""
+    pieces = usable_pieces(ranks)
+    uses = np.array([1 / (ranks[piece] + 10) for piece in pieces])  # falls with the rank, as word frequencies do
+    weights = [Weights.fitted(pieces, uses, 0.4 * uses)] * kinds
     for _ in range(rounds):
-        shared = words.sparkSession.sparkContext.broadcast(weights)
+        shared = words.sparkSession.sparkContext.broadcast((pieces, weights))
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            lattice = Lattice(shared.value)
-            counts = np.zeros(len(lattice.pieces))
+            pieces, weights = shared.value
+            lattice, counts = Lattice(pieces), np.zeros((kinds, 2, len(pieces)))
             for batch in batches:
-                counts += lattice.expected(batch["word"].tolist())
-            used = np.flatnonzero(counts)
-            yield pd.DataFrame({"piece": [lattice.pieces[k] for k in used], "expected": counts[used]})
-
-        found = (words.select("word").mapInPandas(expect, "piece binary, expected double")
-                 .groupBy("piece").agg(F.sum("expected").alias("expected")).collect())  # at most the vocabulary
-        expected = {bytes(r["piece"]): r["expected"] for r in found}
-        total = math.log(sum(expected.values()) + 0.1 * len(ranks))
-        weights = {piece: math.log(expected.get(piece, 0.0) + 0.1) - total for piece in ranks}
+                by_part = np.array(batch["by_part"].tolist()).reshape(len(batch), -1)
+                for k in range(kinds):
+                    counts[k] += lattice.expected(batch["word"][by_part[:, k] > 0].tolist(), weights[k])
+            kind, piece = np.nonzero(counts[:, 0])
+            yield pd.DataFrame({"kind": kind, "piece": piece, "uses": counts[kind, 0, piece], "ends": counts[kind, 1, piece]})
+
+        found = (words.select("word", "by_part").mapInPandas(expect, "kind int, piece int, uses double, ends double")
+                 .groupBy("kind", "piece").agg(F.sum("uses"), F.sum("ends")).collect())  # at most the vocabulary for each kind
+        counts = np.zeros((kinds, 2, len(pieces)))
+        for kind, piece, *values in found:
+            counts[kind, :, piece] = values
+        general = counts.sum(axis=0) + np.array([[0.1], [0.04]])
+        general *= len(pieces) / 10 / general[0].sum()  # what a kind borrows from all others
+        weights = [Weights.fitted(pieces, *(own + general)) for own in counts]
     return weights
 
 
-def score_texts(docs: DataFrame, training: Column, ranks_path: str, kind: Column | None = None) -> DataFrame:
+class _Rates:
+    """Word rates of each kind, with the chance that seen words leave to new ones."""
+
+    def __init__(self, words: list[int], distinct: list[int], once: list[int], twice: list[int]) -> None:
+        self.total, once, twice = (np.array(x, float) for x in (words, once, twice))
+        self.discount = (once + 0.5) / (once + 2 * twice + 1)
+        self.new = np.where(self.total > 0, self.discount * distinct / np.maximum(self.total, 1), 1.0)
+
+    def log10(self, counts: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+        """Log10 probability of words (rows) in each kind (columns)."""
+        with np.errstate(divide="ignore"):
+            known = (np.maximum(counts - self.discount, 0) / np.maximum(self.total, 1)
+                     + GENERAL_RATE * self.new * (counts.sum(axis=1) / max(self.total.sum(), 1))[:, None])
+            return np.logaddexp(np.log(known), np.log((1 - GENERAL_RATE) * self.new) + spelt) / math.log(10)
+
+
+def _most_used(words: DataFrame, limit: int) -> list:
+    """The most used words, at most `limit`: as many whole levels of use as fit."""
+    level = F.floor(8 * F.log2("uses"))
+    sizes = words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # at most 8 * 63 levels
+    fitting = [row["level"] for row, total in zip(sizes, np.cumsum([row["count"] for row in sizes]), strict=True) if total <= limit]
+    return words.where(level >= fitting[-1]).collect() if fitting else []
+
+
+def score_texts(docs: DataFrame, training: Column, ranks_path: str, kind: Column | None = None,
+                frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """One row for each row of `docs` (doc_id, text), with log10 probabilities.
 
     `training` marks the documents to learn from, and `kind` may tell apart those that
-    use words at different rates; it is not looked at when a text is scored.  n_tokens
-    counts the words and the end, n_known those that occur in training, train_tokens
-    all of training's.  base_score is that of single words with add-one smoothing,
-    score the lattice's.  Without training documents only the pieces are known.
+    use words at different rates; it is not looked at when a text is scored, and work
+    grows with the number of kinds.  n_tokens counts the words and the end, n_known
+    those that occur in training, train_tokens all of training's.  base_score is that
+    of single words with add-one smoothing, score the lattice's.  Without training
+    documents only the pieces are known.
     """
-    ranks = load_ranks(ranks_path)
+    ranks, spark = load_ranks(ranks_path), docs.sparkSession
     kind = F.lit("") if kind is None else F.coalesce(kind.cast("string"), F.lit(""))
-    sizes = docs.where(training).groupBy(kind.alias("kind")).agg(F.count("*").alias("n"))
-    ends = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    own = {r["kind"]: r["n"] for r in sizes.orderBy(F.desc("n"), "kind").limit(MOST_KINDS).collect()}
-    number = F.coalesce(*(F.when(kind == name, k) for k, name in enumerate(own)), F.lit(len(own)))
-    counts = stored(count_words(docs, training, number, len(own)), "word-counts")
-    seen = counts.where("count > 0")
-    tokens, distinct, once, *of_kind = seen.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1),
-        *(F.coalesce(F.sum(F.col("by_kind")[k]), F.lit(0)) for k in range(len(own)))).first()
-    tokens, distinct = tokens + ends, distinct + (ends > 0)
-    of_kind = np.array([n + e for n, e in zip(of_kind, own.values(), strict=True)], float)
-    weights = docs.sparkSession.sparkContext.broadcast(fit_pieces(seen, ranks))
-    new = min(max(once, 1) / (tokens + 1), 0.5) if tokens else 1.0  # chance that a token is a new word
-
-    def log_rates(count: np.ndarray, by_kind: np.ndarray, spelt: np.ndarray) -> np.ndarray:
-        """Log10 probability of words (rows) in general and in each kind (columns)."""
-        with np.errstate(divide="ignore"):
-            general = np.logaddexp(np.log((1 - new) * count / max(tokens, 1)), math.log(new) + spelt)[:, None]
-            special = np.logaddexp(np.log(OWN_RATE * by_kind / of_kind), math.log(1 - OWN_RATE) + general)
-        return np.hstack([general, special]) / math.log(10)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = Lattice(weights.value)
+    sizes = {r["kind"]: r["count"] for r in docs.where(training).groupBy(kind.alias("kind")).count().orderBy("kind").collect()}
+    ends, kinds = sum(sizes.values()), max(len(sizes), 1)
+    part = F.when(training, F.coalesce(*(F.when(kind == name, k) for k, name in enumerate(sizes)), F.lit(kinds))).otherwise(kinds)
+    counts = stored(count_words(docs, part, kinds + 1), "word-counts")
+    trained = F.aggregate(F.slice("by_part", 1, kinds), F.lit(0).cast("long"), lambda total, n: total + n)
+    seen = counts.where(trained > 0)
+    of_kind = [F.col("by_part")[k] for k in range(kinds)]
+    distinct, *stats = seen.agg(F.count("*"), *(F.coalesce(F.sum(n), F.lit(0)) for n in of_kind), *(F.count_if(n > 0) for n in of_kind),
+                                *(F.count_if(n == 1) for n in of_kind), *(F.count_if(n == 2) for n in of_kind)).first()
+    rates = _Rates(*(stats[k: k + kinds] for k in range(0, 4 * kinds, kinds)))
+    tokens, distinct = sum(stats[:kinds]) + ends, distinct + (ends > 0)
+    model = spark.sparkContext.broadcast((usable_pieces(ranks), fit_pieces(seen, ranks, kinds)))
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces, weights = model.value
+        lattice = Lattice(pieces)
         for batch in batches:
             if len(batch):
-                by_kind = np.array(batch["by_kind"].tolist(), float).reshape(len(batch), len(of_kind))
-                rates = log_rates(batch["count"].to_numpy(), by_kind, lattice.log_probabilities(batch["word"].tolist()))
-                yield pd.DataFrame({"word": batch["word"], "count": batch["count"], "scores": list(rates)})
-
-    scored = stored(counts.mapInPandas(score, "word binary, count long, scores array<double>"), "word-scores")
-    frequent = docs.sparkSession.sparkContext.broadcast({
-        bytes(r["word"]): (r["count"], *r["scores"])
-        for r in scored.where("count > 0").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()})
+                by_kind = np.array(batch["by_part"].tolist())[:, :kinds]
+                chances = rates.log10(by_kind, lattice.log_probabilities(batch["word"].tolist(), weights))
+                yield pd.DataFrame({"word": batch["word"], "uses": batch["uses"], "count": by_kind.sum(axis=1), "rates": list(chances)})
+
+    rated = stored(counts.mapInPandas(rate, "word binary, uses long, count long, rates array<double>"), "word-rates")
+    top = _most_used(rated, min(frequent_words, 20 * FREQUENT_WORDS // kinds))
+    frequent = spark.sparkContext.broadcast((
+        [bytes(r["word"]) for r in top], np.array([r["count"] for r in top], np.int64),
+        np.array([r["rates"] for r in top]).reshape(-1, kinds)))
     divisor = tokens + distinct + 1
-    # The end is a token of every document and never spelt.
-    end = np.append(math.log10((ends + 1) / divisor), log_rates(
-        np.array([ends]), np.array([list(own.values())], float), np.array([-np.inf]))[0] if ends else 0.0)
+    end = (ends + 1) / (tokens + 2)  # chance that a text ends before its next word
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place = {word: k for k, word in enumerate(frequent.value)}
-        chances = np.array([(math.log10((c + 1) / divisor), *s) for c, *s in frequent.value.values()]).reshape(-1, len(end))
+        words, count, log_rates = frequent.value
+        place = {word: k for k, word in enumerate(words)}
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                words = words_of(text)
-                at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
-                known = at >= 0
-                base, *scores = end + chances[at[known]].sum(axis=0)
-                rows.append((len(words) + 1, int(known.sum()) + (ends > 0), base, scores,
-                             [words[k] for k in np.flatnonzero(~known)]))
-            sums = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "scores", "others"])
-            yield pd.concat([batch[["row", "doc_id", "training"]].reset_index(drop=True), sums], axis=1)
+            texts, n = [words_of(text) for text in batch["text"]], len(batch)
+            sizes = np.fromiter(map(len, texts), np.int64, n)
+            at = np.fromiter(map(place.get, chain.from_iterable(texts), repeat(-1)), np.int64, sizes.sum())
+            text = np.repeat(np.arange(n), sizes)
+            others = [Counter() for _ in texts]
+            for k, word in zip(text[at < 0], (word for word, a in zip(chain.from_iterable(texts), at) if a < 0), strict=True):
+                others[k][word] += 1
+            pairs, times = np.unique((text * len(words) + at)[at >= 0], return_counts=True)
+            text, at = np.divmod(pairs, max(len(words), 1))
+            total = lambda values, of=text: np.bincount(of, values, n)
+            again = np.repeat(np.arange(len(pairs)), times - 1)
+            earlier = runs(np.ones(len(pairs), np.int64), times - 1)  # uses before each repeated one
+            steps, scores = np.arange(sizes.max(initial=0)), []
+            for recall in RECALL:
+                spent = np.append(0, np.cumsum(np.log10(recall + steps)))[sizes]
+                for k in range(kinds):
+                    chance = log_rates[at, k]
+                    repeated = np.log10(recall * 10 ** chance[again] + earlier)
+                    scores.append(total(chance + math.log10(recall)) + total(repeated, text[again]) - spent)
+            yield pd.DataFrame({
+                "row": batch["row"], "doc_id": batch["doc_id"], "training": batch["training"], "n_tokens": sizes + 1,
+                "n_known": total(times * (count[at] > 0)).astype(int) + (ends > 0),
+                "base_score": total(times * np.log10((count[at] + 1) / divisor)) + math.log10((ends + 1) / divisor),
+                "scores": list(np.stack(scores, axis=1)), "others": [list(c) for c in others], "times": [list(c.values()) for c in others]})
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text",
                        training.alias("training"))
-    begun = stored(rows.mapInPandas(add_up, "row long, doc_id long, training boolean, n_tokens long, n_known long, "
-                                            "base_score double, scores array<double>, others array<binary>"), "text-scores")
-    parts = range(len(end) - 1)
-    rest = (begun.select("row", F.explode("others").alias("word")).join(scored, "word").groupBy("row")
-            .agg(F.count_if(F.col("count") > 0).alias("more_known"),
-                 F.sum(F.log10((F.col("count") + 1) / F.lit(float(divisor)))).alias("more_base"),
-                 *(F.sum(F.col("scores")[k]).alias(f"more_{k}") for k in parts)))
+    begun = stored(rows.mapInPandas(add_up, "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, "
+                                            "scores array<double>, others array<binary>, times array<long>"), "text-scores")
+    times = F.col("times")
+
+    def other_uses(recall: float, k: int) -> Column:
+        """What a word adds to a text's score: its first use, then the repeated ones."""
+        chance = F.col("rates")[k]
+        repeated = F.aggregate(F.sequence(F.lit(1).cast("long"), times - 1), F.lit(0.0), lambda total, earlier: total + F.log10(
+            recall * F.pow(F.lit(10.0), chance) + earlier))
+        return chance + math.log10(recall) + F.when(times > 1, repeated).otherwise(0.0)
+
+    modes = [(recall, k) for recall in RECALL for k in range(kinds)]
+    rest = (begun.select("row", F.explode(F.arrays_zip("others", "times")).alias("other"))
+            .select("row", F.col("other.others").alias("word"), F.col("other.times").alias("times")).join(rated, "word").groupBy("row")
+            .agg(F.sum(F.when(F.col("count") > 0, times)).alias("more_known"),
+                 F.sum(times * F.log10((F.col("count") + 1) / F.lit(float(divisor)))).alias("more_base"),
+                 *(F.sum(other_uses(*mode)).alias(f"more_{k}") for k, mode in enumerate(modes))))
     more = lambda name: F.coalesce(name, F.lit(0))
     totals = begun.join(rest, "row", "left").select(
         "doc_id", "training", "n_tokens", (F.col("n_known") + more("more_known")).alias("n_known"),
         (F.col("base_score") + more("more_base")).alias("base_score"),
-        F.array(*(F.col("scores")[k] + more(f"more_{k}") for k in parts)).alias("scores"))
+        F.array(*(F.col("scores")[k] + more(f"more_{k}") for k in range(len(modes)))).alias("scores"))
     best = F.array_max("scores")
-    mean = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.pow(F.lit(10.0), s - best)) / len(parts)
+    mean = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.pow(F.lit(10.0), s - best)) / len(modes)
+    length = (F.col("n_tokens") - 1) * math.log10(1 - end) + math.log10(end)
     return totals.select("doc_id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-                         "base_score", (best + F.log10(mean)).alias("score"))
+                         "base_score", (best + F.log10(mean) + length).alias("score"))
 
 
 def run_lattice_score(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
