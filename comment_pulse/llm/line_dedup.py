@@ -1,10 +1,13 @@
 """Delete runs of lines that an earlier document, or an earlier part of the same
 document, already holds.
 
-The unit of comparison is a window: consecutive lines that together reach
-`min_words` words.  Every window is kept and compared by its whole content, so a
-shared run of at least `min_words` words is always found.  All but the first
-occurrence of a window are deleted; overlapping and adjoining ones form maximal runs.
+Documents are winnowed: of every window, that is of consecutive lines which together
+reach `min_words` words, the line with the smallest hash becomes a fingerprint.  Equal
+windows have equal fingerprints, so a shared run of at least `min_words` words is always
+found.  Fingerprints that occur at one place only are dropped.  Around the others, the
+match is extended both ways to the windows that chose them, which are compared by their
+whole content.  All but the first occurrence of a window are deleted; overlapping and
+adjoining ones form maximal runs.
 
 Lines are compared by their words in lower case; lines without words neither
 match nor break a run.  "Earlier" means a smaller document id, then a smaller
@@ -26,11 +29,12 @@ from comment_pulse.sources.tables import read_table
 
 MIN_WORDS = 50
 
-_WINDOW_SCHEMA = "doc_id long, fingerprint long, content long, first_line int, last_line int, n_words int"
+_FINGERPRINT_SCHEMA = ("doc_id long, fingerprint long, line int, "
+                       "windows array<struct<content: long, first_line: int, last_line: int>>")
 
 
-def _window_rows(ids: np.ndarray, texts: pa.Array, min_words: int) -> pa.RecordBatch:
-    """Every window of a slice of texts with its smallest line hash."""
+def _fingerprint_rows(ids: np.ndarray, texts: pa.Array, min_words: int) -> pa.RecordBatch:
+    """The window minima of a slice of texts, each with the windows that chose it."""
     words = hash_words(texts)
     changed = (np.diff(words.row, prepend=-1) != 0) | (np.diff(words.line, prepend=-1) != 0)
     starts = np.flatnonzero(changed)
@@ -45,30 +49,37 @@ def _window_rows(ids: np.ndarray, texts: pa.Array, min_words: int) -> pa.RecordB
     end = np.flatnonzero(back >= 0)
     end = end[(row[back[end]] == row[end]) & (last[back[end]] != end)]
     first, last = np.append(first, back[end]), np.append(last[first], end)
-    smallest = lines[first]
+    smallest = first.copy()  # the first of equally small lines
     growing, step = np.flatnonzero(last > first), 1
     while len(growing):
-        smallest[growing] = np.minimum(smallest[growing], lines[first[growing] + step])
+        following = first[growing] + step
+        smallest[growing] = np.where(lines[following] < lines[smallest[growing]], following, smallest[growing])
         step += 1
         growing = growing[first[growing] + step <= last[growing]]
-    return pa.record_batch([
-        pa.array(ids[row[first]]), pa.array(smallest.view(np.int64)),
+    order = np.argsort(smallest, kind="stable")
+    first, last = first[order], last[order]
+    chosen, begins = np.unique(smallest[order], return_index=True)
+    windows = pa.StructArray.from_arrays([
         pa.array(run_hashes(lines, first, last + 1).view(np.int64)),
         pa.array(number[first].astype(np.int32)), pa.array(number[last].astype(np.int32)),
-        pa.array((ends[last] - starts[first]).astype(np.int32)),
-    ], names=["doc_id", "fingerprint", "content", "first_line", "last_line", "n_words"])
+    ], ["content", "first_line", "last_line"])
+    return pa.record_batch([
+        pa.array(ids[row[chosen]]), pa.array(lines[chosen].view(np.int64)), pa.array(number[chosen].astype(np.int32)),
+        pa.ListArray.from_arrays(pa.array(np.append(begins, len(first)).astype(np.int32)), windows),
+    ], names=["doc_id", "fingerprint", "line", "windows"])
 
 
-def line_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row for each window of each document in `docs` (doc_id, text)."""
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def line_fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The lines that are the smallest of a window, for each document in `docs` (doc_id,
+    text), with those windows."""
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, texts in text_slices(batch.column(1)):
-                yield _window_rows(ids[first: first + len(texts)], texts, min_words)
+                yield _fingerprint_rows(ids[first: first + len(texts)], texts, min_words)
 
     usable = pass_few_texts(docs).select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    return usable.mapInArrow(windows, _WINDOW_SCHEMA)
+    return usable.mapInArrow(fingerprints, _FINGERPRINT_SCHEMA)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -78,7 +89,10 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Documents with fewer than `min_words` words, null or empty texts and null ids
     yield no row.
     """
-    windows = stored(line_windows(docs, min_words), "line-windows")
+    found = stored(line_fingerprints(docs, min_words), "line-fingerprints")
+    repeated = found.groupBy("fingerprint").agg(F.count("*").alias("places")).where("places > 1")
+    windows = stored(found.join(repeated, "fingerprint", "left_semi").select("doc_id", "fingerprint", F.inline("windows")),
+                     "repeated-windows")
     position = F.struct("doc_id", "first_line", "last_line")
     earliest = (windows.groupBy("fingerprint", "content")
                 .agg(F.min(position).alias("source"), F.max(position).alias("latest"))
