@@ -44,6 +44,7 @@ EM_ROUNDS = 2
 GENERAL_RATE = 0.15              # share of a kind's unused chance that goes to words of other kinds
 RECALL = (300.0, 3000.0, 30000.0)  # how many words a text needs until its own rates weigh as much as its kind's
 _COUNTER_SIZE = 300_000          # words counted in a task before they are passed on
+_BLOCK_BYTES = 200_000           # words spelt at once
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -155,6 +156,19 @@ def count_words(docs: DataFrame, part: Column, parts: int) -> DataFrame:
                                                          for k in range(parts))).cast("array<long>").alias("by_part")))
 
 
+def _word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join batches until their column `word` reaches _BLOCK_BYTES."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch["word"].str.len().sum()
+        if size >= _BLOCK_BYTES:
+            yield pd.concat(waiting, ignore_index=True)
+            waiting, size = [], 0
+    if sum(map(len, waiting)):
+        yield pd.concat(waiting, ignore_index=True)
+
+
 def fit_pieces(words: DataFrame, ranks: dict[bytes, int], kinds: int, rounds: int = EM_ROUNDS) -> list[Weights]:
     """Each kind's weights of the usable pieces, fitted to the kind's distinct words."""
     pieces = usable_pieces(ranks)
@@ -166,7 +180,7 @@ def fit_pieces(words: DataFrame, ranks: dict[bytes, int], kinds: int, rounds: in
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pieces, weights = shared.value
             lattice, counts = Lattice(pieces), np.zeros((kinds, 2, len(pieces)))
-            for batch in batches:
+            for batch in _word_blocks(batches):
                 by_part = np.array(batch["by_part"].tolist()).reshape(len(batch), -1)
                 for k in range(kinds):
                     counts[k] += lattice.expected(batch["word"][by_part[:, k] > 0].tolist(), weights[k])
@@ -237,11 +251,10 @@ def score_texts(docs: DataFrame, training: Column, ranks_path: str, kind: Column
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, weights = model.value
         lattice = Lattice(pieces)
-        for batch in batches:
-            if len(batch):
-                by_kind = np.array(batch["by_part"].tolist())[:, :kinds]
-                chances = rates.log10(by_kind, lattice.log_probabilities(batch["word"].tolist(), weights))
-                yield pd.DataFrame({"word": batch["word"], "uses": batch["uses"], "count": by_kind.sum(axis=1), "rates": list(chances)})
+        for batch in _word_blocks(batches):
+            by_kind = np.array(batch["by_part"].tolist())[:, :kinds]
+            chances = rates.log10(by_kind, lattice.log_probabilities(batch["word"].tolist(), weights))
+            yield pd.DataFrame({"word": batch["word"], "uses": batch["uses"], "count": by_kind.sum(axis=1), "rates": list(chances)})
 
     rated = stored(counts.mapInPandas(rate, "word binary, uses long, count long, rates array<double>"), "word-rates")
     top = _most_used(rated, min(frequent_words, 20 * FREQUENT_WORDS // kinds))
