@@ -96,8 +96,8 @@ def frequent_words(docs: DataFrame) -> bytes:
     mixed = F.array_join(F.regexp_extract_all("text", F.lit(_MIXED_STRING), F.lit(0)), " ")
     names = F.array_join(F.regexp_extract_all(mixed, F.lit(_NAME_PART), F.lit(0)), " ")
     plain = docs.select(F.concat_ws(" ", F.regexp_replace("text", _MIXED_STRING, " "), names).alias("text"))
-    counts = stored(count_words(plain, F.lit(True), F.lit(0), 1), "dictionary-words").where("length(word) between 3 and 60")
-    top = counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
+    counts = stored(count_words(plain, F.lit(0), 1), "dictionary-words").where("length(word) between 3 and 60")
+    top = counts.orderBy(F.desc("uses"), "word").limit(DICTIONARY_WORDS).collect()
     return b" ".join(bytes(r["word"]) for r in reversed(top))[-DICTIONARY_BYTES:] or b"password = "
 
 
