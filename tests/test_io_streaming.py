@@ -173,6 +173,23 @@ def test_stream_aggregates_survive_splits_and_restarts(spark, sf_mid, tmp_path):
     assert index_store.latest_writes(spark, rq).count() == counts.get("unparsable", 0) + counts.get("no_comment", 0)
 
 
+def test_reading_a_large_batch_is_shared_by_many_tasks(spark, tmp_path):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    target = str(tmp_path / "table")
+    for _ in range(2):  # the second write supersedes the first
+        index_store.write_batch(spark.range(400), target, "id", 7)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = index_store.latest_writes(spark, target).select("id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r["id"] for r in rows) == list(range(400))
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_post_stream_matches_batch_reports(spark, sf_mid, tmp_path):
     got = jobs.post_sentiment_stream(read_log_stream(spark, sf_mid, "feed_records.parquet"),
                                      str(tmp_path / "o"), str(tmp_path / "c"))
