@@ -293,3 +293,15 @@ def test_caption_vs_comments_covers_captioned_commented_posts(spark, sf_small):
     want = {k: n for k, n in commented.items() if k in latest and latest[k]["caption"] is not None}
     assert {r.post_key: r.comments for r in got} == want
     assert all(r.caption_prediction in (0.0, 1.0) and 0.0 <= r.mean_prediction <= 1.0 for r in got)
+
+
+def test_a_large_corpus_is_fitted_by_few_tasks(spark, monkeypatch):
+    class Tasks:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    records = spark.range(40).selectExpr("id AS line_no", "concat('word ', id) AS comment", "int(id % 2) AS positive")
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 1)
+    assert M.fit_sentiment_model(records, pipeline=Tasks()) == (M.FEW_TASKS, 40)
+    assert M.fit_sentiment_model(records, partitions=20, pipeline=Tasks()) == (20, 40)
+    assert M.reporting_tasks(3) == 3
