@@ -1,4 +1,8 @@
-"""Join documents whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
+"""Join documents whose sets of word 5-grams have a Jaccard similarity of 0.5 or more.
+
+One changed word takes five n-grams out of a set, so a copy of 60 words with three
+changes has a similarity of about 0.6 to the original, and two such copies have less.
+Different texts rarely reach 0.3.
 
 Texts with equal sets form one class and are compared once.  Classes are then
 split recursively on sampled tokens: a run samples about one n-gram of each set
@@ -34,12 +38,12 @@ from comment_pulse.llm.wordhash import hash_words, mix, run_hashes, shingles, te
 from comment_pulse.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+SIMILARITY = 0.5
 TARGET_RECALL = 0.99
 DEPTH = 3            # samples on which a bucket may be split
 SMALL_BUCKET = 16    # classes in a bucket that are compared pair by pair
 SKETCH = 128         # smallest hashes kept for the first comparison
-MARGIN = 0.2         # distance below the threshold at which the sketch rejects, over five standard errors
+MARGIN = 0.2         # distance below the threshold at which the sketch rejects, over four standard errors
 BLOCK_CLASSES = 512  # classes of a large group that are compared at once with as many others
 BLOCK_BYTES = 1 << 23
 
@@ -104,9 +108,9 @@ def shingle_sets(docs: DataFrame, similarity: float = SIMILARITY, recall: float
 def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs a < b of classes (doc_id, samples) that met in a small bucket, and the
     groups (doc_id, component) of classes that met in large ones.  No pair lies within a group."""
-    slot = lambda sample: F.pmod(sample.bitwiseAND(255), F.lit(DEPTH))
-    nodes = classes.select("doc_id", F.explode(F.filter("samples", lambda s: slot(s) == 0)).alias("sample"))
-    nodes = nodes.withColumn("bucket", F.col("sample"))
+    slot = lambda sample: sample.bitwiseAND(255).cast("short")
+    nodes = classes.select("doc_id", F.explode(F.filter("samples", lambda s: slot(s) % DEPTH == 0)).alias("bucket"))
+    nodes = nodes.withColumn("slot", slot(F.col("bucket")))
     pairs = None
     for level in range(DEPTH):
         nodes = stored(nodes, "bucket-members")
@@ -117,10 +121,10 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
                  .join(small.select("bucket", F.col("doc_id").alias("b")), "bucket").where("a < b").select("a", "b"))
         pairs = found if pairs is None else pairs.union(found)
         if level + 1 < DEPTH:
-            following = F.filter("samples", lambda s: s.bitwiseAND(255) == F.col("sample").bitwiseAND(255) + 1)
-            nodes = (large.select("doc_id", "bucket", "sample").join(classes, "doc_id")
+            following = F.filter("samples", lambda s: slot(s) == F.col("slot") + 1)
+            nodes = (large.select("doc_id", "bucket", "slot").join(classes, "doc_id")
                      .select("doc_id", "bucket", F.explode(following).alias("sample"))
-                     .withColumn("bucket", F.xxhash64("bucket", "sample")))
+                     .select("doc_id", F.xxhash64("bucket", "sample").alias("bucket"), slot(F.col("sample")).alias("slot")))
     groups = component_of(large.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))).withColumnRenamed("node", "doc_id")
     group_of = lambda side: groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"group_{side}"))
     apart = (pairs.distinct().join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
@@ -222,18 +226,23 @@ def _with_both(pairs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b")
 
 
-def similar_classes(classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links between classes (doc_id, samples, shingles) that are at least this similar:
-    a is connected to b, and the sum of n_links over its rows counts the classes similar to a."""
-    pairs, groups = candidate_pairs(classes.select("doc_id", "samples"))
-    compared = stored(_with_both(pairs, classes, 4 * SKETCH)
+def similar_classes(sets: DataFrame, first_ids: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links between classes that are at least this similar: a is connected to b, and the
+    sum of n_links over its rows counts the classes similar to a.  The sets (doc_id,
+    samples, shingles) whose doc_id is in `first_ids` stand for the classes."""
+    pairs, groups = candidate_pairs(sets.select("doc_id", "samples").join(first_ids, "doc_id", "left_semi"))
+    # All ids in pairs are first ones, so that the sketches alone are shuffled here.
+    compared = stored(_with_both(pairs, sets, 4 * SKETCH)
                       .select("a", "b", sketch_similarity("left", "right").alias("estimate"))
                       .where(F.col("estimate") >= similarity - MARGIN), "near-pairs")
-    similar = (_with_both(compared.select("a", "b"), classes, 2 ** 31 - 1)
+    # Few sets are compared in full, so only these are joined again.
+    ids = compared.select(F.explode(F.array("a", "b")).alias("doc_id")).union(groups.select("doc_id")).distinct()
+    whole = stored(sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi"), "compared-sets")
+    similar = (_with_both(compared.select("a", "b"), whole, 2 ** 31 - 1)
                .where(set_similarity("left", "right") >= similarity).select("a", "b"))
     one = F.lit(1).cast("long").alias("n_links")
     ends = F.explode(F.array(F.struct("a", "b", one), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), one)))
-    return similar.select(ends.alias("link")).select("link.*").union(group_links(groups, classes, similarity))
+    return similar.select(ends.alias("link")).select("link.*").union(group_links(groups, whole, similarity))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
@@ -247,8 +256,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     sets = stored(shingle_sets(docs, similarity, recall), "shingle-sets")
     groups = stored(sets.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "set-classes")
     # The first document of each class stands for all of them.
-    classes = sets.join(groups.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = stored(similar_classes(classes, similarity), "similar-classes")
+    links = stored(similar_classes(sets, groups.select(F.col("first_id").alias("doc_id")), similarity), "similar-classes")
     degree = links.groupBy(F.col("a").alias("first_id")).agg(F.sum("n_links").alias("n_links"))
     known = (groups.join(component_of(links.select("a", "b")).withColumnRenamed("node", "first_id"), "first_id", "left")
              .join(degree, "first_id", "left")
