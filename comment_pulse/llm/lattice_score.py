@@ -27,7 +27,6 @@ from collections.abc import Iterator
 from itertools import chain, repeat
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -76,27 +75,40 @@ class Lattice:
     """Segmentations of many words at once into weighted pieces."""
 
     def __init__(self, pieces: list[bytes]) -> None:
-        self._sizes = np.array([len(piece) for piece in pieces])
-        self._found = ahocorasick.Automaton()
-        for k, piece in enumerate(pieces):
-            self._found.add_word(piece.decode("latin-1"), k)
-        self._found.make_automaton()
+        self._count = len(pieces)
+        # Prefixes of pieces, numbered so that those that go on come first: only they have a row of next bytes.
+        known = {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
+        longer = {prefix[:-1] for prefix in known if prefix}
+        number = {prefix: k for k, prefix in enumerate(chain(sorted(longer | {b""}), known - longer - {b""}))}
+        self._next = np.full((len(longer | {b""}), 256), -1, np.int32)
+        for prefix, k in number.items():
+            if prefix:
+                self._next[number[prefix[:-1]], prefix[-1]] = k
+        self._piece = np.full(len(number), -1, np.int32)
+        self._piece[[number[piece] for piece in pieces]] = np.arange(len(pieces))
+        self._root = number[b""]
 
     def _steps(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
         """The positions where words start and end in their joined text and, by distance
-        from the word's start, the pieces that end there: their starts, ends, numbers,
+        from the word's start, the pieces that start there: their starts, ends, numbers,
         and whether the word ends with them."""
-        text = b"\n".join(b" " + word for word in words)
-        found = np.fromiter(chain.from_iterable(self._found.iter(text.decode("latin-1"))), np.int64).reshape(-1, 2)
+        text = np.frombuffer(b"".join(b" " + word + b"\n" for word in words), np.uint8)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         word_starts = np.cumsum(sizes + 1) - sizes - 1
-        end, piece = found[:, 0] + 1, found[:, 1]
-        word = np.searchsorted(word_starts, end, "right") - 1
-        distance = end - word_starts[word]
-        order = np.argsort(distance, kind="stable")
+        at, prefix, size, found = np.arange(len(text)), np.full(len(text), self._root), 0, []
+        while len(at):  # no piece holds a line end, so none goes on after its word
+            prefix, size = self._next[prefix, text[at + size]], size + 1
+            piece = self._piece[prefix]
+            whole = (prefix >= 0) & (piece >= 0)
+            found.append((at[whole], at[whole] + size, piece[whole]))
+            longer = (prefix >= 0) & (prefix < len(self._next))
+            at, prefix = at[longer], prefix[longer]
+        start, end, piece = map(np.concatenate, zip(*found, strict=True)) if found else np.zeros((3, 0), np.int64)
+        distance = start - np.repeat(word_starts, sizes + 1)[start]
+        order = np.argsort(distance.astype(np.min_scalar_type(distance.max(initial=0))), kind="stable")
         cuts = np.flatnonzero(np.diff(distance[order])) + 1
-        columns = (end - self._sizes[piece], end, piece, end == (word_starts + sizes)[word])
-        steps = list(zip(*(np.split(column[order], cuts) for column in columns), strict=True)) if len(end) else []
+        columns = (start, end, piece, text[end] == ord("\n")) if len(end) else ()
+        steps = list(zip(*(np.split(column[order], cuts) for column in columns), strict=True))
         return word_starts, word_starts + sizes, steps
 
     @staticmethod
@@ -104,10 +116,9 @@ class Lattice:
         """Log probability of reaching each position of the joined words."""
         reach = np.full(ends[-1] + 1 if len(ends) else 1, -np.inf)
         reach[starts] = 0.0
-        for start, end, piece, last in steps:
-            first = np.flatnonzero(np.diff(end, prepend=-1))
+        for start, end, piece, last in steps:  # pieces of one step have different ends
             weight = np.where(last, weights.last[piece], weights.inside[piece])
-            reach[end[first]] = np.logaddexp.reduceat(reach[start] + weight, first)
+            reach[end] = np.logaddexp(reach[end], reach[start] + weight)
         return reach
 
     def log_probabilities(self, words: list[bytes], kinds: list[Weights]) -> np.ndarray:
@@ -122,10 +133,10 @@ class Lattice:
         reach = self._forward(starts, ends, steps, weights)
         left = np.zeros(len(reach))  # share of segmentations that pass a position
         left[ends] = 1.0
-        counts = np.zeros((2, len(self._sizes)))
+        counts = np.zeros((2, self._count))
         for start, end, piece, last in reversed(steps):
             share = left[end] * np.exp(reach[start] + np.where(last, weights.last[piece], weights.inside[piece]) - reach[end])
-            left[start] += share  # pieces with one end have different starts
+            np.add.at(left, start, share)
             np.add.at(counts[0], piece, share)
             np.add.at(counts[1], piece[last], share[last])
         return counts
