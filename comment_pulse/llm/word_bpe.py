@@ -31,7 +31,7 @@ from comment_pulse.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK_BYTES = 32 << 20          # larger blocks mention a word less often, so less is shuffled
 MENTIONS_AT_ONCE = 200_000
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 100
 CHANGED = "the documents changed between two passes over them; store them first"
 
 
@@ -48,23 +48,32 @@ def word_numbers(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return np.asarray(pc.list_value_length(words), np.int64), words.flatten().dictionary_encode()
 
 
+def free_unused() -> None:
+    """Give memory back that a worker still keeps from earlier blocks: Arrow's, and that
+    of arrays and tokenizers, which comes from the system's own pool."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]]:
     """For about every BLOCK_BYTES of text: ids, words per text, words as numbers, and the
     distinct words that the numbers stand for."""
     def joined() -> tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]:
         ids, sizes, words = zip(*waiting, strict=True)
+        waiting.clear()
         words = pa.chunked_array(words).unify_dictionaries()
         return (pa.concat_arrays(ids), np.concatenate(sizes),
                 np.concatenate([np.asarray(w.indices, np.uint32) for w in words.chunks]), words.chunk(0).dictionary)
 
-    pa.default_memory_pool().release_unused()  # this worker may have held other blocks before
+    free_unused()
     waiting, size = [], 0
     for batch in batches:
         waiting.append((batch["doc_id"], *word_numbers(batch["text"])))
         size += batch["text"].nbytes
         if size >= BLOCK_BYTES:
             yield joined()
-            waiting, size = [], 0
+            free_unused()
+            size = 0
     if sum(len(w[0]) for w in waiting):
         yield joined()
 
@@ -100,6 +109,37 @@ def _token_lists(mentions: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
                            names=["block", "numbers", "sizes", "ids"])
 
 
+def place_tokens(batches: Iterable[pa.RecordBatch], piece_of: list[str]) -> Iterator[pa.RecordBatch]:
+    """The tokens of a block's texts, and their pieces joined by spaces, some texts at a time."""
+    rows = [batch.slice(k, 1) for batch in batches for k in range(len(batch))]
+    blocks, words = ([row for row in rows if row["docs"][0].is_valid == is_block] for is_block in (True, False))
+    if not blocks or not words:
+        raise RuntimeError(CHANGED)
+    free_unused()
+    numbers, sizes, ids = (np.concatenate([unpack(row[c][0].as_py(), kind) for row in words])
+                           for c, kind in (("numbers", np.int64), ("sizes", np.int64), ("ids", np.uint32)))
+    starts, counts = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+    starts[numbers], counts[numbers] = bounds(sizes)[:-1], sizes
+    del rows, words, numbers, sizes
+    pieces = pa.array(piece_of, pa.large_string())
+    for row in blocks:
+        docs = row["docs"].flatten()
+        mentioned, words_of = unpack(row["numbers"][0].as_py(), np.uint32), bounds(unpack(row["sizes"][0].as_py()))
+        free_unused()
+        for first in range(0, len(docs), TEXTS_AT_ONCE):  # keeps the arrays below small
+            at = words_of[first: first + TEXTS_AT_ONCE + 1]
+            part = mentioned[at[0]: at[-1]]
+            tokens = ids[runs(starts[part], counts[part])].astype("<u4", copy=False)
+            at = bounds(counts[part])[at - at[0]]
+            text = pieces.take(pa.array(tokens))
+            ends, joined = np.frombuffer(text.buffers()[1], np.int64, len(text) + 1)[at], text.buffers()[2] or b""
+            packed, joined = memoryview(tokens).cast("B"), memoryview(joined)
+            yield pa.record_batch({
+                "doc_id": docs[first: first + TEXTS_AT_ONCE],
+                "token_ids": pa.array([packed[4 * a: 4 * b] for a, b in zip(at, at[1:], strict=False)], pa.binary()),
+                "decoded": pa.array([bytes(joined[a: max(a, b - 1)]) for a, b in zip(ends, ends[1:], strict=False)], pa.string())})
+
+
 def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, token_ids (packed little-endian unsigned 32-bit integers) and decoded, the
     text that the ids stand for, of every row of `docs` (doc_id, text).
@@ -119,6 +159,7 @@ def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Mentions of a word are neighbours, so only the last word can occur in two batches.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
+        free_unused()
         encoder, last, last_ids, waiting, size = Tokenizer.from_str(shared.value), None, None, [], 0
         for batch in batches:
             if not len(batch):
@@ -139,30 +180,8 @@ def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         if waiting:
             yield _token_lists(waiting)
 
-    def place(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        """The tokens of a block's texts, and their pieces joined by spaces."""
-        if not len(blocks) or not len(words):
-            raise RuntimeError(CHANGED)
-        pa.default_memory_pool().release_unused()
-        numbers, sizes, ids = (np.concatenate([unpack(v) for v in words[c].to_pylist()]) for c in ("numbers", "sizes", "ids"))
-        starts, counts = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
-        starts[numbers], counts[numbers] = bounds(sizes)[:-1], sizes
-        pieces = pa.array(piece_of.value, pa.large_string())
-        made = {"doc_id": [], "token_ids": [], "decoded": []}
-        for row in blocks.select(["docs", "sizes", "numbers"]).to_batches(1):
-            made["doc_id"].append(row["docs"].flatten())
-            mentioned, words_of = unpack(row["numbers"][0].as_py(), np.uint32), bounds(unpack(row["sizes"][0].as_py()))
-            for first in range(0, len(words_of) - 1, TEXTS_AT_ONCE):  # keeps the arrays below small
-                at = words_of[first: first + TEXTS_AT_ONCE + 1]
-                part = mentioned[at[0]: at[-1]]
-                tokens = ids[runs(starts[part], counts[part])].astype("<u4")
-                at = bounds(counts[part])[at - at[0]]
-                text = pieces.take(pa.array(tokens))
-                ends, joined = np.frombuffer(text.buffers()[1], np.int64, len(text) + 1)[at], text.buffers()[2] or b""
-                packed, joined = memoryview(tokens).cast("B"), memoryview(joined)
-                made["token_ids"].append(pa.array([packed[4 * a: 4 * b] for a, b in zip(at, at[1:], strict=False)], pa.binary()))
-                made["decoded"].append(pa.array([bytes(joined[a: max(a, b - 1)]) for a, b in zip(ends, ends[1:], strict=False)], pa.string()))
-        return pa.table({name: pa.chunked_array(parts) for name, parts in made.items()})
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return place_tokens(batches, piece_of.value)
 
     words = texts.mapInArrow(lambda b: _split(b, True), "block long, number int, word string")
     encoded = (words.repartition("word").sortWithinPartitions("word")
@@ -170,7 +189,7 @@ def encode_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     blocks = texts.mapInArrow(lambda b: _split(b, False), T.StructType([
         T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(id_type)),
         T.StructField("sizes", T.BinaryType()), T.StructField("numbers", T.BinaryType())]))
-    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(place, T.StructType([
+    return blocks.unionByName(encoded, allowMissingColumns=True).groupBy("block").applyInArrow(place, T.StructType([
         T.StructField("doc_id", id_type), T.StructField("token_ids", T.BinaryType()),
         T.StructField("decoded", T.StringType())]))
 

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -32,3 +33,17 @@ def test_texts_are_encoded_as_by_the_library(spark):
             assert list(np.frombuffer(found[k]["token_ids"], "<u4")) == ids
             assert found[k]["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert word_bpe.encode_tokens(docs.limit(0), path).count() == 0
+
+
+def test_a_block_gives_few_texts_at_a_time():
+    texts = pa.record_batch({"doc_id": list(range(1234)), "text": [f"a b{k % 7}" for k in range(1234)]})
+    words, blocks = (next(word_bpe._split(iter([texts]), distinct)) for distinct in (True, False))
+    number = words["number"].to_numpy()
+    tokens = word_bpe._token_lists([(words["block"].to_numpy(), number, np.ones(len(number), np.int64), number)])
+    rows = [pa.Table.from_batches([b]) for b in (blocks, tokens)]
+    group = pa.concat_tables([rows[0].append_column("ids", pa.nulls(1, pa.binary())),
+                              rows[1].append_column("docs", pa.nulls(1, blocks["docs"].type)).select([*blocks.schema.names, "ids"])])
+    found = list(word_bpe.place_tokens(group.to_batches(), [f"{word} " for word in words["word"].to_pylist()]))
+    assert [len(batch) for batch in found] == [100] * 12 + [34]
+    assert pa.Table.from_batches(found).select(["doc_id", "decoded"]).to_pylist() == [
+        {"doc_id": k, "decoded": text} for k, text in enumerate(texts["text"].to_pylist())]
