@@ -46,6 +46,8 @@ SKETCH = 128         # smallest hashes kept for the first comparison
 MARGIN = 0.2         # distance below the threshold at which the sketch rejects, over four standard errors
 BLOCK_CLASSES = 512  # classes of a large group that are compared at once with as many others
 BLOCK_BYTES = 1 << 23
+BITS_PER_ID = 16     # of the bit map that finds the rows of some documents
+MAP_BITS = 1 << 26
 
 _HASH_BITS = np.uint64(40)
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -105,31 +107,48 @@ def shingle_sets(docs: DataFrame, similarity: float = SIMILARITY, recall: float
             .mapInArrow(sets, _SET_SCHEMA))
 
 
-def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs a < b of classes (doc_id, samples) that met in a small bucket, and the
-    groups (doc_id, component) of classes that met in large ones.  No pair lies within a group."""
+def likely_rows(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of `table` whose doc_id is in `ids`, and a few others.
+
+    Every task checks its rows against a bit map of hashed ids, so that a join with
+    `ids` afterwards shuffles little of a wide table.  The map has a bounded size; with
+    very many ids more of the other rows pass.
+    """
+    count = ids.agg(F.approx_count_distinct("doc_id")).first()[0]
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(min(MAP_BITS, 64 + BITS_PER_ID * count)))
+    word, place = F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(63).cast("int").alias("place")
+    marks = ids.select(word, place).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("marks"))
+    return (table.select("*", word, place).join(F.broadcast(marks), "word")
+            .where(F.getbit("marks", F.col("place")) == 1).select(table.columns))
+
+
+def candidate_pairs(sets: DataFrame, first_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs a < b of classes that met in a small bucket, and the groups (doc_id,
+    component) of classes that met in large ones.  No pair lies within a group.
+    The sets (doc_id, samples) whose doc_id is in `first_ids` stand for the classes."""
     slot = lambda sample: sample.bitwiseAND(255).cast("short")
-    nodes = classes.select("doc_id", F.explode(F.filter("samples", lambda s: slot(s) % DEPTH == 0)).alias("bucket"))
+    samples_at = lambda level: sets.select("doc_id", F.filter("samples", lambda s: slot(s) % DEPTH == level).alias("samples"))
+    nodes = samples_at(0).join(first_ids, "doc_id", "left_semi").select("doc_id", F.explode("samples").alias("bucket"))
     nodes = nodes.withColumn("slot", slot(F.col("bucket")))
     pairs = None
     for level in range(DEPTH):
         nodes = stored(nodes, "bucket-members")
         buckets = nodes.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("first_id")).where("members > 1")
-        full = nodes.join(buckets, "bucket")
+        full = stored(nodes.join(buckets, "bucket"), "shared-buckets")
         small, large = full.where(F.col("members") <= SMALL_BUCKET), full.where(F.col("members") > SMALL_BUCKET)
         found = (small.select("bucket", F.col("doc_id").alias("a"))
                  .join(small.select("bucket", F.col("doc_id").alias("b")), "bucket").where("a < b").select("a", "b"))
         pairs = found if pairs is None else pairs.union(found)
         if level + 1 < DEPTH:
             following = F.filter("samples", lambda s: slot(s) == F.col("slot") + 1)
-            nodes = (large.select("doc_id", "bucket", "slot").join(classes, "doc_id")
+            nodes = (large.select("doc_id", "bucket", "slot").join(likely_rows(samples_at(level + 1), large), "doc_id")
                      .select("doc_id", "bucket", F.explode(following).alias("sample"))
                      .select("doc_id", F.xxhash64("bucket", "sample").alias("bucket"), slot(F.col("sample")).alias("slot")))
     groups = component_of(large.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))).withColumnRenamed("node", "doc_id")
     group_of = lambda side: groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"group_{side}"))
     apart = (pairs.distinct().join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
              .where(F.coalesce(F.col("group_a") != F.col("group_b"), F.lit(True))))
-    return apart.select("a", "b"), groups
+    return stored(apart.select("a", "b"), "candidate-pairs"), groups
 
 
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -230,14 +249,14 @@ def similar_classes(sets: DataFrame, first_ids: DataFrame, similarity: float = S
     """Links between classes that are at least this similar: a is connected to b, and the
     sum of n_links over its rows counts the classes similar to a.  The sets (doc_id,
     samples, shingles) whose doc_id is in `first_ids` stand for the classes."""
-    pairs, groups = candidate_pairs(sets.select("doc_id", "samples").join(first_ids, "doc_id", "left_semi"))
+    pairs, groups = candidate_pairs(sets, first_ids)
+    ids_of = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     # All ids in pairs are first ones, so that the sketches alone are shuffled here.
-    compared = stored(_with_both(pairs, sets, 4 * SKETCH)
+    compared = stored(_with_both(pairs, likely_rows(sets, ids_of(pairs)), 4 * SKETCH)
                       .select("a", "b", sketch_similarity("left", "right").alias("estimate"))
                       .where(F.col("estimate") >= similarity - MARGIN), "near-pairs")
     # Few sets are compared in full, so only these are joined again.
-    ids = compared.select(F.explode(F.array("a", "b")).alias("doc_id")).union(groups.select("doc_id")).distinct()
-    whole = stored(sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi"), "compared-sets")
+    whole = stored(likely_rows(sets.select("doc_id", "shingles"), ids_of(compared).union(groups.select("doc_id"))), "compared-sets")
     similar = (_with_both(compared.select("a", "b"), whole, 2 ** 31 - 1)
                .where(set_similarity("left", "right") >= similarity).select("a", "b"))
     one = F.lit(1).cast("long").alias("n_links")
