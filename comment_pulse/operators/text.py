embed_comments: keep one running sum per comment

Symptom: embedding comments spilled to disk, 19 MB on a 0.05 GB input, and held up to 2134 MB in an executor.
Evidence: the aggregation gathered the 50-number vector of every word of a comment into a list before adding them up, and past 128 comments it sorted all these vectors, both before and after the shuffle.
Fix: mean_word_vectors sums each vector component on its own, so a task keeps 50 running sums per comment and no list of vectors. fit_classifier, which shares the function, gains the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1142 -> 843 s, shuffle 2.49 -> 1.48 GB, spill 2.01 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 134 -> 370 MB; at 6 GB of input CPU 4654 -> 3031 s, shuffle 15.10 -> 8.99 GB, spill 13.44 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 235 -> 772 MB; with hot keys, at 1 GB of input CPU 896 -> 649 s, shuffle 2.49 -> 1.48 GB, spill 1.93 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 134 -> 370 MB.

@@ -88,17 +88,15 @@ def mean_word_vectors(filtered: DataFrame, vectors: DataFrame, key: str = "comme
     """Per row, the mean of its filtered words' vectors.
 
     Words missing from ``vectors`` add zeros but still count in the divisor, and
-    a row without words gets zeros, as the word-vector model does.  The
-    element-wise sum runs per row over that row's own words.
+    a row without words gets zeros, as the word-vector model does.  Each component
+    is summed on its own, so a task holds one running sum per row instead of the
+    vectors of all its words.
     """
-    zeros = F.array_repeat(F.lit(0.0), size)
     joined = _words(filtered, key).join(vectors, "word", "left")
-    summed = (joined.groupBy(key)
-                    .agg(F.first("_n").alias("_n"),
-                         F.aggregate(F.collect_list(F.coalesce(F.col("vector"), zeros)), zeros,
-                                     lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("_sum")))
-    vec = F.when(F.col("_n") > 0, F.transform("_sum", lambda x: x / F.col("_n"))).otherwise(zeros)
-    return summed.select(key, vec.alias("vector"))
+    sums = [F.sum(F.get("vector", F.lit(i))).alias(f"_{i}") for i in range(size)]
+    summed = joined.groupBy(key).agg(F.first("_n").alias("_n"), *sums)
+    means = [F.when(F.col("_n") > 0, F.coalesce(f"_{i}", F.lit(0.0)) / F.col("_n")).otherwise(0.0) for i in range(size)]
+    return summed.select(key, F.array(*means).alias("vector"))
 
 
 def margin_from_weights(filtered: DataFrame, weights: DataFrame, intercept: float,

@@ -152,6 +152,19 @@ def test_embedding_and_fixed_weight_scores_match_python(spark, request, which):
         assert scores[k][1] == (1.0 if margin > 0 else 0.0)
 
 
+def test_mean_vectors_hold_one_sum_per_row(spark):
+    # Words and vectors are made up for the test.
+    rows = [(1, ["good", "day", "good", "rare"]), (2, []), (3, ["rare"]), (None, ["day"]), (4, ["good", "day"]),
+            (4, ["day", "day"]), (5, None)]
+    words = spark.createDataFrame(rows, "k INT, filtered_words ARRAY<STRING>")
+    vectors = spark.createDataFrame([("good", [1.0, -0.5]), ("day", [0.25, 2.0]), ("new", [9.0, 9.0])],
+                                    "word STRING, vector ARRAY<DOUBLE>")
+    means = X.mean_word_vectors(words, vectors, "k", 2)
+    assert {r.k: r.vector for r in means.collect()} == {
+        1: [2.25 / 4, 1.0 / 4], 2: [0.0, 0.0], 3: [0.0, 0.0], None: [0.25, 2.0], 4: [1.75 / 2, 5.5 / 2], 5: [0.0, 0.0]}
+    assert "collect_list" not in means._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_fixed_weights_equal_linear_model_scoring(spark):
     # Mean pooling then a linear model equals intercept + mean of per-word weights.
     # The comments are made up for the test.
