account_distinctive_words: count each account's words once

Symptom: on a 0.06 GB input the query wrote 150 MB to shuffles and read 230 MB from them.
Evidence: the counts of words per account have three uses, and each had a plan of its own. The comments were read from the shuffle, joined to their posts and split into words three times, and the counts were shuffled twice.
Fix: distinctive_words writes the counts once to the folder for intermediate tables and reads them from there. The table of words grows with the texts, so it is joined by sorting and never broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 565 s, shuffle 1.74 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.40 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 3263 -> 2218 s, shuffle 13.07 -> 10.24 GB, spill 0.01 -> 0.00 GB, read 2.23 -> 2.66 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 942 -> 942 MB; with hot keys, at 1 GB of input CPU 643 -> 523 s, shuffle 1.66 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -12,6 +12,8 @@ from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comment_pulse.session import fresh_path
+
 # Non-word characters, ASCII-only: accented letters and emoji split words.
 TOKEN_PATTERN = r"\W"
 VECTOR_SIZE = 50
@@ -55,12 +57,16 @@ def distinctive_words(owned: DataFrame, k: int = 10, owner: str = "owner_usernam
     """
     counts = (owned.select(owner, F.explode("filtered_words").alias("word"))
               .groupBy(owner, "word").agg(F.count(F.lit(1)).alias("occurrences")))
-    # Counting the column keeps both plans alike, so that Spark shuffles the counts once.
-    spread = counts.groupBy("word").agg(F.count("occurrences").alias("accounts"))
-    owners = counts.groupBy(owner).agg(F.count("occurrences").alias("_words")).select(F.count(F.lit(1))).scalar()
+    # Three uses follow.  Read from storage, the words are split, counted and shuffled once for all.
+    path = fresh_path(owned.sparkSession, "owner-words")
+    counts.write.parquet(path)
+    counts = owned.sparkSession.read.schema(counts.schema).parquet(path)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("accounts"))
+    owners = counts.groupBy(owner).agg(F.count(F.lit(1)).alias("_words")).select(F.count(F.lit(1))).scalar()
     score = F.round(F.col("occurrences") * F.log((owners + 1) / (F.col("accounts") + 1)), 6)
     best = Window.partitionBy(owner).orderBy(F.desc("score"), "word")
-    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best).cast("int"))
+    # Both sides grow with the texts, and their files are far smaller than their rows: neither is broadcast.
+    return (counts.join(spread.hint("merge"), "word").withColumn("score", score).withColumn("rank", F.row_number().over(best).cast("int"))
             .where(F.col("rank") <= k).select(owner, "rank", "word", "occurrences", "accounts", "score"))
 
 

@@ -236,6 +236,16 @@ def test_distinctive_words_match_python(spark, odd_dir):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_distinctive_words_split_the_texts_once(spark):
+    # Accounts and words are made up for the test.
+    rows = [("a", ["sun", "sun", "sea"]), ("a", ["sea"]), ("b", ["sun"]), (None, ["fog"]), ("c", []), ("d", [None]), ("e", None)]
+    found = X.distinctive_words(spark.createDataFrame(rows, "owner_username STRING, filtered_words ARRAY<STRING>"), 1)
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", 1, "sea", 2, 1, 1.832581), ("b", 1, "sun", 1, 2, 0.510826), (None, 1, "fog", 1, 1, 0.916291)}
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_training_summary_save_and_reload(spark, sf_mid, tmp_path):
     path = str(tmp_path / "model")
     summary = training.run_train_sentiment_model(spark, sf_mid, path).first()
