op2_personal_data: search only where a match can start

Symptom: finding personal data took 766 seconds of JVM CPU per GB of documents.
Evidence: nearly all of it went into one stage, the search for the seven patterns. Slow look-behinds and word boundaries were tried at every character, and each pattern copied and split the whole text even when it found nothing.
Fix: four patterns first test the next character. Mail addresses, written-out addresses and phone numbers are searched only in texts with a character or word part that every match contains. Texts without a match are no longer split.
Effect: at 0.6 GB of input CPU 861 -> 334 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 66 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7096 -> 1858 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 160 -> 44 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 398 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -25,19 +27,21 @@ from pyspark.sql import functions as F
 from comment_pulse.llm.storage import stored
 from comment_pulse.sources.tables import read_table
 
-# Each is found leftmost first, without overlaps.  The look-behinds and possessive
-# repeats only spare the search starts that can't succeed.
+# Each is found leftmost first, without overlaps.  Look-aheads at the start, look-behinds
+# and possessive repeats only spare the search starts that can't succeed.
 BASE_PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"(?=[0-9])(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE_PATTERNS = {
     "address": r"\b[A-Za-z0-9._-]{1,64}+ ?[(\[{] ?at ?[)\]}] ?[A-Za-z0-9-]{1,64}+(?: ?[(\[{] ?dot ?[)\]}] ?[A-Za-z0-9-]{1,64}+|\.[A-Za-z0-9-]{1,64}+)++",
-    "number": r"(?<![0-9+.(-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{2,3}[-. ][0-9]{4}(?![ .-]?[0-9])",
-    "person": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr)\.? \p{Lu}\p{Ll}{1,30}+(?: \p{Lu}\p{Ll}{1,30}+)?",
+    "number": r"(?=[0-9(])(?<![0-9+.(-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{2,3}[-. ][0-9]{4}(?![ .-]?[0-9])",
+    "person": r"(?=[DFHMPS])\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr)\.? \p{Lu}\p{Ll}{1,30}+(?: \p{Lu}\p{Ll}{1,30}+)?",
 }
+# Every match contains one of these.  Texts without them aren't searched for the pattern.
+NEEDED = {"email": ["@"], "phone": ["+"], "address": ["at)", "at]", "at}", "at )", "at ]", "at }"]}
 MIN_PROBABILITY = 0.9
 CONTEXT = 40   # characters before a span that the context labeler reads
 
@@ -52,7 +56,7 @@ _FAKE_NUMBERS = r"^[^0-9]*(?:([0-9])[^0-9]*)(?:\1[^0-9]*)*$|555.{0,2}01[0-9]{2}$
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern, as an array of start_at, end_at and value."""
     mark = "\u0001"
-    pieces = F.split(F.regexp_replace(F.translate(text, mark, "\u0002"), pattern, f"{mark}$0{mark}"), mark)
+    marked = F.regexp_replace(F.replace(text, F.lit(mark), F.lit("\u0002")), pattern, f"{mark}$0{mark}")
     empty = F.expr("cast(array() as array<struct<start_at: int, end_at: int, value: string>>)")
     start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), empty.alias("found"))
 
@@ -62,7 +66,8 @@ def matches(text: Column, pattern: str) -> Column:
         found = F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), found.alias("found"))
 
-    return F.when(F.size(pieces) > 1, F.aggregate(pieces, start, step, lambda s: s["found"])).otherwise(empty)
+    found = F.aggregate(F.split(marked, mark), start, step, lambda s: s["found"])
+    return F.when(F.contains(marked, F.lit(mark)), found).otherwise(empty)
 
 
 def _digits(value: Column) -> Column:
@@ -95,7 +100,10 @@ def _spans_of_kind(text: Column, kind: str, pattern: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), start.alias("start_at"), match["end_at"].alias("end_at"),
                         match["value"].alias("value"), before.alias("before"))
 
-    return F.transform(F.filter(matches(text, pattern), lambda m: _valid(kind, m["value"])), span)
+    searched = text
+    if kind in NEEDED:
+        searched = F.when(reduce(or_, (text.contains(part) for part in NEEDED[kind])), text).otherwise("")
+    return F.transform(F.filter(matches(searched, pattern), lambda m: _valid(kind, m["value"])), span)
 
 
 def pattern_spans(docs: DataFrame) -> DataFrame:
